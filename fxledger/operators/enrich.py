@@ -40,11 +40,12 @@ def lookup(facts: DataFrame, dim: DataFrame, key: str, attributes: Sequence[str]
     NULL key) get NULL attributes; no fact row is added or lost.
     """
     dim = dim.select(key, *attributes)
+    columns = facts.columns + [a for a in attributes if a not in facts.columns]
     hot = heavy_keys(facts, key, hot_share)
     if not hot:
-        return facts.join(dim, key, "left")
+        return facts.join(dim, key, "left").select(*columns)
     is_hot = F.col(key).isin(hot)
     hot_part = facts.filter(is_hot).join(F.broadcast(dim.filter(is_hot)), key, "left")
     cold_part = facts.filter(~is_hot | F.col(key).isNull()).join(
         dim.filter(~is_hot), key, "left")
-    return hot_part.unionByName(cold_part)
+    return hot_part.select(*columns).unionByName(cold_part.select(*columns))
