@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fxledger.operators import rates, reports
-from fxledger.plans.inputs import LedgerInputs
+from fxledger.plans.inputs import LedgerInputs, with_clean_tables
 from fxledger.plans.reporting import RATE_REPORT_DAYS, RATE_REPORT_START
 from fxledger.sources import LEDGER, TRANSACTIONS_RAW, new_run_dir
 from fxledger.sources.writers import (
@@ -186,3 +186,19 @@ def ledger_month_partitioned_write(spark: SparkSession, folder: str) -> DataFram
     target = new_run_dir(spark, "ledger_by_month")
     write_month_partitioned(ledger, target)
     return read_month_partitioned(spark, target)
+
+
+# Reference SQL (DuckDB) of the jobs above, over the raw tables as views.
+LEDGER_BATCH_JOB_SQL = with_clean_tables("SELECT * FROM ledger")
+STAGE_ROW_COUNTS_SQL = with_clean_tables(
+    "SELECT 'customers_raw' AS stage, count(*) AS row_count FROM customers_raw "
+    "UNION ALL SELECT 'customers_clean', count(*) FROM clean_customers "
+    "UNION ALL SELECT 'transactions_raw', count(*) FROM transactions_raw "
+    "UNION ALL SELECT 'transactions_clean', count(*) FROM clean_transactions "
+    "UNION ALL SELECT 'exchange_rates_raw', count(*) FROM exchange_rates_raw "
+    "UNION ALL SELECT 'exchange_rates_clean', count(*) FROM clean_rates "
+    "UNION ALL SELECT 'ledger', count(*) FROM ledger")
+RAW_CSV_ROUNDTRIP_SQL = "SELECT * FROM transactions_raw"
+LEDGER_DELIMITED_EXPORT_SQL = LEDGER_BATCH_JOB_SQL
+LEDGER_MONTH_PARTITIONED_WRITE_SQL = with_clean_tables(
+    "SELECT *, strftime(transaction_date, '%Y-%m') AS month FROM ledger")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxledger.operators import cleanse, convert, quality
-from fxledger.plans.inputs import LedgerInputs
-from fxledger.sources import new_run_dir
+from fxledger.plans.inputs import LedgerInputs, number_sql, with_clean_tables
+from fxledger.sources import RAW_SCHEMAS, new_run_dir
 from fxledger.sources.writers import write_parquet
 
 
@@ -89,3 +89,79 @@ def dormant_customers(spark: SparkSession, folder: str) -> DataFrame:
     active = inputs.transactions.filter(F.col("customer_id").isNotNull()).select(
         "customer_id").distinct()
     return inputs.customers.join(active, "customer_id", "left_anti")
+
+
+# Reference SQL (DuckDB) of the checks above, over the raw tables as views.
+def _profile_sql() -> str:
+    parts = []
+    for table, schema in RAW_SCHEMAS.items():
+        for field in schema.fields:
+            c = field.name
+            text = field.dataType.simpleString() == "string"
+            blank = (f"count(*) FILTER (regexp_full_match({c}, '[ \\t\\r\\n]*'))"
+                     if text else "CAST(NULL AS BIGINT)")
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+                f"count(*) AS row_count, count(*) - count({c}) AS null_count, "
+                f"count(DISTINCT {c}) AS distinct_count, {blank} AS blank_count "
+                f"FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+RAW_COLUMN_PROFILE_SQL = _profile_sql()
+VALIDATION_REPORT_SQL = with_clean_tables(
+    "SELECT 'transactions' AS source_table, t.transaction_id AS record_id, "
+    "'bad_amount' AS check_name FROM clean_transactions t WHERE t.amount IS NULL "
+    "UNION ALL SELECT 'transactions', t.transaction_id, 'unknown_customer' "
+    "FROM clean_transactions t WHERE t.customer_id IS NULL OR t.customer_id NOT IN "
+    "(SELECT customer_id FROM clean_customers WHERE customer_id IS NOT NULL) "
+    "UNION ALL SELECT 'transactions', t.transaction_id, 'no_rate' FROM dated_transactions t "
+    "WHERE NOT EXISTS (SELECT 1 FROM cross_eur c WHERE c.from_currency = t.currency "
+    "AND c.effective_date = t.transaction_date AND c.milli IS NOT NULL) "
+    "UNION ALL SELECT 'exchange_rates', exchange_rate_id, 'bad_date' FROM clean_rates "
+    "WHERE effective_date IS NULL "
+    "UNION ALL SELECT 'exchange_rates', exchange_rate_id, 'bad_rate' FROM clean_rates "
+    "WHERE rate IS NULL OR rate <= 0")
+TRANSACTION_QUARANTINE_SQL = (
+    f"SELECT * FROM (SELECT *, CASE WHEN {number_sql('amount')} IS NULL THEN 'bad_amount' "
+    "WHEN transaction_date IS NULL THEN 'missing_date' "
+    "WHEN customer_id IS NULL THEN 'missing_customer' END AS reason FROM transactions_raw) "
+    "WHERE reason IS NOT NULL")
+DUPLICATE_TRANSACTION_REPORT_SQL = (
+    "SELECT transaction_id, sum(n) AS copies, count(*) AS versions, count(*) > 1 AS conflicting, "
+    "min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at "
+    "FROM (SELECT *, count(*) AS n FROM transactions_raw GROUP BY ALL) "
+    "GROUP BY transaction_id HAVING sum(n) > 1")
+ORPHAN_TRANSACTIONS_SQL = with_clean_tables(
+    "SELECT transaction_id, customer_id, transaction_date, currency, amount "
+    "FROM clean_transactions t WHERE t.customer_id IS NULL OR NOT EXISTS "
+    "(SELECT 1 FROM clean_customers c WHERE c.customer_id = t.customer_id)")
+UNCONVERTED_TRANSACTIONS_SQL = with_clean_tables(
+    "SELECT transaction_id, currency, transaction_date, CASE WHEN amount IS NULL "
+    "THEN 'no_amount' WHEN transaction_date IS NULL THEN 'no_date' ELSE 'no_rate' END "
+    "AS reason FROM converted WHERE eur_milli IS NULL")
+RATE_QUALITY_REPORT_SQL = with_clean_tables(
+    "SELECT DISTINCT exchange_rate_id, 'bad_date' AS issue FROM parsed_rates "
+    "WHERE effective_date IS NULL "
+    "UNION SELECT exchange_rate_id, 'bad_rate' FROM parsed_rates WHERE rate IS NULL "
+    "UNION SELECT exchange_rate_id, 'non_positive_rate' FROM parsed_rates WHERE rate <= 0 "
+    "UNION SELECT exchange_rate_id, 'repeated_id' FROM exchange_rates_raw "
+    "GROUP BY exchange_rate_id HAVING count(*) > 1 "
+    "UNION SELECT exchange_rate_id, 'second_quote' FROM rates_per_id "
+    "WHERE exchange_rate_id NOT IN (SELECT exchange_rate_id FROM clean_rates)")
+CUSTOMER_QUALITY_REPORT_SQL = (
+    "SELECT DISTINCT customer_id, 'missing_id' AS issue FROM customers_raw "
+    "WHERE customer_id IS NULL "
+    "UNION SELECT customer_id, 'conflicting_versions' FROM "
+    "(SELECT DISTINCT * FROM customers_raw) GROUP BY customer_id HAVING count(*) > 1 "
+    "UNION SELECT customer_id, 'missing_country' FROM customers_raw "
+    "WHERE country IS NULL OR regexp_full_match(country, '[ \\t\\r\\n]*') "
+    "UNION SELECT customer_id, 'untrimmed_country' FROM customers_raw "
+    "WHERE regexp_matches(country, '^[ \\t\\r\\n]|[ \\t\\r\\n]$') "
+    "UNION SELECT customer_id, 'age_out_of_range' FROM customers_raw "
+    "WHERE customer_age < 18 OR customer_age > 120 "
+    "UNION SELECT customer_id, 'unknown_gender' FROM customers_raw "
+    "WHERE customer_gender NOT IN ('Female', 'Male', 'Other')")
+DORMANT_CUSTOMERS_SQL = with_clean_tables(
+    "SELECT * FROM clean_customers c WHERE c.customer_id IS NULL OR NOT EXISTS "
+    "(SELECT 1 FROM clean_transactions t WHERE t.customer_id = c.customer_id)")

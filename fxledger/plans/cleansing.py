@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxledger.operators import cleanse, convert, enrich, history, rates
-from fxledger.plans.inputs import LedgerInputs
+from fxledger.plans.inputs import LedgerInputs, number_sql, rounded_quotient_sql, with_clean_tables
 from fxledger.sources import new_run_dir
 from fxledger.sources.writers import write_parquet
 
@@ -104,3 +104,51 @@ def transaction_validity_intervals(spark: SparkSession, folder: str) -> DataFram
 def customer_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The customer ledger, stored as a table and read back."""
     return _stored(spark, LedgerInputs(spark, folder).ledger, "customer_ledger")
+
+
+# Reference SQL (DuckDB) of the jobs above, over the raw tables as views.
+CLEAN_CUSTOMERS_SQL = with_clean_tables("SELECT * FROM clean_customers")
+CLEAN_TRANSACTIONS_SQL = with_clean_tables("SELECT * FROM clean_transactions")
+CLEAN_EXCHANGE_RATES_SQL = with_clean_tables("SELECT * FROM clean_rates")
+CAST_TRANSACTION_AMOUNTS_SQL = (
+    "SELECT transaction_id, amount AS amount_text, "
+    f"{number_sql('amount')} AS amount FROM transactions_raw")
+CAST_EXCHANGE_RATES_SQL = with_clean_tables("SELECT * FROM parsed_rates")
+CROSS_RATES_EUR_SQL = with_clean_tables(
+    "SELECT effective_date, from_currency, to_currency, "
+    "CAST(milli AS DOUBLE) / 1000 AS rate FROM cross_eur")
+CROSS_RATES_USD_SQL = with_clean_tables(
+    "SELECT q.effective_date, q.to_currency AS from_currency, 'USD' AS to_currency, "
+    f"CAST({rounded_quotient_sql('1000 * t.units', 'q.units')} AS DOUBLE) / 1000 AS rate "
+    "FROM gbp_quotes q JOIN gbp_quotes t "
+    "ON q.effective_date = t.effective_date AND t.to_currency = 'USD'")
+CROSS_RATE_MATRIX_SQL = with_clean_tables(
+    "SELECT q.effective_date, q.to_currency AS from_currency, t.to_currency, "
+    "CASE WHEN q.rate <> 0 THEN t.rate / q.rate END AS rate "
+    "FROM gbp_quotes q JOIN gbp_quotes t ON q.effective_date = t.effective_date")
+INVERT_RATES_SQL = with_clean_tables(
+    "SELECT exchange_rate_id, effective_date, to_currency AS from_currency, "
+    "from_currency AS to_currency, "
+    "CASE WHEN rate <> 0 THEN CAST(1 AS DOUBLE) / rate END AS rate FROM clean_rates")
+CONVERT_AMOUNTS_EUR_SQL = with_clean_tables(
+    "SELECT transaction_id, currency, transaction_date, amount, rate, "
+    "CAST(eur_milli AS DOUBLE) / 1000 AS amount_in_eur FROM converted")
+CONVERT_AMOUNTS_EUR_UNROUNDED_SQL = with_clean_tables(
+    "SELECT t.transaction_id, t.currency, t.transaction_date, t.amount, "
+    "CASE WHEN c.source_quote <> 0 THEN c.target_quote / c.source_quote END AS rate, "
+    "CAST(CASE WHEN t.transaction_type = 'out' THEN -1 ELSE 1 END * "
+    + rounded_quotient_sql("t.amount_units * c.target_units", "c.source_units * 100000")
+    + " AS DOUBLE) / 1000 AS amount_in_eur "
+    "FROM dated_transactions t LEFT JOIN cross_eur c "
+    "ON t.currency = c.from_currency AND t.transaction_date = c.effective_date")
+ENRICH_TRANSACTIONS_COUNTRY_SQL = with_clean_tables(
+    "SELECT t.*, c.country FROM clean_transactions t "
+    "LEFT JOIN clean_customers c ON t.customer_id = c.customer_id")
+TRANSACTION_VALIDITY_INTERVALS_SQL = with_clean_tables(
+    "SELECT transaction_id, customer_id, transaction_date, "
+    "CASE WHEN row_number() OVER w > 1 THEN transaction_date END AS valid_from, "
+    "lead(transaction_date) OVER w AS valid_to, "
+    "lead(transaction_id) OVER w IS NULL AS last_transaction "
+    "FROM dated_transactions WINDOW w AS (PARTITION BY customer_id "
+    "ORDER BY transaction_date NULLS FIRST, transaction_id)")
+CUSTOMER_LEDGER_SQL = with_clean_tables("SELECT * FROM ledger")

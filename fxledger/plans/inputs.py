@@ -112,6 +112,7 @@ gbp_quotes AS (
 cross_eur AS (
   SELECT q.effective_date, q.to_currency AS from_currency, 'EUR' AS to_currency,
          t.units AS target_units, q.units AS source_units,
+         t.rate AS target_quote, q.rate AS source_quote,
          CASE WHEN q.units <> 0 THEN sign(t.units) * sign(q.units)
               * ((2000 * abs(t.units) + abs(q.units)) // (2 * abs(q.units))) END AS milli
   FROM gbp_quotes q JOIN gbp_quotes t
@@ -143,6 +144,19 @@ ledger AS (
 """
 
 
+# DuckDB: the value of a decimal-number text, else NULL.
+def number_sql(column: str) -> str:
+    return (f"CASE WHEN regexp_full_match({column}, "
+            r"'\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*') "
+            f"THEN CAST(trim({column}, E' \\t\\r\\n\\f') AS DOUBLE) END")
+
+
+# DuckDB: round(num / den) half away from zero, for integer num and den.
+def rounded_quotient_sql(num: str, den: str) -> str:
+    return (f"CASE WHEN ({den}) <> 0 THEN sign({num}) * sign({den}) * "
+            f"((2 * abs({num}) + abs({den})) // (2 * abs({den}))) END")
+
+
 def with_clean_tables(select_sql: str) -> str:
     """A full DuckDB statement: the clean-table CTEs followed by ``select_sql``."""
     return "WITH " + CLEAN_TABLES_SQL.strip() + "\n" + select_sql

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxledger.operators import convert, history, percentiles, rates, reports
-from fxledger.plans.inputs import LedgerInputs
+from fxledger.plans.inputs import LedgerInputs, with_clean_tables
 
 # The reporting window of the rate-evolution report: 16 dates from this day.
 RATE_REPORT_START = dt.date(2023, 1, 1)
@@ -160,3 +160,163 @@ def rate_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_monthly_stats(spark: SparkSession, folder: str) -> DataFrame:
     return rates.rate_monthly_stats(LedgerInputs(spark, folder).rates, "GBP")
+
+
+# Reference SQL (DuckDB) of the reports above, over the raw tables as views.
+def _money(col: str) -> str:
+    return f"CAST(sum(CAST({col} AS DECIMAL(18,3))) AS DOUBLE)"
+
+
+MONTHLY_COUNTRY_SUMMARY_SQL = with_clean_tables(
+    "SELECT strftime(transaction_date, '%Y-%m') AS month, country, "
+    "count(DISTINCT customer_id) AS unique_users, count(transaction_id) AS transaction_count, "
+    f"{_money('amount_in_eur')} AS total_amount_eur FROM ledger GROUP BY ALL")
+MONTHLY_INFLOW_OUTFLOW_SQL = with_clean_tables(
+    "SELECT month, country, CAST(inflow AS DOUBLE) AS inflow_eur, "
+    "CAST(outflow AS DOUBLE) AS outflow_eur, CAST(inflow - outflow AS DOUBLE) AS net_eur "
+    "FROM (SELECT strftime(transaction_date, '%Y-%m') AS month, country, "
+    "coalesce(sum(CASE WHEN a > 0 THEN a END), 0) AS inflow, "
+    "coalesce(sum(CASE WHEN a < 0 THEN -a END), 0) AS outflow "
+    "FROM (SELECT *, CAST(amount_in_eur AS DECIMAL(18,3)) AS a FROM ledger) GROUP BY ALL)")
+DAILY_COUNTRY_NET_FLOW_SQL = with_clean_tables(
+    "SELECT transaction_date, country, n AS transaction_count, "
+    "CAST(net AS DOUBLE) AS net_amount_eur, "
+    "CAST(sum(coalesce(net, 0)) OVER (PARTITION BY country ORDER BY transaction_date "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS cumulative_net_eur "
+    "FROM (SELECT transaction_date, country, count(*) AS n, "
+    "sum(CAST(amount_in_eur AS DECIMAL(18,3))) AS net FROM ledger "
+    "WHERE transaction_date IS NOT NULL GROUP BY ALL)")
+MONTHLY_SUMMARY_BY_CURRENCY_SQL = with_clean_tables(
+    "SELECT strftime(transaction_date, '%Y-%m') AS month, currency, "
+    "count(*) AS transaction_count, "
+    "CAST(sum(CAST(amount AS DECIMAL(28,8))) AS DOUBLE) AS amount_total, "
+    "count(eur_milli) AS converted_count, "
+    "CAST(sum(eur_milli) AS DOUBLE) / 1000 AS total_amount_eur FROM converted GROUP BY ALL")
+MONTHLY_SUMMARY_BY_DEMOGRAPHIC_SQL = with_clean_tables(
+    "SELECT strftime(l.transaction_date, '%Y-%m') AS month, c.customer_gender, "
+    "CAST(floor(c.customer_age / 10) * 10 AS INTEGER) AS age_band, "
+    "count(DISTINCT l.customer_id) AS unique_users, count(*) AS transaction_count, "
+    f"{_money('l.amount_in_eur')} AS total_amount_eur "
+    "FROM ledger l LEFT JOIN clean_customers c ON l.customer_id = c.customer_id GROUP BY ALL")
+COUNTRY_CURRENCY_MIX_SQL = with_clean_tables(
+    "SELECT country, currency, n AS transaction_count, "
+    "n / sum(n) OVER (PARTITION BY country) AS share FROM ("
+    "SELECT c.country, t.currency, count(*) AS n FROM clean_transactions t "
+    "LEFT JOIN clean_customers c ON t.customer_id = c.customer_id "
+    "WHERE t.transaction_type = 'out' GROUP BY ALL)")
+_ACTIVITY = (
+    "activity AS (SELECT DISTINCT customer_id, strftime(transaction_date, '%Y-%m') AS month "
+    "FROM clean_transactions WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL), "
+    "cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM activity GROUP BY ALL) ")
+MONTHLY_NEW_AND_ACTIVE_CUSTOMERS_SQL = with_clean_tables(
+    ", " + _ACTIVITY
+    + "SELECT a.month, a.active_customers, coalesce(n.new_customers, 0) AS new_customers "
+    "FROM (SELECT month, count(*) AS active_customers FROM activity GROUP BY ALL) a "
+    "LEFT JOIN (SELECT cohort_month, count(*) AS new_customers FROM cohorts GROUP BY ALL) n "
+    "ON a.month = n.cohort_month")
+CUSTOMER_RETENTION_COHORTS_SQL = with_clean_tables(
+    ", " + _ACTIVITY
+    + "SELECT cohort_month, month AS activity_month, "
+    "CAST((CAST(left(month, 4) AS INT) - CAST(left(cohort_month, 4) AS INT)) * 12 "
+    "+ CAST(right(month, 2) AS INT) - CAST(right(cohort_month, 2) AS INT) AS INTEGER) "
+    "AS months_since, count(*) AS customers "
+    "FROM activity JOIN cohorts USING (customer_id) GROUP BY ALL")
+AMOUNT_PERCENTILES_BY_COUNTRY_SQL = with_clean_tables(
+    "SELECT country, max(n) AS n, "
+    "max(CASE WHEN rn = (n + 1) // 2 THEN v END) AS p50, "
+    "max(CASE WHEN rn = (9 * n + 9) // 10 THEN v END) AS p90, "
+    "max(CASE WHEN rn = (99 * n + 99) // 100 THEN v END) AS p99 FROM ("
+    "SELECT country, abs(amount_in_eur) AS v, "
+    "row_number() OVER (PARTITION BY country ORDER BY abs(amount_in_eur)) AS rn, "
+    "count(*) OVER (PARTITION BY country) AS n FROM ledger "
+    "WHERE amount_in_eur IS NOT NULL) GROUP BY ALL")
+CUSTOMER_LIFETIME_TOTALS_SQL = with_clean_tables(
+    "SELECT customer_id, max(country) AS country, count(*) AS transaction_count, "
+    "count(amount_in_eur) AS converted_count, "
+    f"{_money('amount_in_eur')} AS net_amount_eur, "
+    "min(transaction_date) AS first_date, max(transaction_date) AS last_date "
+    "FROM ledger GROUP BY ALL")
+CUSTOMER_GAP_STATS_SQL = with_clean_tables(
+    "SELECT customer_id, count(*) AS gap_count, avg(gap) AS avg_gap_days, "
+    "CAST(max(gap) AS INTEGER) AS max_gap_days FROM ("
+    "SELECT customer_id, datediff('day', transaction_date, valid_to) AS gap FROM ledger "
+    "WHERE customer_id IS NOT NULL AND valid_to IS NOT NULL "
+    "AND transaction_date IS NOT NULL) GROUP BY ALL")
+TOP_CUSTOMERS_BY_VOLUME_SQL = with_clean_tables(
+    "SELECT CAST(row_number() OVER (ORDER BY volume DESC, customer_id) AS INTEGER) "
+    "AS volume_rank, customer_id, country, CAST(volume AS DOUBLE) AS volume_eur, "
+    "transaction_count FROM (SELECT customer_id, max(country) AS country, "
+    "sum(abs(CAST(amount_in_eur AS DECIMAL(18,3)))) AS volume, count(*) AS transaction_count "
+    "FROM ledger WHERE customer_id IS NOT NULL GROUP BY ALL) WHERE volume IS NOT NULL "
+    "QUALIFY volume_rank <= 10")
+FIRST_LEDGER_ROWS_SQL = with_clean_tables(
+    "SELECT * FROM ledger ORDER BY transaction_id LIMIT 20")
+LATEST_TRANSACTION_PER_CUSTOMER_SQL = with_clean_tables(
+    "SELECT customer_id, transaction_id, transaction_date, country, amount_in_eur "
+    "FROM ledger WHERE last_transaction")
+CUSTOMER_HISTORY_AS_OF_SQL = with_clean_tables(
+    "SELECT customer_id, transaction_id, transaction_date, valid_to, amount_in_eur "
+    "FROM ledger WHERE customer_id IS NOT NULL AND transaction_date <= DATE '2023-06-30' "
+    "QUALIFY row_number() OVER (PARTITION BY customer_id "
+    "ORDER BY transaction_date DESC, transaction_id DESC) = 1")
+CUSTOMER_PROFILE_BY_COUNTRY_SQL = with_clean_tables(
+    "SELECT country, count(*) AS customers, avg(customer_age) AS avg_age, "
+    "count(*) FILTER (customer_gender = 'Female') AS female, "
+    "count(*) FILTER (customer_gender = 'Male') AS male, "
+    "count(*) FILTER (customer_gender = 'Other') AS other, "
+    "count(*) FILTER (customer_gender IS NULL "
+    "OR customer_gender NOT IN ('Female', 'Male', 'Other')) AS unknown_gender "
+    "FROM clean_customers GROUP BY ALL")
+LATE_ARRIVAL_SUMMARY_SQL = (
+    "SELECT strftime(ingested_at, '%Y-%m') AS ingest_month, "
+    "CASE WHEN transaction_date IS NULL THEN 'no_date' "
+    "WHEN d < 0 THEN 'before_booking' WHEN d <= 48 * 3600000000 THEN 'within_2_days' "
+    "WHEN d <= 240 * 3600000000 THEN '2_to_10_days' ELSE 'over_10_days' END AS bucket, "
+    "count(*) AS row_count FROM (SELECT *, epoch_us(ingested_at) - epoch_us(transaction_date) "
+    "AS d FROM transactions_raw) GROUP BY ALL")
+CONVERSION_COVERAGE_BY_CURRENCY_SQL = with_clean_tables(
+    "SELECT currency, count(*) AS transaction_count, count(eur_milli) AS converted_count, "
+    "count(eur_milli) / count(*) AS share_converted FROM ("
+    "SELECT t.currency, c.milli AS eur_milli FROM dated_transactions t LEFT JOIN cross_eur c "
+    "ON t.currency = c.from_currency AND t.transaction_date = c.effective_date "
+    "AND c.milli IS NOT NULL) GROUP BY ALL")
+_CHANGE = ("CASE WHEN rate <> 0 THEN (lead(rate) OVER w - rate) / rate * 100 END "
+           "AS rate_change_percentage")
+_BY_CURRENCY = "WINDOW w AS (PARTITION BY to_currency ORDER BY effective_date)"
+RATE_EVOLUTION_SQL = with_clean_tables(
+    f"SELECT from_currency, to_currency, effective_date, {_CHANGE} FROM clean_rates "
+    "WHERE from_currency = 'GBP' AND effective_date BETWEEN DATE '2023-01-01' "
+    f"AND DATE '2023-01-16' {_BY_CURRENCY} ORDER BY effective_date, to_currency")
+RATE_WINDOW_QUOTES_SQL = with_clean_tables(
+    "SELECT * FROM clean_rates WHERE from_currency = 'GBP' AND effective_date BETWEEN "
+    "DATE '2023-01-01' AND DATE '2023-01-16' ORDER BY effective_date, to_currency")
+DAILY_RATE_CHANGE_SQL = with_clean_tables(
+    "SELECT from_currency, to_currency, effective_date, "
+    f"lead(effective_date) OVER w AS next_date, {_CHANGE} FROM clean_rates "
+    f"WHERE from_currency = 'GBP' AND effective_date IS NOT NULL {_BY_CURRENCY}")
+RATE_JUMP_ALERTS_SQL = with_clean_tables(
+    "SELECT to_currency, effective_date, next_date, rate, next_rate, rate_change_percentage "
+    "FROM (SELECT to_currency, effective_date, rate, lead(effective_date) OVER w AS next_date, "
+    f"lead(rate) OVER w AS next_rate, {_CHANGE} FROM clean_rates "
+    f"WHERE from_currency = 'GBP' AND effective_date IS NOT NULL {_BY_CURRENCY}) "
+    "WHERE abs(rate_change_percentage) >= 2.0")
+RATE_GAPS_SQL = with_clean_tables(
+    ", gbp AS (SELECT * FROM clean_rates WHERE from_currency = 'GBP'), "
+    "days AS (SELECT CAST(unnest(generate_series(min(effective_date), max(effective_date), "
+    "INTERVAL 1 DAY)) AS DATE) AS d FROM gbp) "
+    "SELECT c.to_currency, days.d AS missing_date "
+    "FROM (SELECT DISTINCT to_currency FROM gbp) c CROSS JOIN days "
+    "WHERE NOT EXISTS (SELECT 1 FROM gbp g WHERE g.to_currency = c.to_currency "
+    "AND g.effective_date = days.d AND g.rate > 0)")
+RATE_MONTHLY_STATS_SQL = with_clean_tables(
+    ", moves AS (SELECT to_currency, strftime(effective_date, '%Y-%m') AS month, "
+    f"{_CHANGE} FROM clean_rates WHERE from_currency = 'GBP' AND effective_date IS NOT NULL "
+    f"{_BY_CURRENCY}) "
+    "SELECT l.to_currency, l.month, quote_days, avg_rate, min_rate, max_rate, change_stddev "
+    "FROM (SELECT to_currency, strftime(effective_date, '%Y-%m') AS month, "
+    "count(*) AS quote_days, avg(rate) AS avg_rate, min(rate) AS min_rate, "
+    "max(rate) AS max_rate FROM clean_rates WHERE from_currency = 'GBP' "
+    "AND effective_date IS NOT NULL AND rate IS NOT NULL GROUP BY ALL) l "
+    "LEFT JOIN (SELECT to_currency, month, stddev_samp(rate_change_percentage) "
+    "AS change_stddev FROM moves GROUP BY ALL) m "
+    "ON l.to_currency = m.to_currency AND l.month = m.month")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxledger.plans.inputs import LedgerInputs
+from fxledger.plans.inputs import LedgerInputs, number_sql, with_clean_tables
 from fxledger.sources import new_run_dir
 from fxledger.streaming import FeedStreams
 
@@ -53,3 +53,53 @@ def stream_customer_balances(spark: SparkSession, folder: str) -> DataFrame:
 def stream_late_arrival_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     late, _ = feed_streams(spark, folder).late_arrival_split(3)
     return spark.read.parquet(late)
+
+
+# Reference SQL (DuckDB): what each stream's table holds once the whole feed
+# has been processed, over the raw tables as views.
+FIRST_ARRIVAL_SQL = (
+    "first_arrival AS (SELECT * FROM transactions_raw QUALIFY row_number() OVER ("
+    "PARTITION BY transaction_id ORDER BY ingested_at NULLS FIRST, customer_id NULLS FIRST, "
+    "transaction_date NULLS FIRST, transaction_type NULLS FIRST, currency NULLS FIRST, "
+    "amount NULLS FIRST, description NULLS FIRST) = 1), "
+    "stream_converted AS (SELECT f.transaction_id, f.customer_id, "
+    "CAST(f.transaction_date AS DATE) AS transaction_date, f.transaction_type, f.currency, "
+    f"{number_sql('f.amount')} AS amount, f.ingested_at FROM first_arrival f), "
+    "stream_ledger AS (SELECT s.transaction_id, s.customer_id, s.transaction_date, "
+    "s.transaction_type, s.currency, s.amount, CAST(CASE WHEN s.transaction_type = 'out' "
+    "THEN -1 ELSE 1 END * sign(c.milli * u.units) * ((2 * abs(c.milli * u.units) "
+    "+ 100000000) // 200000000) AS DOUBLE) / 1000 AS amount_in_eur, s.ingested_at "
+    "FROM stream_converted s CROSS JOIN LATERAL (SELECT CAST(CAST(CAST(s.amount AS "
+    "DECIMAL(18,8)) AS DECIMAL(38,8)) * 100000000 AS HUGEINT) AS units) u "
+    "LEFT JOIN cross_eur c ON s.currency = c.from_currency "
+    "AND s.transaction_date = c.effective_date), "
+    "stream_with_country AS (SELECT l.*, cc.country FROM stream_ledger l "
+    "LEFT JOIN clean_customers cc ON l.customer_id = cc.customer_id)")
+
+
+def _streamed(select_sql: str) -> str:
+    return with_clean_tables(", " + FIRST_ARRIVAL_SQL + " " + select_sql)
+
+
+STREAM_DEDUP_FIRST_ARRIVAL_SQL = _streamed("SELECT * FROM first_arrival")
+STREAM_TRANSACTION_LEDGER_SQL = _streamed("SELECT * FROM stream_ledger")
+STREAM_MONTHLY_TOTALS_SQL = _streamed(
+    "SELECT strftime(transaction_date, '%Y-%m') AS month, country, "
+    "count(*) AS transaction_count, "
+    "CAST(sum(CAST(amount_in_eur AS DECIMAL(18,3))) AS DOUBLE) AS total_amount_eur "
+    "FROM stream_with_country GROUP BY ALL")
+STREAM_DAILY_COUNTRY_WINDOWS_SQL = _streamed(
+    "SELECT transaction_date AS window_start, country, count(*) AS transaction_count, "
+    "CAST(sum(CAST(amount_in_eur AS DECIMAL(18,3))) AS DOUBLE) AS total_amount_eur "
+    "FROM stream_with_country WHERE transaction_date IS NOT NULL "
+    "AND ingested_at <= CAST(transaction_date AS TIMESTAMP) + INTERVAL 3 DAY GROUP BY ALL")
+STREAM_CUSTOMER_BALANCES_SQL = _streamed(
+    "SELECT customer_id, count(*) AS transaction_count, "
+    "CAST(sum(CAST(amount_in_eur AS DECIMAL(18,3))) AS DOUBLE) AS net_amount_eur, "
+    "max(ingested_at) AS last_ingested_at FROM stream_ledger "
+    "WHERE customer_id IS NOT NULL GROUP BY ALL")
+STREAM_LATE_ARRIVAL_QUARANTINE_SQL = (
+    "SELECT *, CAST(floor((epoch_us(ingested_at) - epoch_us(transaction_date)) "
+    "/ 3600000000) AS BIGINT) AS delay_hours FROM transactions_raw "
+    "WHERE transaction_date IS NOT NULL "
+    "AND epoch_us(ingested_at) - epoch_us(transaction_date) > 72 * 3600000000")
