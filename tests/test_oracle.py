@@ -1,0 +1,49 @@
+"""Each job against its reference SQL in DuckDB, on a delivery and on odd data."""
+
+import duckdb
+import pytest
+
+from fxledger.plans import batch_job, checks, cleansing, reporting, streams
+from fxledger.plans.sql import oracle_statements
+from tests.compare import diff, duck_rows, spark_rows
+
+JOBS = {
+    name: fn
+    for module in (cleansing, reporting, checks, batch_job, streams)
+    for name, fn in vars(module).items()
+    if callable(fn) and name in oracle_statements()
+}
+
+CORE = ["clean_customers", "clean_transactions", "clean_exchange_rates", "customer_ledger",
+        "monthly_country_summary", "rate_evolution", "convert_amounts_eur_unrounded"]
+
+
+def _connect(folder):
+    con = duckdb.connect()
+    for t in ("customers_raw", "transactions_raw", "exchange_rates_raw"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+def test_every_statement_has_a_job():
+    assert set(oracle_statements()) == set(JOBS)
+
+
+@pytest.mark.parametrize("name", sorted(oracle_statements()))
+def test_job_matches_reference_sql(spark, data_dir, name):
+    folder = f"{data_dir}/sf0.001"
+    got = spark_rows(JOBS[name](spark, folder))
+    want = duck_rows(_connect(folder), oracle_statements()[name])
+    assert not diff(got, want), diff(got, want)
+
+
+@pytest.mark.parametrize("name", CORE)
+def test_core_jobs_on_odd_rows(spark, data_dir, name):
+    import os
+
+    folder = f"{data_dir}/odd"
+    if not os.path.isdir(folder):
+        pytest.skip("no odd folder beside the deliveries")
+    got = spark_rows(JOBS[name](spark, folder))
+    want = duck_rows(_connect(folder), oracle_statements()[name])
+    assert not diff(got, want), diff(got, want)
