@@ -20,9 +20,11 @@ BLANK_PATTERN = r"^[ \t\r\n]*$"
 
 
 def number_text(text: Column) -> Column:
-    """The number inside ``text`` without surrounding blanks, or NULL."""
-    return F.when(
-        text.rlike(NUMBER_PATTERN), F.regexp_extract(text, NUMBER_PATTERN, 1))
+    """The number inside ``text`` without surrounding blanks, or NULL.
+
+    One pattern match per value: a text that does not match extracts as ''.
+    """
+    return F.nullif(F.regexp_extract(text, NUMBER_PATTERN, 1), F.lit(""))
 
 
 def parse_number(text: Column) -> Column:

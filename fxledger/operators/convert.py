@@ -18,8 +18,15 @@ from fxledger.functions.money import signed_converted_amount
 MAX_BROADCAST_RATE_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
+def broadcast_if_small(df: DataFrame, max_rows: int, cache: bool = False) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    With ``cache`` the counted rows are kept in executor memory for the join
+    that follows, so the small table is computed once; a lost executor's part
+    is recomputed from lineage.
+    """
+    if cache:
+        df = df.persist()
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
@@ -39,7 +46,7 @@ def attach_rates(transactions: DataFrame, rates: DataFrame,
         F.col("from_currency").alias("__rate_currency"),
         "rate", "multiplier")
     if checked_broadcast:
-        lookup = broadcast_if_small(lookup, MAX_BROADCAST_RATE_ROWS)
+        lookup = broadcast_if_small(lookup, MAX_BROADCAST_RATE_ROWS, cache=True)
     cond = ((F.col(currency_col) == F.col("__rate_currency"))
             & (F.col(date_col) == F.col("__rate_date")))
     return transactions.join(lookup, cond, "left").drop("__rate_date", "__rate_currency")

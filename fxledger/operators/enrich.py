@@ -22,13 +22,17 @@ def heavy_keys(facts: DataFrame, key: str, hot_share: float = 0.01) -> list:
     At most ``1 / hot_share`` keys qualify, so the list brought to the driver is
     bounded whatever the data size.
     """
-    counts = facts.filter(F.col(key).isNotNull()).groupBy(key).count()
-    total = facts.count()
-    if total == 0:
-        return []
-    limit = int(1 / hot_share) + 1
-    top = counts.filter(F.col("count") >= F.lit(hot_share * total)).orderBy(
-        F.col("count").desc()).limit(limit).collect()
+    counts = facts.groupBy(key).count().persist()
+    try:
+        total = counts.agg(F.sum("count")).first()[0] or 0
+        if total == 0:
+            return []
+        limit = int(1 / hot_share) + 1
+        top = counts.filter(F.col(key).isNotNull()
+                            & (F.col("count") >= F.lit(hot_share * total))).orderBy(
+            F.col("count").desc()).limit(limit).collect()
+    finally:
+        counts.unpersist()
     return [row[key] for row in top]
 
 

@@ -18,12 +18,21 @@ from fxledger.functions.calendar import delay_micros, month_label, months_betwee
 
 
 def monthly_country_summary(ledger: DataFrame) -> DataFrame:
-    """Net EUR amount, transaction count and unique customers per month and country."""
-    return ledger.groupBy(month_label(F.col("transaction_date")).alias("month"),
-                          "country").agg(
-        F.count_distinct("customer_id").alias("unique_users"),
-        F.count("transaction_id").alias("transaction_count"),
-        money_sum(F.col("amount_in_eur")).alias("total_amount_eur"),
+    """Net EUR amount, transaction count and unique customers per month and country.
+
+    Rows are first aggregated per (month, country, customer), which also makes
+    the customers distinct; a second aggregate per (month, country) then
+    counts them.  Both steps combine map-side.
+    """
+    per_customer = ledger.groupBy(
+        month_label(F.col("transaction_date")).alias("month"), "country",
+        "customer_id").agg(
+        F.count("transaction_id").alias("n"),
+        money_total(F.col("amount_in_eur")).alias("total"))
+    return per_customer.groupBy("month", "country").agg(
+        F.count("customer_id").alias("unique_users"),
+        F.sum("n").alias("transaction_count"),
+        F.sum("total").cast("double").alias("total_amount_eur"),
     )
 
 

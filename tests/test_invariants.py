@@ -16,7 +16,7 @@ from fxledger.operators import cleanse, history, percentiles, reports
 from fxledger.operators.dedup import keep_first
 from fxledger.operators.enrich import heavy_keys, lookup
 from fxledger.sources import TRANSACTIONS_RAW
-from tests.compare import diff, spark_rows
+from tests.compare import diff, rows_of, spark_rows
 
 
 def skewed_feed(spark, n=3000, seed=7):
@@ -70,13 +70,23 @@ def test_dedup_is_idempotent_and_ignores_partitioning(spark):
     assert once.count() == raw.select("transaction_id").distinct().count()
 
 
-def test_keep_first_matches_row_number(spark):
+def _nulls_first(v):
+    return (0,) if v is None else (1, v)
+
+
+def test_keep_first_matches_python_sort(spark):
     raw = skewed_feed(spark).withColumn("amount", F.col("amount").try_cast("double"))
     ours = keep_first(raw, ["transaction_id"], cleanse.TRANSACTION_ORDER)
-    w = Window.partitionBy("transaction_id").orderBy(
-        *[F.col(c).asc_nulls_first() for c in cleanse.TRANSACTION_ORDER])
-    brute = raw.withColumn("rn", F.row_number().over(w)).filter("rn = 1").drop("rn")
-    assert not diff(spark_rows(ours), spark_rows(brute))
+    cols = raw.columns
+    order = cleanse.TRANSACTION_ORDER + [c for c in cols if c not in cleanse.TRANSACTION_ORDER
+                                         and c != "transaction_id"]
+    best = {}
+    for r in raw.collect():
+        key = tuple(_nulls_first(r[c]) for c in order)
+        if r["transaction_id"] not in best or key < best[r["transaction_id"]][0]:
+            best[r["transaction_id"]] = (key, tuple(r))
+    want = rows_of(v for _, v in best.values())
+    assert not diff(spark_rows(ours), want)
 
 
 def test_skew_safe_lookup_keeps_every_row(spark):
