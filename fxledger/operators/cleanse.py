@@ -25,13 +25,11 @@ def cast_columns(df: DataFrame, types: dict[str, str], strict: bool = False) ->
     if missing:
         raise ValueError(f"no such columns: {missing}")
     if strict:
-        exprs = {c: F.col(c).cast(t) for c, t in types.items()}
-        checks = [F.when(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull(),
-                         F.raise_error(F.lit(f"cannot cast {c} to {t}")))
-                  for c, t in types.items()]
-        df = df.withColumns({f"__check_{i}": chk for i, chk in enumerate(checks)})
-        df = df.withColumns(exprs)
-        return df.drop(*[f"__check_{i}" for i in range(len(checks))])
+        return df.withColumns({
+            c: F.when(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull(),
+                      F.raise_error(F.lit(f"cannot cast {c} to {t}")))
+            .otherwise(F.col(c).try_cast(t))
+            for c, t in types.items()})
     return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
 
 

@@ -152,3 +152,54 @@ TRANSACTION_VALIDITY_INTERVALS_SQL = with_clean_tables(
     "FROM dated_transactions WINDOW w AS (PARTITION BY customer_id "
     "ORDER BY transaction_date NULLS FIRST, transaction_id)")
 CUSTOMER_LEDGER_SQL = with_clean_tables("SELECT * FROM ledger")
+
+
+def staged_clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean transactions staged in executor memory (spilling to disk) for reuse.
+
+    Worth it only when several consumers read the same clean table in one
+    session; a lost executor's blocks are recomputed from lineage.
+    """
+    return stage(LedgerInputs(spark, folder).transactions)
+
+
+def stage(df: DataFrame) -> DataFrame:
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def cast_amount_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw transactions with ``amount`` cast to double by Spark's own rules.
+
+    Unlike the cleanse parser this accepts whatever Spark's cast accepts; text
+    it cannot convert gives NULL whatever the ANSI setting.
+    """
+    raw = LedgerInputs(spark, folder).raw_transactions
+    return cleanse.cast_columns(raw, {"amount": "double"})
+
+
+def ledger_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight ledger columns, computed without storing the table."""
+    return LedgerInputs(spark, folder).ledger
+
+
+def gbp_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean dated quotes of the GBP base feed (currency codes compared exactly)."""
+    return rates.base_quotes(LedgerInputs(spark, folder).rates, "GBP")
+
+
+def rates_in_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean quotes of every base dated from 2023-01-01 to 2023-01-16 inclusive."""
+    import datetime as dt
+
+    return rates.date_window(LedgerInputs(spark, folder).rates, dt.date(2023, 1, 1), 15)
+
+
+STAGED_CLEAN_TRANSACTIONS_SQL = CLEAN_TRANSACTIONS_SQL
+LEDGER_COLUMNS_SQL = CUSTOMER_LEDGER_SQL
+GBP_QUOTES_SQL = with_clean_tables(
+    "SELECT * FROM clean_rates WHERE from_currency = 'GBP' AND effective_date IS NOT NULL")
+RATES_IN_WINDOW_SQL = with_clean_tables(
+    "SELECT * FROM clean_rates WHERE effective_date BETWEEN DATE '2023-01-01' "
+    "AND DATE '2023-01-16'")

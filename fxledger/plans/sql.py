@@ -8,6 +8,7 @@ whose result is approximate or not fixed have no statement.
 from __future__ import annotations
 
 from fxledger.plans import batch_job, checks, cleansing, reporting, streams
+from fxledger.plans.reporting import MONTHLY_COUNTRY_SUMMARY_SQL, RATE_EVOLUTION_SQL
 
 
 def oracle_statements() -> dict[str, str]:
@@ -70,4 +71,10 @@ def oracle_statements() -> dict[str, str]:
         "stream_daily_country_windows": streams.STREAM_DAILY_COUNTRY_WINDOWS_SQL,
         "stream_customer_balances": streams.STREAM_CUSTOMER_BALANCES_SQL,
         "stream_late_arrival_quarantine": streams.STREAM_LATE_ARRIVAL_QUARANTINE_SQL,
+        "staged_clean_transactions": cleansing.STAGED_CLEAN_TRANSACTIONS_SQL,
+        "ledger_columns": cleansing.LEDGER_COLUMNS_SQL,
+        "gbp_quotes": cleansing.GBP_QUOTES_SQL,
+        "rates_in_window": cleansing.RATES_IN_WINDOW_SQL,
+        "sql_over_views": MONTHLY_COUNTRY_SUMMARY_SQL,
+        "rate_evolution_sql": RATE_EVOLUTION_SQL,
     }

@@ -3,13 +3,13 @@
 import duckdb
 import pytest
 
-from fxledger.plans import batch_job, checks, cleansing, reporting, streams
+from fxledger.plans import batch_job, checks, cleansing, reporting, streams, views
 from fxledger.plans.sql import oracle_statements
 from tests.compare import diff, duck_rows, spark_rows
 
 JOBS = {
     name: fn
-    for module in (cleansing, reporting, checks, batch_job, streams)
+    for module in (cleansing, reporting, checks, batch_job, streams, views)
     for name, fn in vars(module).items()
     if callable(fn) and name in oracle_statements()
 }
