@@ -228,3 +228,25 @@ def rate_monthly_stats(clean_rates: DataFrame, base: str = "GBP") -> DataFrame:
 def quote_multiplier(rate: str = "rate"):
     """A reported rounded rate as the exact decimal it stands for."""
     return as_rate_decimal(F.col(rate))
+
+
+def carried_forward_rates(cross: DataFrame) -> DataFrame:
+    """Cross rates for every calendar day, carrying the latest earlier rate forward.
+
+    ``cross`` has one row per (effective_date, from_currency) with a ``rate``
+    (and optionally ``multiplier``).  Each currency's usable rows (non-NULL
+    rate) are spread over the days up to its next usable row with
+    ``sequence``, so the result has one row per currency and day from its first
+    quote to its last, plus ``quote_date``, the day the rate was quoted.  The
+    work is bounded by days x currencies; no calendar product is built.
+    """
+    usable = cross.filter(F.col("rate").isNotNull())
+    w = Window.partitionBy("from_currency").orderBy("effective_date")
+    spans = usable.withColumn("__next", F.lead("effective_date").over(w))
+    last_day = F.coalesce(F.date_sub("__next", 1), F.col("effective_date"))
+    days = spans.withColumn("__day", F.explode(F.sequence("effective_date", last_day)))
+    extra = [c for c in cross.columns
+             if c not in ("effective_date", "from_currency", "to_currency", "rate")]
+    return days.select(F.col("__day").alias("effective_date"), "from_currency",
+                       "to_currency", "rate", *extra,
+                       F.col("effective_date").alias("quote_date"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fxledger.operators import cleanse, convert, quality
 from fxledger.plans.inputs import LedgerInputs, number_sql, with_clean_tables
 from fxledger.sources import RAW_SCHEMAS, new_run_dir
-from fxledger.sources.writers import write_parquet
+from fxledger.sources.writers import path_exists, write_parquet
 
 
 def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,16 +34,24 @@ def validation_report(spark: SparkSession, folder: str) -> DataFrame:
 def transaction_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Raw transaction rows that cannot be booked, with the first reason found.
 
-    The rows are split once: quarantined rows go to one table, accepted rows
-    to another for cleansing; the quarantine is returned.
+    One pass writes both tables: rows are partitioned by status, so the
+    quarantine lands in ``status=quarantined`` and the rows accepted for
+    cleansing in ``status=accepted``.  The quarantine is returned.
     """
     raw = LedgerInputs(spark, folder).raw_transactions
-    flagged = quality.quarantine_reason(raw)
+    flagged = quality.quarantine_reason(raw).withColumn(
+        "status", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined"))
     run = new_run_dir(spark, "transaction_quarantine")
-    write_parquet(flagged, run, partition_by=None)
-    stored = spark.read.parquet(run)
-    write_parquet(stored.filter(F.col("reason").isNull()).drop("reason"), f"{run}-accepted")
-    return stored.filter(F.col("reason").isNotNull())
+    write_parquet(flagged, run, partition_by=["status"])
+    columns = [*raw.columns, "reason"]
+    if not path_exists(spark, f"{run}/status=quarantined"):
+        return spark.createDataFrame([], flagged.select(*columns).schema)
+    return spark.read.parquet(f"{run}/status=quarantined").select(*columns)
+
+
+def accepted_transactions(spark: SparkSession, run: str) -> DataFrame:
+    """The rows a quarantine run accepted for cleansing, without the reason."""
+    return spark.read.parquet(f"{run}/status=accepted").drop("reason")
 
 
 def duplicate_transaction_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,32 +14,24 @@ overwrite) and never the whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fxledger.operators import cleanse
 from fxledger.operators.ledger import LEDGER_COLUMNS, build_ledger
+from fxledger.sources import bucketed
+from fxledger.sources.bucketed import merge_bucketed
+from fxledger.sources.writers import path_exists
 
 BUCKETS = 64
-_BUCKET = "bucket"
-
-
-def bucket_of(key: str, buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
 def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = BUCKETS) -> None:
-    """Store ``df`` partitioned by the hash bucket of ``key``.
-
-    Only buckets present in ``df`` are replaced (dynamic partition overwrite),
-    so rewriting a handful of keys touches a handful of folders.
-    """
-    (df.withColumn(_BUCKET, bucket_of(key, buckets))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(_BUCKET).parquet(path))
+    """Store ``df`` partitioned by the hash bucket of ``key``."""
+    bucketed.write_bucketed(df, path, key, buckets)
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """A bucketed table without its bucket column."""
+    return bucketed.read_bucketed(spark, path)
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -54,16 +46,12 @@ def merge_clean_transactions(spark: SparkSession, table: str,
                              raw_batch: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Upsert a raw feed batch into the bucketed clean transaction table.
 
-    Returns the merged rows of the touched ids (before they are written).
+    Returns the new content of the touched buckets.
     """
     batch = cleanse.clean_transactions(raw_batch)
-    stored = read_bucketed(spark, table)
-    touched = batch.select(bucket_of("transaction_id", buckets).alias(_BUCKET)).distinct()
-    current = stored.join(F.broadcast(touched), _BUCKET, "left_semi").drop(_BUCKET)
-    merged = cleanse.dedup_parsed_transactions(current.unionByName(batch))
-    merged = _checkpointed(merged)
-    write_bucketed(merged, table, "transaction_id", buckets)
-    return merged
+    return merge_bucketed(
+        spark, table, batch, "transaction_id", buckets,
+        lambda stored, new: cleanse.dedup_parsed_transactions(stored.unionByName(new)))
 
 
 def affected_customers(old_clean: DataFrame, batch_clean: DataFrame) -> DataFrame:
@@ -88,19 +76,21 @@ def refresh_ledger(spark: SparkSession, ledger_table: str, clean_table: str,
     first; then the ledger rows of every affected customer are rebuilt from
     that customer's full clean history, and only their buckets are rewritten.
     """
+    if not path_exists(spark, ledger_table):
+        raise FileNotFoundError(ledger_table)
     batch_clean = cleanse.clean_transactions(raw_batch)
-    old_clean = read_bucketed(spark, clean_table).drop(_BUCKET)
+    old_clean = read_bucketed(spark, clean_table)
     customers = _checkpointed(affected_customers(old_clean, batch_clean))
     merge_clean_transactions(spark, clean_table, raw_batch, buckets)
 
-    clean = read_bucketed(spark, clean_table).drop(_BUCKET)
+    clean = read_bucketed(spark, clean_table)
     history = clean.join(customers, clean["customer_id"].eqNullSafe(
         customers["customer_id"]), "left_semi")
     rebuilt = build_ledger(history, clean_customers, conversion_rates)
 
-    touched = customers.select(bucket_of("customer_id", buckets).alias(_BUCKET)).distinct()
-    stored = read_bucketed(spark, ledger_table)
-    keep = stored.join(F.broadcast(touched), _BUCKET, "left_semi").drop(_BUCKET).join(
-        customers, stored["customer_id"].eqNullSafe(customers["customer_id"]), "left_anti")
-    refreshed = _checkpointed(keep.select(*LEDGER_COLUMNS).unionByName(rebuilt))
-    write_bucketed(refreshed, ledger_table, "customer_id", buckets)
+    def combine(stored: DataFrame, _: DataFrame) -> DataFrame:
+        kept = stored.join(customers, stored["customer_id"].eqNullSafe(
+            customers["customer_id"]), "left_anti")
+        return kept.select(*LEDGER_COLUMNS).unionByName(rebuilt)
+
+    merge_bucketed(spark, ledger_table, customers, "customer_id", buckets, combine)

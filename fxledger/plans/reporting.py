@@ -320,3 +320,72 @@ RATE_MONTHLY_STATS_SQL = with_clean_tables(
     "LEFT JOIN (SELECT to_currency, month, stddev_samp(rate_change_percentage) "
     "AS change_stddev FROM moves GROUP BY ALL) m "
     "ON l.to_currency = m.to_currency AND l.month = m.month")
+
+
+def ledger_in_usd(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer ledger with amounts converted into USD instead of EUR.
+
+    Same rules as the EUR ledger; the reporting currency is a parameter of
+    ``rates.conversion_rates``.  The amount column keeps its name.
+    """
+    from fxledger.operators.ledger import build_ledger
+
+    inputs = LedgerInputs(spark, folder)
+    usd = rates.conversion_rates(inputs.rates, "USD", "GBP")
+    return build_ledger(inputs.transactions, inputs.customers, usd)
+
+
+def convert_amounts_eur_carry_forward(spark: SparkSession, folder: str) -> DataFrame:
+    """Signed EUR amounts at the latest cross rate quoted on or before the day.
+
+    Days the quote file misses borrow the previous quote instead of leaving the
+    amount NULL; ``quote_date`` says which day's rate was used.
+    """
+    inputs = LedgerInputs(spark, folder)
+    filled = rates.carried_forward_rates(inputs.conversion_rates)
+    tx = inputs.dated_transactions
+    lookup = convert.broadcast_if_small(
+        filled.select(F.col("effective_date").alias("__d"), F.col("from_currency").alias("__c"),
+                      "rate", "multiplier", "quote_date"),
+        convert.MAX_BROADCAST_RATE_ROWS, cache=True)
+    joined = tx.join(lookup, (F.col("currency") == F.col("__c"))
+                     & (F.col("transaction_date") == F.col("__d")), "left")
+    from fxledger.functions.money import signed_converted_amount
+
+    return joined.select(
+        "transaction_id", "currency", "transaction_date", "amount", "rate", "quote_date",
+        signed_converted_amount(F.col("multiplier"), F.col("amount"),
+                                F.col("transaction_type")).alias("amount_in_eur"))
+
+
+LEDGER_IN_USD_SQL = with_clean_tables(
+    ", cross_usd AS (SELECT q.effective_date, q.to_currency AS from_currency, "
+    "CASE WHEN q.units <> 0 THEN sign(t.units) * sign(q.units) * ((2000 * abs(t.units) "
+    "+ abs(q.units)) // (2 * abs(q.units))) END AS milli FROM gbp_quotes q JOIN gbp_quotes t "
+    "ON q.effective_date = t.effective_date AND t.to_currency = 'USD'), "
+    "usd_converted AS (SELECT t.*, CASE WHEN t.transaction_type = 'out' THEN -1 ELSE 1 END "
+    "* sign(c.milli * t.amount_units) * ((2 * abs(c.milli * t.amount_units) + 100000000) "
+    "// 200000000) AS usd_milli FROM dated_transactions t LEFT JOIN cross_usd c "
+    "ON t.currency = c.from_currency AND t.transaction_date = c.effective_date) "
+    "SELECT transaction_id, transaction_date, v.customer_id, cc.country, "
+    "CAST(usd_milli AS DOUBLE) / 1000 AS amount_in_eur, "
+    "CASE WHEN row_number() OVER w > 1 THEN transaction_date END AS valid_from, "
+    "lead(transaction_date) OVER w AS valid_to, "
+    "lead(transaction_id) OVER w IS NULL AS last_transaction "
+    "FROM usd_converted v LEFT JOIN clean_customers cc ON v.customer_id = cc.customer_id "
+    "WINDOW w AS (PARTITION BY v.customer_id ORDER BY transaction_date NULLS FIRST, "
+    "transaction_id)")
+CONVERT_AMOUNTS_EUR_CARRY_FORWARD_SQL = with_clean_tables(
+    ", usable AS (SELECT * FROM cross_eur WHERE milli IS NOT NULL) "
+    "SELECT t.transaction_id, t.currency, t.transaction_date, t.amount, "
+    "CAST(u.milli AS DOUBLE) / 1000 AS rate, u.effective_date AS quote_date, "
+    "CAST(CASE WHEN t.transaction_type = 'out' THEN -1 ELSE 1 END "
+    "* sign(u.milli * t.amount_units) * ((2 * abs(u.milli * t.amount_units) + 100000000) "
+    "// 200000000) AS DOUBLE) / 1000 AS amount_in_eur "
+    "FROM dated_transactions t LEFT JOIN LATERAL (SELECT * FROM usable u "
+    "WHERE u.from_currency = t.currency AND u.effective_date <= t.transaction_date "
+    "AND u.effective_date >= (SELECT min(effective_date) FROM usable x "
+    "WHERE x.from_currency = t.currency) "
+    "AND t.transaction_date <= (SELECT max(effective_date) FROM usable y "
+    "WHERE y.from_currency = t.currency) "
+    "ORDER BY u.effective_date DESC LIMIT 1) u ON TRUE")

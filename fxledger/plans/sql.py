@@ -71,6 +71,8 @@ def oracle_statements() -> dict[str, str]:
         "stream_daily_country_windows": streams.STREAM_DAILY_COUNTRY_WINDOWS_SQL,
         "stream_customer_balances": streams.STREAM_CUSTOMER_BALANCES_SQL,
         "stream_late_arrival_quarantine": streams.STREAM_LATE_ARRIVAL_QUARANTINE_SQL,
+        "ledger_in_usd": reporting.LEDGER_IN_USD_SQL,
+        "convert_amounts_eur_carry_forward": reporting.CONVERT_AMOUNTS_EUR_CARRY_FORWARD_SQL,
         "staged_clean_transactions": cleansing.STAGED_CLEAN_TRANSACTIONS_SQL,
         "ledger_columns": cleansing.LEDGER_COLUMNS_SQL,
         "gbp_quotes": cleansing.GBP_QUOTES_SQL,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fxledger.plans.inputs import LedgerInputs, number_sql, with_clean_tables
 from fxledger.sources import new_run_dir
 from fxledger.streaming import FeedStreams
+from fxledger.streaming.feed import read_keyed
 
 FEED_FILE = "transactions_raw.parquet"
 
@@ -35,19 +36,19 @@ def stream_transaction_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def stream_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     streams = feed_streams(spark, folder)
     streams.transaction_ledger()
-    return spark.read.parquet(streams.monthly_totals())
+    return read_keyed(spark, streams.monthly_totals())
 
 
 def stream_daily_country_windows(spark: SparkSession, folder: str) -> DataFrame:
     streams = feed_streams(spark, folder)
     streams.transaction_ledger()
-    return spark.read.parquet(streams.daily_country_windows())
+    return read_keyed(spark, streams.daily_country_windows())
 
 
 def stream_customer_balances(spark: SparkSession, folder: str) -> DataFrame:
     streams = feed_streams(spark, folder)
     streams.transaction_ledger()
-    return spark.read.parquet(streams.customer_balances())
+    return read_keyed(spark, streams.customer_balances())
 
 
 def stream_late_arrival_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,0 +1,66 @@
+"""Tables partitioned by a hash bucket of their key, merged bucket by bucket.
+
+A merge reads the stored rows of the buckets that the new rows fall into,
+combines them, and replaces just those buckets with a dynamic partition
+overwrite.  Other buckets are never read or rewritten, so a small batch costs
+in proportion to the buckets it touches, not to the table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fxledger.sources.writers import path_exists
+
+BUCKET = "bucket"
+
+
+def bucket_of(keys: Sequence[str] | str, buckets: int):
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def write_bucketed(df: DataFrame, path: str, keys: Sequence[str] | str,
+                   buckets: int) -> None:
+    """Store ``df`` partitioned by bucket, replacing only the buckets it holds."""
+    (df.withColumn(BUCKET, bucket_of(keys, buckets))
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(BUCKET).parquet(path))
+
+
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop(BUCKET)
+
+
+def merge_bucketed(spark: SparkSession, path: str, updates: DataFrame,
+                   keys: Sequence[str] | str, buckets: int,
+                   combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Merge ``updates`` into the bucketed table at ``path``.
+
+    ``combine(stored, updates)`` gets the stored rows of the touched buckets and
+    returns their new content.  The result is checkpointed (it reads the table
+    it replaces) and written back; it is also returned.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if path_exists(spark, path):
+        touched = updates.select(bucket_of(keys, buckets).alias(BUCKET)).distinct()
+        stored = spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
+        merged = combine(stored.drop(BUCKET), updates)
+    else:
+        merged = updates
+    merged = merged.checkpoint(eager=True)
+    write_bucketed(merged, path, keys, buckets)
+    return merged
+
+
+def replace_by_key(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A ``combine`` that keeps stored rows whose key is not updated, plus the updates."""
+
+    def combine(stored: DataFrame, updates: DataFrame) -> DataFrame:
+        cond = [stored[k].eqNullSafe(updates[k]) for k in keys]
+        return stored.join(updates.select(*keys), cond, "left_anti").unionByName(updates)
+
+    return combine

@@ -35,6 +35,7 @@ from fxledger.functions.parse import parse_number
 from fxledger.operators.convert import broadcast_if_small
 from fxledger.operators.dedup import keep_first
 from fxledger.sources import TRANSACTIONS_RAW
+from fxledger.sources.bucketed import merge_bucketed, read_bucketed, replace_by_key
 from fxledger.sources.writers import path_exists
 
 HOUR_MICROS = 3_600_000_000
@@ -105,20 +106,18 @@ def convert_feed(rows: DataFrame, rates: DataFrame, outflow: str = "out") -> Dat
 
 
 def upsert_keyed(spark: SparkSession, table: str, updates: DataFrame,
-                 keys: list[str]) -> None:
+                 keys: list[str], buckets: int) -> None:
     """Replace the rows of ``table`` whose ``keys`` appear in ``updates``.
 
-    The merged table is materialised in the checkpoint folder before it is
-    written back, since it reads the table it replaces.
+    The table is partitioned by a hash bucket of the keys; only the buckets the
+    updates fall into are read and rewritten.
     """
-    if path_exists(spark, table):
-        stored = spark.read.parquet(table)
-        cond = [stored[k].eqNullSafe(updates[k]) for k in keys]
-        kept = stored.join(updates.select(*keys), cond, "left_anti")
-        merged = kept.unionByName(updates)
-    else:
-        merged = updates
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(table)
+    merge_bucketed(spark, table, updates, keys, buckets, replace_by_key(keys))
+
+
+def read_keyed(spark: SparkSession, table: str) -> DataFrame:
+    """A keyed result table as its readers see it (without the bucket column)."""
+    return read_bucketed(spark, table)
 
 
 class FeedStreams:
@@ -207,7 +206,7 @@ class FeedStreams:
                             F.col("total").cast("double").alias("total_amount_eur"))
 
         def step(batch: DataFrame, batch_id: int) -> None:
-            upsert_keyed(batch.sparkSession, table, batch, ["month", "country"])
+            upsert_keyed(batch.sparkSession, table, batch, ["month", "country"], 8)
 
         self._run(out.writeStream.outputMode("update").foreachBatch(step),
                   "monthly_totals")
@@ -215,14 +214,17 @@ class FeedStreams:
 
     def daily_country_windows(self, lateness_days: int = 3,
                               clock_skew_days: int = 1) -> str:
-        """Daily event-time windows per country in ``daily_windows``.
+        """Daily event-time windows per country.
 
         Rows without a date, and rows arriving more than ``lateness_days``
         after the start of their day, are left out.  The watermark trails the
-        latest event time by the lateness plus ``clock_skew_days``, so the
-        state of a day is dropped only once no admissible row can reach it.
+        latest event time by the lateness plus ``clock_skew_days``, so a day is
+        closed only once no admissible row can reach it.  Two outputs are kept:
+        ``daily_windows_closed`` receives each day's windows exactly once, when
+        the day closes (append mode, Spark's exactly-once file sink), and
+        ``daily_windows`` is the current view with the still-open days, upserted
+        as they change.  The current view is returned.
         """
-        table = self.path("daily_windows")
         rows = self._converted_with_country().filter(
             F.col("transaction_date").isNotNull()
             & (F.col("ingested_at") <= F.timestamp_add(
@@ -241,8 +243,14 @@ class FeedStreams:
             F.col("transaction_date").alias("window_start"), "country",
             "transaction_count", F.col("total").cast("double").alias("total_amount_eur"))
 
+        closed = self.path("daily_windows_closed")
+        self._run(out.writeStream.outputMode("append").format("parquet")
+                  .option("path", closed), "daily_windows_closed")
+
+        table = self.path("daily_windows")
+
         def step(batch: DataFrame, batch_id: int) -> None:
-            upsert_keyed(batch.sparkSession, table, batch, ["window_start", "country"])
+            upsert_keyed(batch.sparkSession, table, batch, ["window_start", "country"], 8)
 
         self._run(out.writeStream.outputMode("update").foreachBatch(step),
                   "daily_windows")
@@ -263,7 +271,7 @@ class FeedStreams:
                               "last_ingested_at")
 
         def step(batch: DataFrame, batch_id: int) -> None:
-            upsert_keyed(batch.sparkSession, table, batch, ["customer_id"])
+            upsert_keyed(batch.sparkSession, table, batch, ["customer_id"], 64)
 
         self._run(out.writeStream.outputMode("update").foreachBatch(step),
                   "customer_balances")

@@ -41,10 +41,10 @@ def test_merge_equals_full_cleanse_and_is_idempotent(spark, parts, scratch):
     table = os.path.join(scratch, "clean")
     incremental.write_bucketed(cleanse.clean_transactions(first), table, "transaction_id")
     incremental.merge_clean_transactions(spark, table, batch)
-    once = spark_rows(incremental.read_bucketed(spark, table).drop("bucket"))
+    once = spark_rows(incremental.read_bucketed(spark, table))
     assert not diff(once, spark_rows(inputs.transactions))
     incremental.merge_clean_transactions(spark, table, batch)
-    assert not diff(spark_rows(incremental.read_bucketed(spark, table).drop("bucket")), once)
+    assert not diff(spark_rows(incremental.read_bucketed(spark, table)), once)
 
 
 def test_refresh_equals_full_ledger_and_keeps_untouched_buckets(spark, parts, scratch):
@@ -54,7 +54,7 @@ def test_refresh_equals_full_ledger_and_keeps_untouched_buckets(spark, parts, sc
     ledger_table = os.path.join(scratch, "ledger")
     incremental.write_bucketed(cleanse.clean_transactions(first), clean_table,
                                "transaction_id")
-    stored = incremental.read_bucketed(spark, clean_table).drop("bucket")
+    stored = incremental.read_bucketed(spark, clean_table)
     incremental.write_bucketed(build_ledger(stored, inputs.customers, inputs.conversion_rates),
                                ledger_table, "customer_id")
     before = _files(ledger_table)
@@ -65,5 +65,5 @@ def test_refresh_equals_full_ledger_and_keeps_untouched_buckets(spark, parts, sc
     assert kept, "buckets the batch does not touch are left as they are"
     whole = cleanse.clean_transactions(first.unionByName(small_batch))
     want = build_ledger(whole, inputs.customers, inputs.conversion_rates)
-    got = incremental.read_bucketed(spark, ledger_table).drop("bucket")
+    got = incremental.read_bucketed(spark, ledger_table)
     assert not diff(spark_rows(got), spark_rows(want))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fxledger.operators import rates
 from fxledger.plans.inputs import LedgerInputs
 from fxledger.streaming import FeedStreams
+from fxledger.streaming.feed import read_keyed
 from tests.compare import diff, spark_rows
 
 SPLIT = "2022-01-01 00:00:00"
@@ -65,8 +66,8 @@ def test_balances_and_totals_count_each_id_once(spark, data_dir, landing, scratc
     _land(raw.filter(early), src, "part3")  # the first part delivered again
     s = FeedStreams(spark, src, work, rates=conv, customers=inputs.customers)
     s.transaction_ledger()
-    balances = spark.read.parquet(s.customer_balances())
-    totals = spark.read.parquet(s.monthly_totals())
+    balances = read_keyed(spark, s.customer_balances())
+    totals = read_keyed(spark, s.monthly_totals())
     n_ids = raw.select("transaction_id").distinct().count()
     assert totals.agg(F.sum("transaction_count")).first()[0] == n_ids
     assert balances.count() == balances.select("customer_id").distinct().count()
@@ -81,3 +82,21 @@ def test_late_split_covers_every_row(spark, landing, scratch):
     n_late, n_on = spark.read.parquet(late).count(), spark.read.parquet(on_time).count()
     assert n_late + n_on == raw.count()
     assert spark.read.parquet(late).filter(F.col("delay_hours") < 72).count() == 0
+
+
+def test_closed_daily_windows_are_final(spark, data_dir, landing, scratch):
+    raw, early, src = landing
+    inputs = LedgerInputs(spark, f"{data_dir}/sf0.001")
+    conv = rates.conversion_rates(inputs.rates, "EUR")
+    _land(raw, src, "all")
+    s = FeedStreams(spark, src, os.path.join(scratch, "w"), rates=conv,
+                    customers=inputs.customers)
+    s.transaction_ledger()
+    current = read_keyed(spark, s.daily_country_windows())
+    closed = spark.read.parquet(s.path("daily_windows_closed"))
+    assert closed.count() > 0
+    assert closed.count() == closed.select("window_start", "country").distinct().count()
+    joined = closed.join(current, ["window_start", "country"])
+    assert joined.count() == closed.count()
+    same = joined.filter(closed["transaction_count"] == current["transaction_count"])
+    assert same.count() == closed.count()
