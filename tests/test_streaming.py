@@ -96,7 +96,7 @@ def test_closed_daily_windows_are_final(spark, data_dir, landing, scratch):
     closed = spark.read.parquet(s.path("daily_windows_closed"))
     assert closed.count() > 0
     assert closed.count() == closed.select("window_start", "country").distinct().count()
-    joined = closed.join(current, ["window_start", "country"])
-    assert joined.count() == closed.count()
-    same = joined.filter(closed["transaction_count"] == current["transaction_count"])
-    assert same.count() == closed.count()
+    cond = [closed["window_start"] == current["window_start"],
+            closed["country"].eqNullSafe(current["country"]),
+            closed["transaction_count"] == current["transaction_count"]]
+    assert closed.join(current, cond, "left_anti").count() == 0
