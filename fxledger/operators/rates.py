@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxledger.functions.money import as_rate_decimal, exact_ratio, rounded_ratio
+from fxledger.functions.money import exact_ratio, rounded_ratio
 
 
 def base_quotes(clean_rates: DataFrame, base: str = "GBP") -> DataFrame:
@@ -225,11 +225,6 @@ def rate_monthly_stats(clean_rates: DataFrame, base: str = "GBP") -> DataFrame:
         "change_stddev")
 
 
-def quote_multiplier(rate: str = "rate"):
-    """A reported rounded rate as the exact decimal it stands for."""
-    return as_rate_decimal(F.col(rate))
-
-
 def carried_forward_rates(cross: DataFrame) -> DataFrame:
     """Cross rates for every calendar day, carrying the latest earlier rate forward.
 

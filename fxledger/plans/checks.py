@@ -31,27 +31,33 @@ def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def transaction_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw transaction rows that cannot be booked, with the first reason found.
+def quarantine_feed(spark: SparkSession, raw: DataFrame, run: str
+                    ) -> tuple[DataFrame, DataFrame]:
+    """Split raw feed rows into a quarantine and the rows accepted for cleansing.
 
-    One pass writes both tables: rows are partitioned by status, so the
-    quarantine lands in ``status=quarantined`` and the rows accepted for
-    cleansing in ``status=accepted``.  The quarantine is returned.
+    One pass writes both tables under ``run``: rows are partitioned by status,
+    so the quarantine lands in ``status=quarantined`` (with its reason) and the
+    accepted rows in ``status=accepted``.  Returns both, as read back.
     """
-    raw = LedgerInputs(spark, folder).raw_transactions
     flagged = quality.quarantine_reason(raw).withColumn(
         "status", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined"))
-    run = new_run_dir(spark, "transaction_quarantine")
     write_parquet(flagged, run, partition_by=["status"])
-    columns = [*raw.columns, "reason"]
-    if not path_exists(spark, f"{run}/status=quarantined"):
-        return spark.createDataFrame([], flagged.select(*columns).schema)
-    return spark.read.parquet(f"{run}/status=quarantined").select(*columns)
+    schema = flagged.drop("status").schema
+
+    def part(status: str) -> DataFrame:
+        path = f"{run}/status={status}"
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], schema)
+        return spark.read.parquet(path).select(*schema.fieldNames())
 
+    return part("quarantined"), part("accepted").drop("reason")
 
-def accepted_transactions(spark: SparkSession, run: str) -> DataFrame:
-    """The rows a quarantine run accepted for cleansing, without the reason."""
-    return spark.read.parquet(f"{run}/status=accepted").drop("reason")
+
+def transaction_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw transaction rows that cannot be booked, with the first reason found."""
+    raw = LedgerInputs(spark, folder).raw_transactions
+    quarantined, _ = quarantine_feed(spark, raw, new_run_dir(spark, "transaction_quarantine"))
+    return quarantined
 
 
 def duplicate_transaction_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,3 +93,14 @@ def test_missing_input_raises_and_leaves_session_usable(spark, scratch):
         batch_job.run_ledger_job(spark, os.path.join(scratch, "nowhere"), out)
     assert not os.path.exists(os.path.join(out, "ledger"))
     assert spark.range(3).count() == 3
+
+
+def test_quarantine_and_accepted_rows_cover_the_feed(spark, data_dir, scratch):
+    from fxledger.plans.checks import quarantine_feed
+    from fxledger.plans.inputs import LedgerInputs
+
+    raw = LedgerInputs(spark, f"{data_dir}/sf0.001").raw_transactions
+    bad, good = quarantine_feed(spark, raw, os.path.join(scratch, "q"))
+    assert bad.count() + good.count() == raw.count()
+    assert good.columns == raw.columns
+    assert bad.filter(F.col("reason").isNull()).count() == 0
