@@ -1,18 +1,42 @@
-"""Physical plans: no Python evaluation, no Cartesian product, pruned scans."""
+"""Physical plans: no Python evaluation, no Cartesian product, no single-task window."""
 
+import pytest
+
+from fxledger.plans import checks, cleansing, reporting
 from fxledger.plans.inputs import LedgerInputs
 from fxledger.operators import reports
 
+FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
+             "BroadcastNestedLoopJoin")
+
+JOBS = [cleansing.customer_ledger, cleansing.enrich_transactions_country,
+        cleansing.transaction_validity_intervals, reporting.monthly_country_summary,
+        reporting.daily_country_net_flow, reporting.monthly_summary_by_demographic,
+        reporting.amount_percentiles_by_country, reporting.customer_history_as_of,
+        reporting.customer_retention_cohorts, reporting.rate_gaps,
+        checks.validation_report, checks.duplicate_transaction_report,
+        checks.raw_column_profile]
+
 
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_ledger_plan_stays_on_the_jvm(spark, data_dir):
-    plan = _plan(LedgerInputs(spark, f"{data_dir}/sf0.001").ledger)
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
-                "BroadcastNestedLoopJoin"):
+@pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
+def test_plan_is_partitioned_and_jvm_only(spark, data_dir, job):
+    plan = _plan(job(spark, f"{data_dir}/sf0.001"))
+    for bad in FORBIDDEN:
         assert bad not in plan
+    assert "SinglePartition" not in plan
+
+
+def test_top_k_ranks_only_k_rows_in_one_task(spark, data_dir):
+    plan = _plan(reporting.top_customers_by_volume(spark, f"{data_dir}/sf0.001"))
+    assert "TakeOrderedAndProject" in plan and "limit=10" in plan
+
+
+def test_ledger_broadcasts_the_checked_rate_table(spark, data_dir):
+    plan = _plan(LedgerInputs(spark, f"{data_dir}/sf0.001").ledger)
     assert "BroadcastHashJoin" in plan
 
 
