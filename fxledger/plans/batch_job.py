@@ -188,7 +188,7 @@ def ledger_month_partitioned_write(spark: SparkSession, folder: str) -> DataFram
     return read_month_partitioned(spark, target)
 
 
-# Reference SQL (DuckDB) of the jobs above, over the raw tables as views.
+# Rule SQL (DuckDB) of the jobs above, over the raw tables as views.
 LEDGER_BATCH_JOB_SQL = with_clean_tables("SELECT * FROM ledger")
 STAGE_ROW_COUNTS_SQL = with_clean_tables(
     "SELECT 'customers_raw' AS stage, count(*) AS row_count FROM customers_raw "

@@ -105,7 +105,7 @@ def dormant_customers(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.customers.join(active, "customer_id", "left_anti")
 
 
-# Reference SQL (DuckDB) of the checks above, over the raw tables as views.
+# Rule SQL (DuckDB) of the checks above, over the raw tables as views.
 def _profile_sql() -> str:
     parts = []
     for table, schema in RAW_SCHEMAS.items():

@@ -106,7 +106,7 @@ def customer_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, LedgerInputs(spark, folder).ledger, "customer_ledger")
 
 
-# Reference SQL (DuckDB) of the jobs above, over the raw tables as views.
+# Rule SQL (DuckDB) of the jobs above, over the raw tables as views.
 CLEAN_CUSTOMERS_SQL = with_clean_tables("SELECT * FROM clean_customers")
 CLEAN_TRANSACTIONS_SQL = with_clean_tables("SELECT * FROM clean_transactions")
 CLEAN_EXCHANGE_RATES_SQL = with_clean_tables("SELECT * FROM clean_rates")

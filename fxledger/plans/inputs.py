@@ -62,7 +62,7 @@ class LedgerInputs:
         return build_ledger(self.transactions, self.customers, self.conversion_rates)
 
 
-# Reference SQL (DuckDB dialect) for the clean tables, the EUR cross rates and
+# Rule SQL (DuckDB dialect) for the clean tables, the EUR cross rates and
 # the ledger, over views named customers_raw, transactions_raw and
 # exchange_rates_raw.  It restates the rules as plain windows and joins, with
 # exact integer rounding, and is used to check the jobs above.

@@ -162,7 +162,7 @@ def rate_monthly_stats(spark: SparkSession, folder: str) -> DataFrame:
     return rates.rate_monthly_stats(LedgerInputs(spark, folder).rates, "GBP")
 
 
-# Reference SQL (DuckDB) of the reports above, over the raw tables as views.
+# Rule SQL (DuckDB) of the reports above, over the raw tables as views.
 def _money(col: str) -> str:
     return f"CAST(sum(CAST({col} AS DECIMAL(18,3))) AS DOUBLE)"
 

@@ -1,4 +1,4 @@
-"""Reference SQL of the queries, gathered by name for checking.
+"""Rule SQL of the queries, gathered by name for checking.
 
 Each statement is DuckDB SQL over views named customers_raw, transactions_raw
 and exchange_rates_raw and states what the job of the same name returns.  Jobs
@@ -11,7 +11,7 @@ from fxledger.plans import batch_job, checks, cleansing, reporting, streams
 from fxledger.plans.reporting import MONTHLY_COUNTRY_SUMMARY_SQL, RATE_EVOLUTION_SQL
 
 
-def oracle_statements() -> dict[str, str]:
+def rule_statements() -> dict[str, str]:
     return {
         "clean_customers": cleansing.CLEAN_CUSTOMERS_SQL,
         "clean_transactions": cleansing.CLEAN_TRANSACTIONS_SQL,

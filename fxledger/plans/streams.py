@@ -56,7 +56,7 @@ def stream_late_arrival_quarantine(spark: SparkSession, folder: str) -> DataFram
     return spark.read.parquet(late)
 
 
-# Reference SQL (DuckDB): what each stream's table holds once the whole feed
+# Rule SQL (DuckDB): what each stream's table holds once the whole feed
 # has been processed, over the raw tables as views.
 FIRST_ARRIVAL_SQL = (
     "first_arrival AS (SELECT * FROM transactions_raw QUALIFY row_number() OVER ("

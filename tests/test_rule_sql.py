@@ -1,17 +1,17 @@
-"""Each job against its reference SQL in DuckDB, on a delivery and on odd data."""
+"""Each job against the DuckDB statement of its rules, on a delivery and on odd data."""
 
 import duckdb
 import pytest
 
 from fxledger.plans import batch_job, checks, cleansing, reporting, streams, views
-from fxledger.plans.sql import oracle_statements
+from fxledger.plans.sql import rule_statements
 from tests.compare import diff, duck_rows, spark_rows
 
 JOBS = {
     name: fn
     for module in (cleansing, reporting, checks, batch_job, streams, views)
     for name, fn in vars(module).items()
-    if callable(fn) and name in oracle_statements()
+    if callable(fn) and name in rule_statements()
 }
 
 CORE = ["clean_customers", "clean_transactions", "clean_exchange_rates", "customer_ledger",
@@ -26,14 +26,14 @@ def _connect(folder):
 
 
 def test_every_statement_has_a_job():
-    assert set(oracle_statements()) == set(JOBS)
+    assert set(rule_statements()) == set(JOBS)
 
 
-@pytest.mark.parametrize("name", sorted(oracle_statements()))
-def test_job_matches_reference_sql(spark, data_dir, name):
+@pytest.mark.parametrize("name", sorted(rule_statements()))
+def test_job_matches_rule_sql(spark, data_dir, name):
     folder = f"{data_dir}/sf0.001"
     got = spark_rows(JOBS[name](spark, folder))
-    want = duck_rows(_connect(folder), oracle_statements()[name])
+    want = duck_rows(_connect(folder), rule_statements()[name])
     assert not diff(got, want), diff(got, want)
 
 
@@ -45,5 +45,5 @@ def test_core_jobs_on_odd_rows(spark, data_dir, name):
     if not os.path.isdir(folder):
         pytest.skip("no odd folder beside the deliveries")
     got = spark_rows(JOBS[name](spark, folder))
-    want = duck_rows(_connect(folder), oracle_statements()[name])
+    want = duck_rows(_connect(folder), rule_statements()[name])
     assert not diff(got, want), diff(got, want)
