@@ -124,13 +124,17 @@ class FeedStreams:
     """The streaming queries of one feed, rooted at ``work_dir``.
 
     ``rates`` are the static EUR conversion rates (``rates.conversion_rates``)
-    and ``customers`` the static clean customer table.
+    and ``customers`` the static clean customer table.  By default each method
+    processes what has landed and returns (``availableNow``); with
+    ``trigger_interval`` (such as ``"1 minute"``) the queries keep running and
+    are collected in ``self.queries``.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, work_dir: str,
                  rates: DataFrame | None = None, customers: DataFrame | None = None,
                  file_glob: str = "*.parquet",
-                 max_files_per_trigger: int | None = None):
+                 max_files_per_trigger: int | None = None,
+                 trigger_interval: str | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.work_dir = work_dir.rstrip("/")
@@ -138,6 +142,8 @@ class FeedStreams:
         self.customers = customers
         self.file_glob = file_glob
         self.max_files_per_trigger = max_files_per_trigger
+        self.trigger_interval = trigger_interval
+        self.queries = []
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(f"{self.work_dir}/_rdd_checkpoints")
 
@@ -152,8 +158,13 @@ class FeedStreams:
                          self.max_files_per_trigger)
 
     def _run(self, writer, name: str):
-        query = (writer.option("checkpointLocation", self._checkpoint(name))
-                 .trigger(availableNow=True).start())
+        writer = writer.option("checkpointLocation", self._checkpoint(name)).queryName(
+            f"{name}_{abs(hash(self.work_dir)) % 10**8}")
+        if self.trigger_interval:
+            query = writer.trigger(processingTime=self.trigger_interval).start()
+            self.queries.append(query)
+            return query
+        query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
         return query
 

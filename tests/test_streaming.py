@@ -100,3 +100,21 @@ def test_closed_daily_windows_are_final(spark, data_dir, landing, scratch):
             closed["country"].eqNullSafe(current["country"]),
             closed["transaction_count"] == current["transaction_count"]]
     assert closed.join(current, cond, "left_anti").count() == 0
+
+
+def test_continuous_trigger_keeps_running_until_stopped(spark, landing, scratch):
+    raw, early, src = landing
+    _land(raw.filter(early), src, "part1")
+    s = FeedStreams(spark, src, os.path.join(scratch, "w"), trigger_interval="1 second")
+    s.dedup_first_arrival()
+    try:
+        query = s.queries[0]
+        query.processAllAvailable()
+        _land(raw.filter(~early), src, "part2")
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        for q in s.queries:
+            q.stop()
+    got = spark.read.parquet(s.path("first_arrival"))
+    assert got.count() == raw.select("transaction_id").distinct().count()
