@@ -55,3 +55,36 @@ def test_validity_matches_python(spark, rows):
             nxt = mine[j + 1][2] if j + 1 < len(mine) else None
             want.append((r[0], None if j == 0 else r[2], nxt, j == len(mine) - 1))
     assert not diff(got, rows_of(want))
+
+
+QUOTE = st.integers(1, 400_000_000).map(lambda u: f"{u / 1_000_000:.6f}")
+AMOUNT = st.integers(-10_000_000, 10_000_000).map(lambda c: f"{c / 100:.2f}")
+
+
+@SETTINGS
+@given(pairs=st.lists(st.tuples(QUOTE, QUOTE, AMOUNT), min_size=1, max_size=25))
+def test_conversion_rounds_exact_decimals_half_away_from_zero(spark, pairs):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from fxledger.operators import cleanse, convert, rates
+    from fxledger.sources import EXCHANGE_RATES_RAW
+
+    day = dt.date(2024, 1, 1)
+    quotes, tx, want = [], [], {}
+    for i, (eur, src, amount) in enumerate(pairs):
+        d = day + dt.timedelta(days=i)
+        ccy = "XXX"
+        quotes += [(2 * i, "GBP", "EUR", d.isoformat(), eur),
+                   (2 * i + 1, "GBP", ccy, d.isoformat(), src)]
+        tx.append((i, 1, d, "in", ccy, float(amount)))
+        rate = (Decimal(eur) / Decimal(src)).quantize(Decimal("0.001"), ROUND_HALF_UP)
+        value = (rate * Decimal(amount)).quantize(Decimal("0.001"), ROUND_HALF_UP)
+        want[i] = (float(rate), float(value))
+    clean = cleanse.clean_exchange_rates(spark.createDataFrame(quotes, EXCHANGE_RATES_RAW))
+    conv = rates.conversion_rates(clean, "EUR")
+    df = spark.createDataFrame(tx, "transaction_id long, customer_id long, "
+                               "transaction_date date, transaction_type string, "
+                               "currency string, amount double")
+    got = {r["transaction_id"]: (r["rate"], r["amount_in_eur"])
+           for r in convert.convert_amounts(df, conv).collect()}
+    assert got == want
