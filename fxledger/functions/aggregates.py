@@ -9,6 +9,7 @@ MONEY_DECIMAL = DecimalType(18, 3)
 
 
 def money(amount: Column) -> Column:
+    """A 3-place amount as an exact decimal."""
     return amount.cast(MONEY_DECIMAL)
 
 

@@ -21,10 +21,12 @@ QUOTIENT_DECIMAL = DecimalType(30, 20)
 
 
 def as_amount_decimal(amount: Column) -> Column:
+    """An amount double as the exact decimal of its shortest text form."""
     return amount.try_cast(AMOUNT_DECIMAL)
 
 
 def as_rate_decimal(rate: Column) -> Column:
+    """A quote double as the exact decimal of its 6-place text form."""
     return rate.try_cast(RATE_DECIMAL)
 
 

@@ -158,6 +158,7 @@ def export_ledger(spark: SparkSession, ledger: DataFrame, target: str) -> DataFr
 
 
 def ledger_delimited_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger exported as one pipe-delimited file and read back."""
     ledger = LedgerInputs(spark, folder).ledger
     return export_ledger(spark, ledger, new_run_dir(spark, "ledger_export"))
 
@@ -177,11 +178,13 @@ def write_month_partitioned(ledger: DataFrame, target: str) -> None:
 
 
 def read_month_partitioned(spark: SparkSession, target: str) -> DataFrame:
+    """A month-partitioned ledger table read back with its declared columns."""
     schema = StructType(LEDGER.fields + [StructField("month", StringType(), True)])
     return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
 
 def ledger_month_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger written as a month-partitioned table and read back."""
     ledger = LedgerInputs(spark, folder).ledger
     target = new_run_dir(spark, "ledger_by_month")
     write_month_partitioned(ledger, target)

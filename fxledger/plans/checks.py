@@ -12,6 +12,7 @@ from fxledger.sources.writers import path_exists, write_parquet
 
 
 def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw table and column: rows, NULLs, distinct values and blank texts."""
     inputs = LedgerInputs(spark, folder)
     return quality.raw_column_profile({
         "transactions_raw": inputs.raw_transactions,
@@ -61,6 +62,7 @@ def transaction_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_transaction_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per transaction id delivered more than once: copies and differing versions."""
     return quality.duplicate_transaction_report(LedgerInputs(spark, folder).raw_transactions)
 
 
@@ -84,12 +86,14 @@ def unconverted_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rate_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Problems of the raw quote file, one row per quote id and problem."""
     raw = LedgerInputs(spark, folder).raw_rates
     first = cleanse.keep_first_quote_per_id(raw)
     return quality.rate_quality_report(raw, first, cleanse.dedup_quotes(first))
 
 
 def customer_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Problems of the raw customer file, one row per customer id and problem."""
     return quality.customer_quality_report(LedgerInputs(spark, folder).raw_customers)
 
 

@@ -41,35 +41,42 @@ def monthly_summary_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_inflow_outflow(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and country, EUR inflow and outflow kept apart, with their net."""
     return reports.monthly_inflow_outflow(LedgerInputs(spark, folder).ledger)
 
 
 def daily_country_net_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily net EUR flow per country with its running total over time."""
     return reports.daily_country_net_flow(LedgerInputs(spark, folder).ledger)
 
 
 def monthly_summary_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and original currency: counts, original amount total and EUR total."""
     inputs = LedgerInputs(spark, folder)
     converted = convert.convert_amounts(inputs.dated_transactions, inputs.conversion_rates)
     return reports.monthly_summary_by_currency(converted)
 
 
 def monthly_summary_by_demographic(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly EUR total, transactions and unique customers by gender and ten-year age band."""
     inputs = LedgerInputs(spark, folder)
     return reports.monthly_summary_by_demographic(inputs.ledger, inputs.customers)
 
 
 def country_currency_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """For outgoing transactions, each currency's share within each customer country."""
     inputs = LedgerInputs(spark, folder)
     return reports.country_currency_mix(inputs.transactions, inputs.customers)
 
 
 def monthly_new_and_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, how many customers transacted and how many for the first time."""
     return reports.monthly_new_and_active_customers(
         LedgerInputs(spark, folder).transactions)
 
 
 def customer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers by month of first transaction, counted in each later month they transact."""
     return reports.customer_retention_cohorts(LedgerInputs(spark, folder).transactions)
 
 
@@ -92,40 +99,49 @@ def amount_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_lifetime_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: transaction count, converted count, net EUR flow, first and last dates."""
     return reports.customer_lifetime_totals(LedgerInputs(spark, folder).ledger)
 
 
 def customer_gap_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: count, mean and maximum of the days between consecutive transactions."""
     tx = LedgerInputs(spark, folder).dated_transactions.select(
         "transaction_id", "customer_id", "transaction_date")
     return reports.customer_gap_stats(history.with_validity(tx))
 
 
 def top_customers_by_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customers with the largest total absolute EUR volume, ranked."""
     return reports.top_customers_by_volume(LedgerInputs(spark, folder).ledger, 10)
 
 
 def first_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 20 ledger rows by transaction id, for inspection."""
     return reports.first_rows(LedgerInputs(spark, folder).ledger, 20)
 
 
 def latest_transaction_per_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's current ledger row: the one flagged as last."""
     return reports.latest_rows(LedgerInputs(spark, folder).ledger)
 
 
 def customer_history_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Point-in-time view: each customer's ledger row in force on 2023-06-30."""
     return reports.history_as_of(LedgerInputs(spark, folder).ledger, HISTORY_DAY)
 
 
 def customer_profile_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer country: clean customers, mean age and gender split."""
     return reports.customer_profile_by_country(LedgerInputs(spark, folder).customers)
 
 
 def late_arrival_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival month, feed rows on time, late or very late relative to booking."""
     return reports.late_arrival_summary(LedgerInputs(spark, folder).raw_transactions)
 
 
 def conversion_coverage_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per currency text, how many clean transactions find a same-day EUR rate."""
     inputs = LedgerInputs(spark, folder)
     usable = inputs.conversion_rates.filter(F.col("rate").isNotNull())
     with_rate = convert.attach_rates(inputs.dated_transactions, usable)
@@ -139,26 +155,31 @@ def rate_evolution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rate_window_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """The GBP quotes in force on the 16 dates from 2023-01-01, in date order."""
     return rates.rate_window_quotes(LedgerInputs(spark, folder).rates, RATE_REPORT_START,
                                     RATE_REPORT_DAYS, "GBP")
 
 
 def daily_rate_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Percent change of every GBP rate to its next available quote, whole history."""
     changes = rates.daily_rate_change(LedgerInputs(spark, folder).rates, "GBP")
     return changes.select("from_currency", "to_currency", "effective_date", "next_date",
                           "rate_change_percentage")
 
 
 def rate_jump_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """GBP quotes that move by at least 2 percent to the next available quote."""
     changes = rates.daily_rate_change(LedgerInputs(spark, folder).rates, "GBP")
     return rates.rate_jump_alerts(changes, 2.0)
 
 
 def rate_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar days on which a GBP-quoted currency has no usable quote."""
     return rates.rate_gaps(LedgerInputs(spark, folder).rates, "GBP")
 
 
 def rate_monthly_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly mean, range, quote count and day-to-day volatility of each GBP rate."""
     return rates.rate_monthly_stats(LedgerInputs(spark, folder).rates, "GBP")
 
 

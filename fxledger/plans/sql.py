@@ -12,6 +12,7 @@ from fxledger.plans.reporting import MONTHLY_COUNTRY_SUMMARY_SQL, RATE_EVOLUTION
 
 
 def rule_statements() -> dict[str, str]:
+    """DuckDB statements by query name."""
     return {
         "clean_customers": cleansing.CLEAN_CUSTOMERS_SQL,
         "clean_transactions": cleansing.CLEAN_TRANSACTIONS_SQL,

@@ -19,6 +19,7 @@ FEED_FILE = "transactions_raw.parquet"
 
 
 def feed_streams(spark: SparkSession, folder: str) -> FeedStreams:
+    """The streaming jobs over a folder's feed file, with static rates and customers."""
     inputs = LedgerInputs(spark, folder)
     return FeedStreams(spark, folder, new_run_dir(spark, "feed"),
                        rates=inputs.conversion_rates, customers=inputs.customers,
@@ -26,32 +27,38 @@ def feed_streams(spark: SparkSession, folder: str) -> FeedStreams:
 
 
 def stream_dedup_first_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transaction id once, as first delivered, appended as the feed streams in."""
     return spark.read.parquet(feed_streams(spark, folder).dedup_first_arrival())
 
 
 def stream_transaction_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transaction id once, parsed and converted to EUR, appended as it streams in."""
     return spark.read.parquet(feed_streams(spark, folder).transaction_ledger())
 
 
 def stream_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-month, per-country counts and EUR totals kept up to date from the stream."""
     streams = feed_streams(spark, folder)
     streams.transaction_ledger()
     return read_keyed(spark, streams.monthly_totals())
 
 
 def stream_daily_country_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily event-time windows per country, leaving out rows that arrive too late."""
     streams = feed_streams(spark, folder)
     streams.transaction_ledger()
     return read_keyed(spark, streams.daily_country_windows())
 
 
 def stream_customer_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's running EUR balance, upserted by customer id."""
     streams = feed_streams(spark, folder)
     streams.transaction_ledger()
     return read_keyed(spark, streams.customer_balances())
 
 
 def stream_late_arrival_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed rows delivered more than three days after booking, with their delay."""
     late, _ = feed_streams(spark, folder).late_arrival_split(3)
     return spark.read.parquet(late)
 

@@ -56,11 +56,13 @@ def register_views(inputs: LedgerInputs) -> dict[str, str]:
 
 
 def monthly_summary_sql(spark: SparkSession, view: str) -> DataFrame:
+    """The monthly country summary as SQL over the ledger view ``view``."""
     return spark.sql(MONTHLY_SUMMARY_VIEW_SQL, args={"view": view})
 
 
 def rate_change_sql(spark: SparkSession, view: str, start: dt.date, days: int = 15,
                     base: str = "GBP") -> DataFrame:
+    """The rate-change report as SQL over the quote view ``view``."""
     return spark.sql(RATE_CHANGE_VIEW_SQL,
                      args={"view": view, "start": start, "days": days, "base": base})
 

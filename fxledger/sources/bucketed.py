@@ -19,6 +19,7 @@ BUCKET = "bucket"
 
 
 def bucket_of(keys: Sequence[str] | str, buckets: int):
+    """The hash bucket (0 to ``buckets - 1``) of the key columns."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
@@ -32,6 +33,7 @@ def write_bucketed(df: DataFrame, path: str, keys: Sequence[str] | str,
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+    """A bucketed table without its bucket column."""
     return spark.read.parquet(path).drop(BUCKET)
 
 

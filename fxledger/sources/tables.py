@@ -15,6 +15,7 @@ from fxledger.sources.schemas import RAW_SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
+    """The Parquet file of table ``name`` in a delivery folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -29,14 +30,17 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw customer file of a delivery folder."""
     return read_raw(spark, folder, "customers_raw")
 
 
 def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw transaction feed of a delivery folder."""
     return read_raw(spark, folder, "transactions_raw")
 
 
 def read_exchange_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw daily quote file of a delivery folder."""
     return read_raw(spark, folder, "exchange_rates_raw")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as Parquet, optionally partitioned; fails if ``path`` exists by default."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -37,6 +38,7 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, jpath = _hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
