@@ -206,20 +206,43 @@ def rate_gaps(clean_rates: DataFrame, base: str = "GBP") -> DataFrame:
                   ).alias("missing_date"))
 
 
+def sample_stddev(values):
+    """Sample standard deviation of a sorted array of doubles; NULL below two values.
+
+    The sums are folded in array order, so the result is the same however the
+    rows were partitioned.  Used on arrays bounded by the calendar (the quotes
+    of one month).
+    """
+    n = F.size(values)
+    total = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
+    mean = total / n
+    squares = F.aggregate(values, F.lit(0.0),
+                          lambda acc, x: acc + (x - mean) * (x - mean))
+    return F.when(n >= 2, F.sqrt(squares / (n - 1)))
+
+
 def rate_monthly_stats(clean_rates: DataFrame, base: str = "GBP") -> DataFrame:
-    """Monthly count, mean, range and day-to-day volatility of each base rate."""
+    """Monthly count, mean, range and day-to-day volatility of each base rate.
+
+    A month holds at most 31 quotes per currency, so its moves are gathered into
+    one sorted array per (currency, month) and their deviation folded in order.
+    """
     quotes = base_quotes(clean_rates, base)
     month = F.date_format("effective_date", "yyyy-MM")
     level = quotes.filter(F.col("rate").isNotNull()).groupBy(
         "to_currency", month.alias("month")).agg(
         F.count(F.lit(1)).alias("quote_days"),
-        F.avg("rate").alias("avg_rate"),
+        # Exact decimal sum, so the mean does not depend on the order rows meet in.
+        (F.sum(F.col("rate").cast("decimal(18,6)")).cast("double")
+         / F.count("rate")).alias("avg_rate"),
         F.min("rate").alias("min_rate"),
         F.max("rate").alias("max_rate"),
     )
     moves = next_quote_change(quotes).groupBy(
         "to_currency", month.alias("month")).agg(
-        F.stddev_samp("rate_change_percentage").alias("change_stddev"))
+        F.array_sort(F.collect_list("rate_change_percentage")).alias("moves"))
+    moves = moves.select("to_currency", "month",
+                         sample_stddev(F.col("moves")).alias("change_stddev"))
     return level.join(moves, ["to_currency", "month"], "left").select(
         "to_currency", "month", "quote_days", "avg_rate", "min_rate", "max_rate",
         "change_stddev")

@@ -335,11 +335,16 @@ RATE_MONTHLY_STATS_SQL = with_clean_tables(
     f"{_BY_CURRENCY}) "
     "SELECT l.to_currency, l.month, quote_days, avg_rate, min_rate, max_rate, change_stddev "
     "FROM (SELECT to_currency, strftime(effective_date, '%Y-%m') AS month, "
-    "count(*) AS quote_days, avg(rate) AS avg_rate, min(rate) AS min_rate, "
+    "count(*) AS quote_days, CAST(sum(CAST(rate AS DECIMAL(18,6))) AS DOUBLE) / count(rate) "
+    "AS avg_rate, min(rate) AS min_rate, "
     "max(rate) AS max_rate FROM clean_rates WHERE from_currency = 'GBP' "
     "AND effective_date IS NOT NULL AND rate IS NOT NULL GROUP BY ALL) l "
-    "LEFT JOIN (SELECT to_currency, month, stddev_samp(rate_change_percentage) "
-    "AS change_stddev FROM moves GROUP BY ALL) m "
+    "LEFT JOIN (SELECT to_currency, month, CASE WHEN len(v) >= 2 THEN sqrt(list_reduce("
+    "list_transform(v, lambda x: (x - s / len(v)) * (x - s / len(v))), "
+    "lambda a, x: a + x, CAST(0 AS DOUBLE)) / (len(v) - 1)) END AS change_stddev "
+    "FROM (SELECT *, list_reduce(v, lambda a, x: a + x, CAST(0 AS DOUBLE)) AS s FROM ("
+    "SELECT to_currency, month, list_sort(list(rate_change_percentage) "
+    "FILTER (rate_change_percentage IS NOT NULL)) AS v FROM moves GROUP BY ALL))) m "
     "ON l.to_currency = m.to_currency AND l.month = m.month")
 
 
