@@ -203,3 +203,6 @@ GBP_QUOTES_SQL = with_clean_tables(
 RATES_IN_WINDOW_SQL = with_clean_tables(
     "SELECT * FROM clean_rates WHERE effective_date BETWEEN DATE '2023-01-01' "
     "AND DATE '2023-01-16'")
+CAST_AMOUNT_COLUMN_SQL = (
+    "SELECT transaction_id, customer_id, transaction_date, transaction_type, currency, "
+    "TRY_CAST(amount AS DOUBLE) AS amount, description, ingested_at FROM transactions_raw")

@@ -75,6 +75,7 @@ def rule_statements() -> dict[str, str]:
         "ledger_in_usd": reporting.LEDGER_IN_USD_SQL,
         "convert_amounts_eur_carry_forward": reporting.CONVERT_AMOUNTS_EUR_CARRY_FORWARD_SQL,
         "staged_clean_transactions": cleansing.STAGED_CLEAN_TRANSACTIONS_SQL,
+        "cast_amount_column": cleansing.CAST_AMOUNT_COLUMN_SQL,
         "ledger_columns": cleansing.LEDGER_COLUMNS_SQL,
         "gbp_quotes": cleansing.GBP_QUOTES_SQL,
         "rates_in_window": cleansing.RATES_IN_WINDOW_SQL,
