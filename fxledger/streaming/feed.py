@@ -195,9 +195,15 @@ class FeedStreams:
         self._run(self._feed().writeStream.foreachBatch(step), "converted_feed")
         return table
 
+    def _converted_stream(self) -> DataFrame:
+        """The converted feed table as a stream; created empty when not there yet."""
+        table = self.path("converted_feed")
+        if not path_exists(self.spark, table):
+            self.spark.createDataFrame([], CONVERTED_FEED).write.parquet(table)
+        return self.spark.readStream.schema(CONVERTED_FEED).parquet(table)
+
     def _converted_with_country(self) -> DataFrame:
-        feed = (self.spark.readStream.schema(CONVERTED_FEED)
-                .parquet(self.path("converted_feed")))
+        feed = self._converted_stream()
         if self.customers is None:
             raise ValueError("the clean customer table is needed here")
         countries = self.customers.filter(F.col("customer_id").isNotNull()).select(
@@ -270,8 +276,7 @@ class FeedStreams:
     def customer_balances(self) -> str:
         """Maintain each customer's running EUR balance in ``customer_balances``."""
         table = self.path("customer_balances")
-        feed = (self.spark.readStream.schema(CONVERTED_FEED)
-                .parquet(self.path("converted_feed")))
+        feed = self._converted_stream()
         balances = feed.filter(F.col("customer_id").isNotNull()).groupBy(
             "customer_id").agg(
             F.count(F.lit(1)).alias("transaction_count"),
