@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fxledger.operators import cleanse
 from fxledger.operators.ledger import LEDGER_COLUMNS, build_ledger
-from fxledger.sources import bucketed
+from fxledger.sources import LEDGER, bucketed
 from fxledger.sources.bucketed import merge_bucketed
 from fxledger.sources.writers import path_exists
 
@@ -93,4 +93,5 @@ def refresh_ledger(spark: SparkSession, ledger_table: str, clean_table: str,
             customers["customer_id"]), "left_anti")
         return kept.select(*LEDGER_COLUMNS).unionByName(rebuilt)
 
-    merge_bucketed(spark, ledger_table, customers, "customer_id", buckets, combine)
+    merge_bucketed(spark, ledger_table, customers, "customer_id", buckets, combine,
+                   schema=LEDGER)

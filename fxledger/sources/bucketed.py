@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from fxledger.sources.writers import path_exists
 
@@ -39,17 +40,24 @@ def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
 
 def merge_bucketed(spark: SparkSession, path: str, updates: DataFrame,
                    keys: Sequence[str] | str, buckets: int,
-                   combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+                   combine: Callable[[DataFrame, DataFrame], DataFrame],
+                   schema: StructType | None = None) -> DataFrame:
     """Merge ``updates`` into the bucketed table at ``path``.
 
     ``combine(stored, updates)`` gets the stored rows of the touched buckets and
     returns their new content.  The result is checkpointed (it reads the table
-    it replaces) and written back; it is also returned.
+    it replaces) and written back; it is also returned.  ``schema`` is the
+    table's schema, by default that of ``updates``.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if path_exists(spark, path):
         touched = updates.select(bucket_of(keys, buckets).alias(BUCKET)).distinct()
-        stored = spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
+        # The stored rows have the schema of the updates; declaring it also
+        # reads a table whose earlier merges were all empty.
+        table_schema = schema or updates.schema
+        full = StructType(table_schema.fields + [StructField(BUCKET, IntegerType(), True)])
+        stored = spark.read.schema(full).parquet(path).join(
+            F.broadcast(touched), BUCKET, "left_semi")
         merged = combine(stored.drop(BUCKET), updates)
     else:
         merged = updates

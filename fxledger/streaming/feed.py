@@ -55,6 +55,8 @@ CONVERTED_FEED = StructType([
 
 FIRST_ARRIVAL_ORDER = ["ingested_at"]
 
+_ID_ONLY = StructType([StructField("transaction_id", LongType(), True)])
+
 
 def read_feed(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
               max_files_per_trigger: int | None = None) -> DataFrame:
@@ -79,7 +81,7 @@ def unseen(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
     """``rows`` whose transaction_id is not yet stored in ``table``."""
     if not path_exists(spark, table):
         return rows
-    stored = spark.read.parquet(table).select("transaction_id")
+    stored = spark.read.schema(_ID_ONLY).parquet(table)
     ids = broadcast_if_small(rows.select("transaction_id"), MAX_BROADCAST_IDS)
     known = stored.join(ids, "transaction_id", "left_semi")
     return rows.join(known, "transaction_id", "left_anti")

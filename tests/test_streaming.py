@@ -118,3 +118,27 @@ def test_continuous_trigger_keeps_running_until_stopped(spark, landing, scratch)
             q.stop()
     got = spark.read.parquet(s.path("first_arrival"))
     assert got.count() == raw.select("transaction_id").distinct().count()
+
+
+def test_chained_queries_run_side_by_side(spark, data_dir, landing, scratch):
+    raw, early, src = landing
+    inputs = LedgerInputs(spark, f"{data_dir}/sf0.001")
+    conv = rates.conversion_rates(inputs.rates, "EUR")
+    _land(raw.filter(early), src, "part1")
+    s = FeedStreams(spark, src, os.path.join(scratch, "w"), rates=conv,
+                    customers=inputs.customers, trigger_interval="1 second")
+    s.transaction_ledger()
+    s.customer_balances()
+    try:
+        ledger_q, balance_q = s.queries
+        for q in (ledger_q, balance_q):
+            q.processAllAvailable()
+        _land(raw.filter(~early), src, "part2")
+        for q in (ledger_q, balance_q):
+            q.processAllAvailable()
+    finally:
+        for q in s.queries:
+            q.stop()
+    balances = read_keyed(spark, s.path("customer_balances"))
+    ids = raw.filter(F.col("customer_id").isNotNull()).select("transaction_id").distinct()
+    assert balances.agg(F.sum("transaction_count")).first()[0] == ids.count()
