@@ -27,8 +27,12 @@ def bucket_of(keys: Sequence[str] | str, buckets: int):
 
 def write_bucketed(df: DataFrame, path: str, keys: Sequence[str] | str,
                    buckets: int) -> None:
-    """Store ``df`` partitioned by bucket, replacing only the buckets it holds."""
-    (df.withColumn(BUCKET, bucket_of(keys, buckets))
+    """Store ``df`` partitioned by bucket, replacing only the buckets it holds.
+
+    Rows are rebalanced by bucket first, so each bucket is written by few
+    tasks (adaptive execution still splits a bucket too large for one task).
+    """
+    (df.withColumn(BUCKET, bucket_of(keys, buckets)).hint("rebalance", BUCKET)
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(BUCKET).parquet(path))
 
