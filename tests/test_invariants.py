@@ -158,3 +158,10 @@ def test_monthly_counts_add_up_to_the_ledger(spark, data_dir):
                        F.sum(F.col("amount_in_eur").cast("decimal(18,3)")).alias("t")).first()
     assert summary["n"] == whole["n"]
     assert abs(summary["t"] - float(whole["t"])) < 1e-6
+
+
+def test_heavy_key_list_is_bounded(spark):
+    facts = spark.range(10_000).select((F.col("id") % 7).alias("k"))
+    hot = heavy_keys(facts, "k", hot_share=0.2)
+    assert len(hot) <= 5
+    assert heavy_keys(facts, "k", hot_share=0.5) == []

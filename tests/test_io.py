@@ -104,3 +104,13 @@ def test_quarantine_and_accepted_rows_cover_the_feed(spark, data_dir, scratch):
     assert bad.count() + good.count() == raw.count()
     assert good.columns == raw.columns
     assert bad.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_csv_ingest_infers_types(spark, data_dir):
+    frames = batch_job.csv_ingest_inferred_schema(spark, f"{data_dir}/sf0.001")
+    assert set(frames) == {"customers_raw", "transactions_raw", "exchange_rates_raw"}
+    types = dict(frames["customers_raw"].dtypes)
+    assert types["customer_age"] == "int" and types["country"] == "string"
+    assert dict(frames["transactions_raw"].dtypes)["transaction_id"] == "bigint"
+    assert frames["transactions_raw"].count() == spark.read.parquet(
+        f"{data_dir}/sf0.001/transactions_raw.parquet").count()
