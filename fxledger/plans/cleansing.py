@@ -7,11 +7,19 @@ into the session's shared work folder and return the table as read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxledger.operators import cleanse, convert, enrich, history, rates
-from fxledger.plans.inputs import LedgerInputs, number_sql, rounded_quotient_sql, with_clean_tables
+from fxledger.plans.inputs import (
+    LedgerInputs,
+    number_sql,
+    rounded_quotient_sql,
+    with_clean_tables,
+)
 from fxledger.sources import new_run_dir
 from fxledger.sources.writers import write_parquet
 
@@ -164,8 +172,6 @@ def staged_clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    from pyspark import StorageLevel
-
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -191,8 +197,6 @@ def gbp_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 def rates_in_window(spark: SparkSession, folder: str) -> DataFrame:
     """Clean quotes of every base dated from 2023-01-01 to 2023-01-16 inclusive."""
-    import datetime as dt
-
     return rates.date_window(LedgerInputs(spark, folder).rates, dt.date(2023, 1, 1), 15)
 
 
