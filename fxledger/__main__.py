@@ -14,7 +14,7 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fxledger.plans import batch_job, checks, cleansing, reporting, streams, views
 
@@ -25,7 +25,9 @@ def _jobs() -> dict:
         for name, fn in vars(module).items():
             if (inspect.isfunction(fn) and fn.__module__ == module.__name__
                     and not name.startswith("_")
-                    and list(inspect.signature(fn).parameters) == ["spark", "folder"]):
+                    and list(inspect.signature(fn).parameters) == ["spark", "folder"]
+                    and inspect.signature(fn).return_annotation in ("DataFrame",
+                                                                    DataFrame)):
                 out[name] = fn
     return out
 
