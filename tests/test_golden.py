@@ -173,3 +173,22 @@ def test_ledger_on_sample_rows(spark):
     assert led[10]["country"] == "France" and led[10]["amount_in_eur"] == 92.2
     assert led[11]["country"] is None and led[11]["amount_in_eur"] is None
     assert led[10]["last_transaction"] and led[11]["last_transaction"]
+
+
+def test_cross_rate_matrix_is_reciprocal(spark):
+    m = rates.cross_rate_matrix(quotes(spark))
+    assert m.count() == 16
+    back = m.alias("a").join(m.alias("b"), (F.col("a.from_currency") == F.col("b.to_currency"))
+                             & (F.col("a.to_currency") == F.col("b.from_currency"))
+                             & (F.col("a.effective_date") == F.col("b.effective_date")))
+    products = [r[0] for r in back.select(F.col("a.rate") * F.col("b.rate")).collect()]
+    assert len(products) == 16 and all(abs(p - 1) < 1e-12 for p in products)
+
+
+def test_rate_gaps_by_hand(spark):
+    rows = [(1, "GBP", "EUR", "2024-01-01", "1.1"), (2, "GBP", "EUR", "2024-01-04", "0"),
+            (3, "GBP", "EUR", "2024-01-05", "1.2"), (4, "GBP", "USD", "2024-01-03", "1.3")]
+    got = sorted((r["to_currency"], r["missing_date"].day)
+                 for r in rates.rate_gaps(quotes(spark, rows)).collect())
+    assert got == [("EUR", 2), ("EUR", 3), ("EUR", 4), ("USD", 1), ("USD", 2), ("USD", 4),
+                   ("USD", 5)]
