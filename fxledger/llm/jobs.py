@@ -6,10 +6,10 @@ Every job is a function of ``(spark, folder)``; ``folder`` holds ``documents.par
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxledger.llm import decontaminate, exact_dedup, token_counts
+from fxledger.llm import decontaminate, exact_dedup, language, near_dedup, token_counts
 from fxledger.sources.tables import table_path
 
 #: Tokens that fit a training sequence.
@@ -40,3 +40,22 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its tokens, and whether they exceed one training sequence."""
     counts = token_counts.count_tokens(read(spark, folder, "documents"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def fold(column: str, folds: int) -> Column:
+    """A document's fold for splits into training and held-out rows."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its language as learned from three quarters of the labels."""
+    docs = read(spark, folder, "documents")
+    samples = language.learn_languages(docs.where(fold("doc_id", 4) != 2))
+    found = language.predict_language(docs, samples)
+    return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"),
+                        "lang_pred", "score")
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its fingerprint and the first document of its near copies."""
+    return near_dedup.near_copies(read(spark, folder, "documents"))
