@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxledger.llm import decontaminate, exact_dedup, language, near_dedup, token_counts
+from fxledger.llm import (
+    decontaminate,
+    exact_dedup,
+    language,
+    near_dedup,
+    sentence_pieces,
+    token_counts,
+)
 from fxledger.sources.tables import table_path
 
 #: Tokens that fit a training sequence.
@@ -59,3 +66,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its fingerprint and the first document of its near copies."""
     return near_dedup.near_copies(read(spark, folder, "documents"))
+
+
+def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, digests of its piece ids and of the text that they decode to."""
+    return sentence_pieces.encode_and_decode(read(spark, folder, "documents"))
