@@ -16,6 +16,7 @@ from fxledger.llm import (
     near_dedup,
     sentence_pieces,
     token_counts,
+    toxicity,
 )
 from fxledger.sources.tables import table_path
 
@@ -71,3 +72,12 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, digests of its piece ids and of the text that they decode to."""
     return sentence_pieces.encode_and_decode(read(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how likely it is toxic, as learned from four fifths of the labels."""
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    model = toxicity.learn_toxicity(docs, labels.where(fold("doc_id", 5) != 0))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"), "matched")
