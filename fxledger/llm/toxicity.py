@@ -148,7 +148,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     evidence = (F.col("toxic") * F.log(F.col("toxic") / F.col("docs") / rate)
                 + F.when(clean > 0, clean * F.log(clean / F.col("docs") / (1 - rate))).otherwise(0))
     odds = F.log((F.col("toxic") + 0.5) / (clean + 0.5) * ((1 - rate) / rate))
-    found = (counts.where((F.col("toxic") > 2) & (F.col("toxic") > 4 * clean))
+    found = (counts.where(F.col("toxic") > clean)
              .select("stem", odds.alias("odds"), evidence.alias("evidence"))
              .where(F.col("evidence") > 4 + math.log(50 * total))
              .orderBy(F.desc("evidence"), "stem").limit(5000).collect())
