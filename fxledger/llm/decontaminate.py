@@ -69,6 +69,17 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     return found.withColumn("items", F.sort_array("items"))
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without any benchmark passage, with all their columns.
+
+    Rows that repeat an id, or have none, stand for one document and go together.
+    """
+    found = (benchmark_hits(docs, benchmark, id_col, text_col).where(F.size("spans") > 0)
+             .select(F.col("doc_id").alias("_found")).distinct())
+    return docs.join(found, docs[id_col].cast("long").eqNullSafe(F.col("_found")), "left_anti")
+
+
 def words_inside(spans: str = "spans"):
     """How many word positions lie inside any of the (possibly overlapping) spans."""
     start = F.struct(F.lit(0).alias("total"), F.lit(0).alias("reach"))

@@ -6,6 +6,8 @@ Every job is a function of ``(spark, folder)``; ``folder`` holds ``documents.par
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,20 @@ from fxledger.llm import (
     language,
     near_dedup,
     sentence_pieces,
+    sharding,
     token_counts,
+    token_files,
     toxicity,
+    web_archive,
 )
-from fxledger.sources.tables import table_path
+from fxledger.sources.tables import new_run_dir, table_path
 
 #: Tokens that fit a training sequence.
 CONTEXT_TOKENS = 1024
+#: Text in a shard of training data.
+SHARD_BYTES = 64 << 20
+#: Pages carry no time of their own; all belong to one crawl.
+CRAWL_TIME = datetime(2024, 1, 1)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -81,3 +90,22 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "matched")
+
+
+def token_files_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to files, and return what the files hold."""
+    files = token_files.write_token_files(read(spark, folder, "documents"),
+                                          new_run_dir(spark, "token-files"), end_id=1)
+    return token_files.read_token_files(files)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, and return what the archives hold."""
+    index = web_archive.write_archives(read(spark, folder, "pages"),
+                                       new_run_dir(spark, "archives"), CRAWL_TIME)
+    return web_archive.read_archives(index)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the shard that it belongs to."""
+    return sharding.assign_shards(read(spark, folder, "documents"), SHARD_BYTES)

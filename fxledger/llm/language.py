@@ -80,8 +80,11 @@ def keep_identified(docs: DataFrame, samples: LanguageSamples,
                     text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text is in some language, with all their columns.
 
-    Rows without text or letters go.
+    Rows without text or letters go.  If no language was learned, all others stay.
     """
+    if not samples.languages:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parser = _parser(samples)
         for batch in pieces(batches, text_col):
