@@ -51,8 +51,7 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None, id_col: str = "d
 def _frequent(texts: DataFrame, tokenizer: str) -> tuple[str, bytes]:
     """Frequent pre-tokens, joined by NUL, and their token counts, one byte each."""
     seen: Counter[str] = Counter()
-    for row in texts.select(F.substring("text", 1, SAMPLE_CHARS)).limit(
-            SAMPLE_DOCS).toLocalIterator():
+    for row in texts.select(F.substring("text", 1, SAMPLE_CHARS)).take(SAMPLE_DOCS):
         seen.update(PRE_TOKEN.findall(row[0]))
     keys = [w for w, _ in seen.most_common(TABLE_SIZE) if "\0" not in w and len(w) < 200]
     encoded = library_tokenizer(tokenizer).encode_batch(keys, add_special_tokens=False)
