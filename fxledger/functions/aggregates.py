@@ -4,13 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Converted amounts have 3 places; sums are exact in this decimal.
-MONEY_DECIMAL = DecimalType(18, 3)
+# Converted amounts have 3 places; sums are exact in this decimal, which has room for
+# any amount below 1e27.
+MONEY_DECIMAL = DecimalType(30, 3)
 
 
 def money(amount: Column) -> Column:
     """A 3-place amount as an exact decimal."""
-    return amount.cast(MONEY_DECIMAL)
+    return amount.try_cast(MONEY_DECIMAL)
 
 
 def money_sum(amount: Column) -> Column:

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction, an optional
 # exponent, with blanks allowed around it.
-NUMBER_PATTERN = r"^\s*([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)\s*$"
+NUMBER_PATTERN = r"^\s*([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)\s*\z"
 
 # A calendar date written as yyyy-MM-dd.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Characters that make a text blank when it holds nothing else.
-BLANK_PATTERN = r"^[ \t\r\n]*$"
+BLANK_PATTERN = r"^[ \t\r\n]*\z"
 
 
 def number_text(text: Column) -> Column:

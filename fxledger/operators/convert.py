@@ -63,6 +63,6 @@ def convert_amounts(transactions: DataFrame, rates: DataFrame, outflow: str = "o
     joined = attach_rates(transactions, rates, checked_broadcast=checked_broadcast)
     return joined.withColumn(
         "amount_in_eur",
-        signed_converted_amount(F.col("multiplier"), F.col("amount"),
+        signed_converted_amount(F.col("multiplier"), F.col("rate"), F.col("amount"),
                                 F.col("transaction_type"), outflow, scale),
     ).drop("multiplier")

@@ -233,7 +233,7 @@ def rate_monthly_stats(clean_rates: DataFrame, base: str = "GBP") -> DataFrame:
         "to_currency", month.alias("month")).agg(
         F.count(F.lit(1)).alias("quote_days"),
         # Exact decimal sum, so the mean does not depend on the order rows meet in.
-        (F.sum(F.col("rate").cast("decimal(18,6)")).cast("double")
+        (F.sum(F.col("rate").try_cast("decimal(38,12)")).cast("double")
          / F.count("rate")).alias("avg_rate"),
         F.min("rate").alias("min_rate"),
         F.max("rate").alias("max_rate"),

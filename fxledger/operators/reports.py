@@ -97,7 +97,7 @@ def monthly_summary_by_currency(converted: DataFrame) -> DataFrame:
     return converted.groupBy(month_label(F.col("transaction_date")).alias("month"),
                              "currency").agg(
         F.count(F.lit(1)).alias("transaction_count"),
-        F.sum(F.col("amount").cast("decimal(28,8)")).cast("double").alias("amount_total"),
+        F.sum(F.col("amount").try_cast("decimal(38,8)")).cast("double").alias("amount_total"),
         F.count("amount_in_eur").alias("converted_count"),
         money_sum(F.col("amount_in_eur")).alias("total_amount_eur"),
     )

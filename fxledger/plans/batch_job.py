@@ -10,6 +10,7 @@ written (``DataFrame.observe``), not by extra passes.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from fxledger.plans.reporting import RATE_REPORT_DAYS, RATE_REPORT_START
 from fxledger.sources import LEDGER, TRANSACTIONS_RAW, new_run_dir
 from fxledger.sources.writers import (
     list_data_files,
+    path_exists,
     publish,
     read_delimited,
     write_counted,
@@ -48,11 +50,17 @@ class JobResult:
 def run_ledger_job(spark: SparkSession, folder: str, output: str) -> JobResult:
     """Run the batch job on the deliveries in ``folder``, writing under ``output``.
 
-    ``output`` must not exist yet.  The caller's session is used and left
+    ``output`` must not hold any of the job's tables yet, which is checked first; a
+    run that failed can be repeated with the same ``output``.  The caller's session is used and left
     running; errors propagate with their cause.
     """
     inputs = LedgerInputs(spark, folder)
-    staging = f"{output}/_staging"
+    taken = [name for name in (*TABLES, "stage_row_counts")
+             if path_exists(spark, f"{output}/{name}")]
+    if taken:
+        raise FileExistsError(f"{output} already holds {', '.join(taken)}")
+    # Of its own for each run, so that nothing a broken run left is in the way.
+    staging = f"{output}/_staging-{uuid.uuid4().hex[:12]}"
     counts: dict[str, int] = {}
 
     for stage, df in (("customers_raw", inputs.raw_customers),
@@ -81,13 +89,13 @@ def run_ledger_job(spark: SparkSession, folder: str, output: str) -> JobResult:
     write_parquet(rates.rate_evolution(clean_rates, RATE_REPORT_START, RATE_REPORT_DAYS),
                   f"{staging}/rate_evolution")
 
-    for name in TABLES:
-        publish(spark, f"{staging}/{name}", f"{output}/{name}")
     order = ["customers_raw", "customers_clean", "transactions_raw", "transactions_clean",
              "exchange_rates_raw", "exchange_rates_clean", "ledger"]
     stage_counts = [(s, counts[s]) for s in order]
-    spark.createDataFrame(stage_counts, "stage string, row_count bigint").write.parquet(
-        f"{output}/stage_row_counts")
+    write_parquet(spark.createDataFrame(stage_counts, "stage string, row_count bigint"),
+                  f"{staging}/stage_row_counts")
+    for name in (*TABLES, "stage_row_counts"):
+        publish(spark, f"{staging}/{name}", f"{output}/{name}")
     result = JobResult(output, stage_counts)
     result.table(spark, "monthly_country_summary").createOrReplaceTempView(
         "monthly_country_summary")
@@ -173,7 +181,7 @@ def write_month_partitioned(ledger: DataFrame, target: str) -> None:
     # adaptive execution splits a month too large for one task and merges small
     # ones.
     (with_month.hint("rebalance", "month").write.mode("overwrite")
-     .partitionBy("month").parquet(target))
+     .option("partitionOverwriteMode", "static").partitionBy("month").parquet(target))
 
 
 def read_month_partitioned(spark: SparkSession, target: str) -> DataFrame:

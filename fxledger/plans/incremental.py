@@ -14,10 +14,11 @@ overwrite) and never the whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fxledger.operators import cleanse
 from fxledger.operators.ledger import LEDGER_COLUMNS, build_ledger
-from fxledger.sources import LEDGER, bucketed
+from fxledger.sources import LEDGER, TRANSACTIONS_CLEAN, bucketed
 from fxledger.sources.bucketed import merge_bucketed
 from fxledger.sources.writers import path_exists
 
@@ -29,9 +30,10 @@ def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = BUCKETS) -
     bucketed.write_bucketed(df, path, key, buckets)
 
 
-def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+def read_bucketed(spark: SparkSession, path: str,
+                  schema: StructType | None = None) -> DataFrame:
     """A bucketed table without its bucket column."""
-    return bucketed.read_bucketed(spark, path)
+    return bucketed.read_bucketed(spark, path, schema)
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -54,14 +56,14 @@ def merge_clean_transactions(spark: SparkSession, table: str,
         lambda stored, new: cleanse.dedup_parsed_transactions(stored.unionByName(new)))
 
 
-def affected_customers(old_clean: DataFrame, batch_clean: DataFrame) -> DataFrame:
+def affected_customers(ledger: DataFrame, batch_clean: DataFrame) -> DataFrame:
     """Customer ids whose history a batch can change (NULL id included).
 
     A customer is touched when the batch brings a transaction of theirs, or
-    when the batch's version of a known id moves that id away from them.
+    when the batch's version of an id in the ledger moves that id away from them.
     """
     new_side = batch_clean.select("customer_id")
-    moved = old_clean.join(batch_clean.select("transaction_id"), "transaction_id",
+    moved = ledger.join(batch_clean.select("transaction_id"), "transaction_id",
                            "left_semi").select("customer_id")
     return new_side.unionByName(moved).distinct()
 
@@ -73,17 +75,18 @@ def refresh_ledger(spark: SparkSession, ledger_table: str, clean_table: str,
 
     ``ledger_table`` is bucketed by customer id and ``clean_table`` (the clean
     transactions behind it) by transaction id.  The clean table is merged
-    first; then the ledger rows of every affected customer are rebuilt from
+    first.  Earlier owners of a transaction are looked up in the ledger, which is
+    replaced last, so a refresh that broke off can be run again.  Then the ledger rows of every affected customer are rebuilt from
     that customer's full clean history, and only their buckets are rewritten.
     """
     if not path_exists(spark, ledger_table):
         raise FileNotFoundError(ledger_table)
     batch_clean = cleanse.clean_transactions(raw_batch)
-    old_clean = read_bucketed(spark, clean_table)
-    customers = _checkpointed(affected_customers(old_clean, batch_clean))
+    ledger = read_bucketed(spark, ledger_table, LEDGER)
+    customers = _checkpointed(affected_customers(ledger, batch_clean))
     merge_clean_transactions(spark, clean_table, raw_batch, buckets)
 
-    clean = read_bucketed(spark, clean_table)
+    clean = read_bucketed(spark, clean_table, TRANSACTIONS_CLEAN)
     history = clean.join(customers, clean["customer_id"].eqNullSafe(
         customers["customer_id"]), "left_semi")
     rebuilt = build_ledger(history, clean_customers, conversion_rates)

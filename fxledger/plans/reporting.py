@@ -378,7 +378,7 @@ def convert_amounts_eur_carry_forward(spark: SparkSession, folder: str) -> DataF
                      & (F.col("transaction_date") == F.col("__d")), "left")
     return joined.select(
         "transaction_id", "currency", "transaction_date", "amount", "rate", "quote_date",
-        signed_converted_amount(F.col("multiplier"), F.col("amount"),
+        signed_converted_amount(F.col("multiplier"), F.col("rate"), F.col("amount"),
                                 F.col("transaction_type")).alias("amount_in_eur"))
 
 

@@ -37,9 +37,17 @@ def write_bucketed(df: DataFrame, path: str, keys: Sequence[str] | str,
        .partitionBy(BUCKET).parquet(path))
 
 
-def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    """A bucketed table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+def read_bucketed(spark: SparkSession, path: str,
+                  schema: StructType | None = None) -> DataFrame:
+    """A bucketed table without its bucket column.
+
+    With its ``schema``, a table that has no rows yet can be read too.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType([*schema.fields,
+                                           StructField(BUCKET, IntegerType(), True)]))
+    return reader.parquet(path).drop(BUCKET)
 
 
 def merge_bucketed(spark: SparkSession, path: str, updates: DataFrame,

@@ -102,7 +102,7 @@ def convert_feed(rows: DataFrame, rates: DataFrame, outflow: str = "out") -> Dat
     return joined.select(
         "transaction_id", "customer_id", "transaction_date", "transaction_type",
         "currency", "amount",
-        signed_converted_amount(F.col("multiplier"), F.col("amount"),
+        signed_converted_amount(F.col("multiplier"), F.col("rate"), F.col("amount"),
                                 F.col("transaction_type"), outflow).alias("amount_in_eur"),
         "ingested_at")
 

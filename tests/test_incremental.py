@@ -67,3 +67,25 @@ def test_refresh_equals_full_ledger_and_keeps_untouched_buckets(spark, parts, sc
     want = build_ledger(whole, inputs.customers, inputs.conversion_rates)
     got = incremental.read_bucketed(spark, ledger_table)
     assert not diff(spark_rows(got), spark_rows(want))
+
+
+def test_refresh_can_be_repeated_after_it_broke_off(spark, parts, scratch, monkeypatch):
+    """A transaction that moved to another customer must not stay with the first."""
+    inputs, first, _ = parts
+    clean_table, ledger_table = os.path.join(scratch, "clean"), os.path.join(scratch, "ledger")
+    stored = cleanse.clean_transactions(first)
+    incremental.write_bucketed(stored, clean_table, "transaction_id")
+    incremental.write_bucketed(build_ledger(stored, inputs.customers, inputs.conversion_rates),
+                               ledger_table, "customer_id")
+    moved = first.limit(1).withColumn("customer_id", F.lit(12345678).cast("long")).withColumn(
+        "transaction_date", F.lit("2018-06-01").cast("timestamp_ntz"))
+    args = (spark, ledger_table, clean_table, moved, inputs.customers, inputs.conversion_rates)
+    with monkeypatch.context() as broken:
+        broken.setattr(incremental, "build_ledger", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            incremental.refresh_ledger(*args)
+    incremental.refresh_ledger(*args)
+    want = build_ledger(cleanse.clean_transactions(first.unionByName(moved)), inputs.customers,
+                        inputs.conversion_rates)
+    got = incremental.read_bucketed(spark, ledger_table)
+    assert not diff(spark_rows(got), spark_rows(want))
