@@ -95,7 +95,7 @@ def convert_feed(rows: DataFrame, rates: DataFrame, outflow: str = "out") -> Dat
         "transaction_type", "currency",
         parse_number(F.col("amount")).alias("amount"), "ingested_at")
     lookup = rates.select(F.col("effective_date").alias("__d"),
-                          F.col("from_currency").alias("__c"), "multiplier")
+                          F.col("from_currency").alias("__c"), "rate", "multiplier")
     joined = parsed.join(F.broadcast(lookup),
                          (F.col("currency") == F.col("__c"))
                          & (F.col("transaction_date") == F.col("__d")), "left")
