@@ -354,11 +354,12 @@ def ledger_in_usd(spark: SparkSession, folder: str) -> DataFrame:
     """The customer ledger with amounts converted into USD instead of EUR.
 
     Same rules as the EUR ledger; the reporting currency is a parameter of
-    ``rates.conversion_rates``.  The amount column keeps its name.
+    ``rates.conversion_rates``.  Amounts are in ``amount_in_usd``.
     """
     inputs = LedgerInputs(spark, folder)
     usd = rates.conversion_rates(inputs.rates, "USD", "GBP")
-    return build_ledger(inputs.transactions, inputs.customers, usd)
+    return build_ledger(inputs.transactions, inputs.customers, usd).withColumnRenamed(
+        "amount_in_eur", "amount_in_usd")
 
 
 def convert_amounts_eur_carry_forward(spark: SparkSession, folder: str) -> DataFrame:
