@@ -1,11 +1,8 @@
-"""Dimension lookups that stay balanced when one key dominates the facts.
+"""Dimension lookups: attributes of the dimension row with an equal key.
 
-A left join of transactions to customers shuffles both sides by customer id, so
-an account holding a third of all transactions lands in one task.  The lookup
-below first finds the heavy keys with a map-side combined count, then joins the
-rows of those keys against a broadcast of just their dimension rows (at most
-``1 / hot_share`` rows, a proven bound) and the remaining rows by an ordinary
-shuffle join.  NULL keys match nothing and stay on the ordinary side.
+An account can hold a third of all transactions, so one partition of the join can be far
+larger than the others.  Adaptive execution splits such a partition of a left join; the
+dimension's side has one row per key and is cheap to read again for each part.
 """
 
 from __future__ import annotations
@@ -13,43 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def heavy_keys(facts: DataFrame, key: str, hot_share: float = 0.01) -> list:
-    """Non-NULL keys holding at least ``hot_share`` of the rows of ``facts``.
-
-    At most ``1 / hot_share`` keys qualify, so the list brought to the driver is
-    bounded whatever the data size.
-    """
-    counts = facts.groupBy(key).count().persist()
-    try:
-        total = counts.agg(F.sum("count")).first()[0] or 0
-        if total == 0:
-            return []
-        limit = int(1 / hot_share) + 1
-        top = counts.filter(F.col(key).isNotNull()
-                            & (F.col("count") >= F.lit(hot_share * total))).orderBy(
-            F.col("count").desc()).limit(limit).collect()
-    finally:
-        counts.unpersist()
-    return [row[key] for row in top]
-
-
-def lookup(facts: DataFrame, dim: DataFrame, key: str, attributes: Sequence[str],
-           hot_share: float = 0.01) -> DataFrame:
+def lookup(facts: DataFrame, dim: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """``facts`` with ``attributes`` of the dimension row of an equal ``key``.
 
     ``dim`` must have at most one row per key.  Facts without a match (or with a
     NULL key) get NULL attributes; no fact row is added or lost.
     """
-    dim = dim.select(key, *attributes)
     columns = facts.columns + [a for a in attributes if a not in facts.columns]
-    hot = heavy_keys(facts, key, hot_share)
-    if not hot:
-        return facts.join(dim, key, "left").select(*columns)
-    is_hot = F.col(key).isin(hot)
-    hot_part = facts.filter(is_hot).join(F.broadcast(dim.filter(is_hot)), key, "left")
-    cold_part = facts.filter(~is_hot | F.col(key).isNull()).join(
-        dim.filter(~is_hot), key, "left")
-    return hot_part.select(*columns).unionByName(cold_part.select(*columns))
+    known = dim.filter(dim[key].isNotNull()).select(key, *attributes)
+    return facts.join(known, key, "left").select(*columns)

@@ -2,11 +2,14 @@
 
 Each check yields rows naming a record and the problem found, so the results
 can be stored, counted and joined like any other table.  Checks that need to
-know whether a customer exists use the skew-safe ``enrich.lookup``.
+know whether a customer exists use ``enrich.lookup``.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +25,11 @@ def _issue_rows(df: DataFrame, id_col: str, checks: list[tuple[str, object]],
                      F.explode(F.array_compact(flags)).alias("issue"))
 
 
-def with_customer_known(transactions: DataFrame, clean_customers: DataFrame,
-                        hot_share: float = 0.01) -> DataFrame:
+def with_customer_known(transactions: DataFrame, clean_customers: DataFrame) -> DataFrame:
     """Transactions with ``customer_known``: the id is a clean customer id."""
     known = clean_customers.filter(F.col("customer_id").isNotNull()).select(
         "customer_id", F.lit(True).alias("customer_known"))
-    out = lookup(transactions, known, "customer_id", ["customer_known"], hot_share)
+    out = lookup(transactions, known, "customer_id", ["customer_known"])
     return out.withColumn("customer_known", F.coalesce(F.col("customer_known"),
                                                        F.lit(False)))
 
@@ -156,3 +158,31 @@ def raw_column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def suspected_double_bookings(clean_transactions: DataFrame) -> DataFrame:
+    """Bookings alike in customer, day, type, currency and amount under several ids."""
+    usable = clean_transactions.filter(
+        F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull()
+        & F.col("amount").isNotNull())
+    return usable.groupBy(
+        "customer_id", F.to_date("transaction_date").alias("transaction_date"),
+        "transaction_type", "currency", "amount").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.min("transaction_id").alias("first_transaction_id"),
+        F.max("transaction_id").alias("last_transaction_id")).filter(F.col("bookings") > 1)
+
+
+def reconcile(batch: DataFrame, stream: DataFrame) -> DataFrame:
+    """Transactions that only one ledger has, or that the two hold with other values."""
+    def side(ledger: DataFrame, name: str) -> DataFrame:
+        return ledger.select("transaction_id", F.lit(True).alias(f"{name}_has"),
+                             F.col("customer_id").alias(f"{name}_customer_id"),
+                             F.col("transaction_date").alias(f"{name}_date"),
+                             F.col("amount_in_eur").alias(f"{name}_amount_in_eur"))
+
+    values = ("has", "customer_id", "date", "amount_in_eur")
+    same = reduce(and_, [F.col(f"batch_{v}").eqNullSafe(F.col(f"stream_{v}")) for v in values])
+    both = side(batch, "batch").join(side(stream, "stream"), "transaction_id", "full")
+    return both.filter(~same).select(
+        "transaction_id", *[f"{name}_{v}" for v in values[1:] for name in ("batch", "stream")])

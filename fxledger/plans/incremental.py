@@ -1,59 +1,49 @@
 """Merging a newly arrived batch of feed rows into stored tables.
 
-``merge_clean_transactions`` upserts by transaction id: unseen ids are added and
-ids seen again keep whichever version the cleanse rule prefers, so the result
-equals cleansing all rows at once.  ``refresh_ledger`` recomputes the ledger
-rows of the customers the batch touches and keeps every other row as stored.
-Both are idempotent: merging the same batch twice changes nothing.
-
-Stored tables are Parquet folders partitioned by a hash bucket of their key,
-so a merge rewrites only the buckets that the batch touches (dynamic partition
-overwrite) and never the whole table.
+``merge_clean_transactions`` adds a batch to the clean transactions: unseen ids are
+added, and of ids seen again the version that the cleanse rule prefers counts, so the
+result equals cleansing all rows at once.  ``refresh_ledger`` rebuilds the history of
+the customers that the batch touches and adds just the ledger rows that changed.
+
+Both tables grow by versions (see ``sources.versioned``).  No stored file is rewritten,
+a merge that broke off can be repeated, and merging a batch twice changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fxledger.operators import cleanse
 from fxledger.operators.ledger import LEDGER_COLUMNS, build_ledger
-from fxledger.sources import LEDGER, TRANSACTIONS_CLEAN, bucketed
-from fxledger.sources.bucketed import merge_bucketed
-from fxledger.sources.writers import path_exists
-
-BUCKETS = 64
+from fxledger.sources import LEDGER, TRANSACTIONS_CLEAN, shared_work_dir
+from fxledger.sources.versioned import (
+    append_version,
+    read_latest,
+    read_version,
+    read_versions,
+    versions,
+)
 
+LEDGER_CHANGES = StructType([*LEDGER.fields, StructField("change_type", StringType(), True)])
 
-def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = BUCKETS) -> None:
-    """Store ``df`` partitioned by the hash bucket of ``key``."""
-    bucketed.write_bucketed(df, path, key, buckets)
 
+def merge_clean_transactions(spark: SparkSession, table: str, raw_batch: DataFrame) -> None:
+    """Add a raw feed batch to the clean transactions; the first batch makes the table."""
+    append_version(cleanse.clean_transactions(raw_batch), table)
 
-def read_bucketed(spark: SparkSession, path: str,
-                  schema: StructType | None = None) -> DataFrame:
-    """A bucketed table without its bucket column."""
-    return bucketed.read_bucketed(spark, path, schema)
 
+def read_clean_transactions(spark: SparkSession, table: str) -> DataFrame:
+    """One row per transaction id: the version that the cleanse rule prefers."""
+    rows = read_versions(spark, table, TRANSACTIONS_CLEAN).select(
+        *TRANSACTIONS_CLEAN.fieldNames())
+    return cleanse.dedup_parsed_transactions(rows) if len(versions(spark, table)) > 1 else rows
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder, cutting its lineage.
-
-    Needed before overwriting buckets of a table that ``df`` reads from.
-    """
-    return df.checkpoint(eager=True)
 
-
-def merge_clean_transactions(spark: SparkSession, table: str,
-                             raw_batch: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """Upsert a raw feed batch into the bucketed clean transaction table.
-
-    Returns the new content of the touched buckets.
-    """
-    batch = cleanse.clean_transactions(raw_batch)
-    return merge_bucketed(
-        spark, table, batch, "transaction_id", buckets,
-        lambda stored, new: cleanse.dedup_parsed_transactions(stored.unionByName(new)))
+def read_ledger(spark: SparkSession, table: str) -> DataFrame:
+    """The ledger as its last refresh left it."""
+    return read_latest(spark, table, LEDGER, ["transaction_id"])
 
 
 def affected_customers(ledger: DataFrame, batch_clean: DataFrame) -> DataFrame:
@@ -64,37 +54,44 @@ def affected_customers(ledger: DataFrame, batch_clean: DataFrame) -> DataFrame:
     """
     new_side = batch_clean.select("customer_id")
     moved = ledger.join(batch_clean.select("transaction_id"), "transaction_id",
-                           "left_semi").select("customer_id")
+                        "left_semi").select("customer_id")
     return new_side.unionByName(moved).distinct()
 
 
+def ledger_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows of ``new`` that ``old`` lacks or holds with other values, NULLs being equal.
+
+    ``change_type`` is ``insert`` for a transaction that ``old`` lacks, else ``update``.
+    """
+    values = [c for c in LEDGER_COLUMNS if c != "transaction_id"]
+    held = old.select(F.col("transaction_id").alias("__id"), F.struct(*values).alias("__held"))
+    joined = new.join(held, F.col("transaction_id") == F.col("__id"), "left")
+    return joined.filter(~F.struct(*values).eqNullSafe(F.col("__held"))).select(
+        *LEDGER_COLUMNS,
+        F.when(F.col("__id").isNull(), "insert").otherwise("update").alias("change_type"))
+
+
 def refresh_ledger(spark: SparkSession, ledger_table: str, clean_table: str,
                    raw_batch: DataFrame, clean_customers: DataFrame,
-                   conversion_rates: DataFrame, buckets: int = BUCKETS) -> None:
-    """Bring a bucketed ledger up to date with a raw feed batch.
-
-    ``ledger_table`` is bucketed by customer id and ``clean_table`` (the clean
-    transactions behind it) by transaction id.  The clean table is merged
-    first.  Earlier owners of a transaction are looked up in the ledger, which is
-    replaced last, so a refresh that broke off can be run again.  Then the ledger rows of every affected customer are rebuilt from
-    that customer's full clean history, and only their buckets are rewritten.
+                   conversion_rates: DataFrame) -> DataFrame:
+    """Bring a stored ledger up to date with a raw feed batch; returns the changed rows.
+
+    ``clean_table`` holds the clean transactions behind the ledger and is merged first.
+    Earlier owners of a transaction are looked up in the ledger, which changes last, so
+    a refresh that broke off can be run again.
     """
-    if not path_exists(spark, ledger_table):
+    if not versions(spark, ledger_table):
         raise FileNotFoundError(ledger_table)
-    batch_clean = cleanse.clean_transactions(raw_batch)
-    ledger = read_bucketed(spark, ledger_table, LEDGER)
-    customers = _checkpointed(affected_customers(ledger, batch_clean))
-    merge_clean_transactions(spark, clean_table, raw_batch, buckets)
-
-    clean = read_bucketed(spark, clean_table, TRANSACTIONS_CLEAN)
-    history = clean.join(customers, clean["customer_id"].eqNullSafe(
-        customers["customer_id"]), "left_semi")
-    rebuilt = build_ledger(history, clean_customers, conversion_rates)
+    shared_work_dir(spark)
+    ledger = read_ledger(spark, ledger_table)
+    customers = affected_customers(ledger, cleanse.clean_transactions(raw_batch)).checkpoint()
+    merge_clean_transactions(spark, clean_table, raw_batch)
 
-    def combine(stored: DataFrame, _: DataFrame) -> DataFrame:
-        kept = stored.join(customers, stored["customer_id"].eqNullSafe(
-            customers["customer_id"]), "left_anti")
-        return kept.select(*LEDGER_COLUMNS).unionByName(rebuilt)
+    def of_affected(rows: DataFrame) -> DataFrame:
+        return rows.join(customers, rows["customer_id"].eqNullSafe(customers["customer_id"]),
+                         "left_semi")
 
-    merge_bucketed(spark, ledger_table, customers, "customer_id", buckets, combine,
-                   schema=LEDGER)
+    history = of_affected(read_clean_transactions(spark, clean_table))
+    rebuilt = build_ledger(history, clean_customers, conversion_rates)
+    version = append_version(ledger_changes(of_affected(ledger), rebuilt), ledger_table)
+    return read_version(spark, ledger_table, LEDGER_CHANGES, version)

@@ -7,6 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fxledger.operators import cleanse, rates
+from fxledger.operators.convert import convert_amounts
+from fxledger.operators.enrich import lookup
 from fxledger.operators.ledger import build_ledger, dated_transactions
 from fxledger.sources import read_customers, read_exchange_rates, read_transactions
 
@@ -57,6 +59,16 @@ class LedgerInputs:
     def dated_transactions(self) -> DataFrame:
         return dated_transactions(self.transactions)
 
+    @cached_property
+    def converted(self) -> DataFrame:
+        """Clean transactions with their signed amount in the target currency."""
+        return convert_amounts(self.dated_transactions, self.conversion_rates)
+
+    @cached_property
+    def booked(self) -> DataFrame:
+        """``converted`` with the customer's country: the ledger without its history."""
+        return lookup(self.converted, self.customers, "customer_id", ["country"])
+
     @cached_property
     def ledger(self) -> DataFrame:
         return build_ledger(self.transactions, self.customers, self.conversion_rates)

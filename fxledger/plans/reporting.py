@@ -32,24 +32,24 @@ def monthly_country_summary(spark: SparkSession, folder: str) -> DataFrame:
     The report is also published as the session view ``monthly_country_summary``
     for reporting tools.
     """
-    out = reports.monthly_country_summary(LedgerInputs(spark, folder).ledger)
+    out = reports.monthly_country_summary(LedgerInputs(spark, folder).booked)
     out.createOrReplaceTempView("monthly_country_summary")
     return out
 
 
 def monthly_summary_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly country summary with a sketch-based unique customer count."""
-    return reports.monthly_summary_approx(LedgerInputs(spark, folder).ledger)
+    return reports.monthly_summary_approx(LedgerInputs(spark, folder).booked)
 
 
 def monthly_inflow_outflow(spark: SparkSession, folder: str) -> DataFrame:
     """Per month and country, EUR inflow and outflow kept apart, with their net."""
-    return reports.monthly_inflow_outflow(LedgerInputs(spark, folder).ledger)
+    return reports.monthly_inflow_outflow(LedgerInputs(spark, folder).booked)
 
 
 def daily_country_net_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Daily net EUR flow per country with its running total over time."""
-    return reports.daily_country_net_flow(LedgerInputs(spark, folder).ledger)
+    return reports.daily_country_net_flow(LedgerInputs(spark, folder).booked)
 
 
 def monthly_summary_by_currency(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +62,7 @@ def monthly_summary_by_currency(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_summary_by_demographic(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly EUR total, transactions and unique customers by gender and ten-year age band."""
     inputs = LedgerInputs(spark, folder)
-    return reports.monthly_summary_by_demographic(inputs.ledger, inputs.customers)
+    return reports.monthly_summary_by_demographic(inputs.converted, inputs.customers)
 
 
 def country_currency_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,21 +88,21 @@ def _absolute_amounts(ledger: DataFrame) -> DataFrame:
 
 def amount_percentiles_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Exact nearest-rank median, 90th and 99th percentile of |EUR amount| per country."""
-    amounts = _absolute_amounts(LedgerInputs(spark, folder).ledger)
+    amounts = _absolute_amounts(LedgerInputs(spark, folder).booked)
     return percentiles.nearest_rank_percentiles(amounts, ["country"], "amount",
                                                 PERCENTILES, PERCENTILE_NAMES)
 
 
 def amount_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate percentiles of |EUR amount| per country from bounded summaries."""
-    amounts = _absolute_amounts(LedgerInputs(spark, folder).ledger)
+    amounts = _absolute_amounts(LedgerInputs(spark, folder).booked)
     return percentiles.approx_percentiles(amounts, ["country"], "amount",
                                           PERCENTILES, PERCENTILE_NAMES)
 
 
 def customer_lifetime_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer: transaction count, converted count, net EUR flow, first and last dates."""
-    return reports.customer_lifetime_totals(LedgerInputs(spark, folder).ledger)
+    return reports.customer_lifetime_totals(LedgerInputs(spark, folder).booked)
 
 
 def customer_gap_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +114,7 @@ def customer_gap_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_customers_by_volume(spark: SparkSession, folder: str) -> DataFrame:
     """The ten customers with the largest total absolute EUR volume, ranked."""
-    return reports.top_customers_by_volume(LedgerInputs(spark, folder).ledger, 10)
+    return reports.top_customers_by_volume(LedgerInputs(spark, folder).booked, 10)
 
 
 def first_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:

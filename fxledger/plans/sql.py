@@ -72,6 +72,8 @@ def rule_statements() -> dict[str, str]:
         "stream_daily_country_windows": streams.STREAM_DAILY_COUNTRY_WINDOWS_SQL,
         "stream_customer_balances": streams.STREAM_CUSTOMER_BALANCES_SQL,
         "stream_late_arrival_quarantine": streams.STREAM_LATE_ARRIVAL_QUARANTINE_SQL,
+        "stream_rate_feed": streams.STREAM_RATE_FEED_SQL,
+        "batch_stream_reconciliation": streams.BATCH_STREAM_RECONCILIATION_SQL,
         "ledger_in_usd": reporting.LEDGER_IN_USD_SQL,
         "convert_amounts_eur_carry_forward": reporting.CONVERT_AMOUNTS_EUR_CARRY_FORWARD_SQL,
         "staged_clean_transactions": cleansing.STAGED_CLEAN_TRANSACTIONS_SQL,

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fxledger.operators.quality import reconcile
 from fxledger.plans.inputs import LedgerInputs, number_sql, with_clean_tables
 from fxledger.sources import new_run_dir
 from fxledger.streaming import FeedStreams
-from fxledger.streaming.feed import read_keyed
+from fxledger.streaming.feed import CONVERTED_FEED
 
 FEED_FILE = "transactions_raw.parquet"
+QUOTES_FILE = "exchange_rates_raw.parquet"
 
 
 def feed_streams(spark: SparkSession, folder: str) -> FeedStreams:
@@ -33,28 +35,31 @@ def stream_dedup_first_arrival(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_transaction_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Each transaction id once, parsed and converted to EUR, appended as it streams in."""
-    return spark.read.parquet(feed_streams(spark, folder).transaction_ledger())
+    streams = feed_streams(spark, folder)
+    streams.customers = None
+    return spark.read.parquet(streams.transaction_ledger()).select(
+        *CONVERTED_FEED.fieldNames())
 
 
 def stream_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per-month, per-country counts and EUR totals kept up to date from the stream."""
     streams = feed_streams(spark, folder)
     streams.transaction_ledger()
-    return read_keyed(spark, streams.monthly_totals())
+    return streams.monthly_totals()
 
 
 def stream_daily_country_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Daily event-time windows per country, leaving out rows that arrive too late."""
     streams = feed_streams(spark, folder)
     streams.transaction_ledger()
-    return read_keyed(spark, streams.daily_country_windows())
+    return streams.daily_country_windows().drop("last_ingested_at")
 
 
 def stream_customer_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's running EUR balance, upserted by customer id."""
     streams = feed_streams(spark, folder)
     streams.transaction_ledger()
-    return read_keyed(spark, streams.customer_balances())
+    return streams.customer_balances()
 
 
 def stream_late_arrival_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +68,26 @@ def stream_late_arrival_quarantine(spark: SparkSession, folder: str) -> DataFram
     return spark.read.parquet(late)
 
 
+def stream_rate_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The converted feed with quotes streamed in too: amounts follow their quotes."""
+    streams = FeedStreams(spark, folder, new_run_dir(spark, "feed"), file_glob=FEED_FILE)
+    streams.dedup_first_arrival()
+    streams.rate_feed(folder, QUOTES_FILE)
+    return streams.converted_at_landed_rates().select(
+        "transaction_id", "customer_id", "transaction_date", "transaction_type", "currency",
+        "amount", "rate", "amount_in_eur", "ingested_at")
+
+
+def batch_stream_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions that the batch ledger and the streamed ledger hold differently.
+
+    The batch keeps the earliest-dated version of a transaction, the stream the first
+    to arrive, so they part where a transaction was sent again with other values.
+    """
+    batch = LedgerInputs(spark, folder).converted
+    return reconcile(batch, stream_transaction_ledger(spark, folder))
+
+
 # Rule SQL (DuckDB): what each stream's table holds once the whole feed
 # has been processed, over the raw tables as views.
 FIRST_ARRIVAL_SQL = (
@@ -111,3 +136,18 @@ STREAM_LATE_ARRIVAL_QUARANTINE_SQL = (
     "/ 3600000000) AS BIGINT) AS delay_hours FROM transactions_raw "
     "WHERE transaction_date IS NOT NULL "
     "AND epoch_us(ingested_at) - epoch_us(transaction_date) > 72 * 3600000000")
+STREAM_RATE_FEED_SQL = _streamed(
+    "SELECT s.transaction_id, s.customer_id, s.transaction_date, s.transaction_type, "
+    "s.currency, s.amount, CAST(c.milli AS DOUBLE) / 1000 AS rate, s.amount_in_eur, "
+    "s.ingested_at FROM stream_ledger s LEFT JOIN cross_eur c ON s.currency = c.from_currency "
+    "AND s.transaction_date = c.effective_date")
+BATCH_STREAM_RECONCILIATION_SQL = _streamed(
+    "SELECT coalesce(b.transaction_id, s.transaction_id) AS transaction_id, "
+    "b.customer_id AS batch_customer_id, s.customer_id AS stream_customer_id, "
+    "b.transaction_date AS batch_date, s.transaction_date AS stream_date, "
+    "b.amount_in_eur AS batch_amount_in_eur, s.amount_in_eur AS stream_amount_in_eur "
+    "FROM ledger b FULL JOIN stream_ledger s ON b.transaction_id = s.transaction_id "
+    "WHERE b.transaction_id IS NULL OR s.transaction_id IS NULL "
+    "OR b.customer_id IS DISTINCT FROM s.customer_id "
+    "OR b.transaction_date IS DISTINCT FROM s.transaction_date "
+    "OR b.amount_in_eur IS DISTINCT FROM s.amount_in_eur")

@@ -13,29 +13,50 @@ off without loss or repeats.
   shuffled.
 * The converted feed (``stream_transaction_ledger``) is the same step with the
   EUR conversion applied before the write, joined to static cross rates.
+* The customer's country is attached in the same step, as a join of one batch that
+  adaptive execution can split, so no stateful query has to join by customer.
 * Aggregates (monthly totals, daily windows, balances) read the converted
   table as a stream, so each transaction id is counted once however often it
-  was delivered.  Their state lives in the checkpoint; results are upserted
-  into keyed tables.
+  was delivered.  Their state lives in the checkpoint.  Each batch adds the new
+  values of the keys it changed as a version named after the batch, so a repeated
+  batch changes nothing and no stored file is rewritten; ``FeedStreams.read`` gives
+  the latest values.
+* Quotes can arrive as a stream too.  Each batch stores a new snapshot of the cross
+  rates, and the converted view joins the stored transactions to the newest one, so
+  amounts follow their quotes in whatever order both land.
 * The late-arrival split is two stateless queries, each writing one table
   through Spark's exactly-once file sink.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField
 from pyspark.sql.types import StructType, TimestampNTZType
 
-from fxledger.functions.aggregates import money_total
+from fxledger.functions.aggregates import money_sum
 from fxledger.functions.calendar import delay_micros, month_label
 from fxledger.functions.money import signed_converted_amount
 from fxledger.functions.parse import parse_number
-from fxledger.operators.convert import broadcast_if_small
+from fxledger.operators import cleanse
+from fxledger.operators.convert import (
+    MAX_BROADCAST_RATE_ROWS,
+    attach_rates,
+    broadcast_if_small,
+)
 from fxledger.operators.dedup import keep_first
-from fxledger.sources import TRANSACTIONS_RAW
-from fxledger.sources.bucketed import merge_bucketed, read_bucketed, replace_by_key
+from fxledger.operators.rates import conversion_rates
+from fxledger.sources import EXCHANGE_RATES_CLEAN, EXCHANGE_RATES_RAW, TRANSACTIONS_RAW
+from fxledger.sources.versioned import (
+    append_version,
+    read_latest,
+    read_version,
+    read_versions,
+    versions,
+)
 from fxledger.sources.writers import path_exists
 
 HOUR_MICROS = 3_600_000_000
@@ -52,6 +73,29 @@ CONVERTED_FEED = StructType([
     StructField("amount_in_eur", DoubleType(), True),
     StructField("ingested_at", TimestampNTZType(), True),
 ])
+#: What is stored of the converted feed: country is NULL where no customers were given.
+STORED_FEED = StructType([*CONVERTED_FEED.fields, StructField("country", StringType(), True)])
+
+#: Keys and columns of the result tables.
+RESULTS = {
+    "monthly_totals": (["month", "country"], StructType([
+        StructField("month", StringType(), True),
+        StructField("country", StringType(), True),
+        StructField("transaction_count", LongType(), True),
+        StructField("total_amount_eur", DoubleType(), True)])),
+    "daily_windows": (["window_start", "country"], StructType([
+        StructField("window_start", DateType(), True),
+        StructField("country", StringType(), True),
+        StructField("transaction_count", LongType(), True),
+        StructField("total_amount_eur", DoubleType(), True),
+        StructField("last_ingested_at", TimestampNTZType(), True)])),
+    "customer_balances": (["customer_id"], StructType([
+        StructField("customer_id", LongType(), True),
+        StructField("transaction_count", LongType(), True),
+        StructField("net_amount_eur", DoubleType(), True),
+        StructField("last_ingested_at", TimestampNTZType(), True)])),
+}
+RESULTS["daily_windows_closed"] = RESULTS["daily_windows"]
 
 FIRST_ARRIVAL_ORDER = ["ingested_at"]
 
@@ -88,38 +132,16 @@ def unseen(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
 
 
 def convert_feed(rows: DataFrame, rates: DataFrame, outflow: str = "out") -> DataFrame:
-    """Raw feed rows parsed and converted: the columns of ``CONVERTED_FEED``."""
+    """Raw feed rows parsed and converted: the columns of ``CONVERTED_FEED`` and ``rate``."""
     parsed = rows.select(
         "transaction_id", "customer_id",
         F.to_date("transaction_date").alias("transaction_date"),
         "transaction_type", "currency",
         parse_number(F.col("amount")).alias("amount"), "ingested_at")
-    lookup = rates.select(F.col("effective_date").alias("__d"),
-                          F.col("from_currency").alias("__c"), "rate", "multiplier")
-    joined = parsed.join(F.broadcast(lookup),
-                         (F.col("currency") == F.col("__c"))
-                         & (F.col("transaction_date") == F.col("__d")), "left")
-    return joined.select(
-        "transaction_id", "customer_id", "transaction_date", "transaction_type",
-        "currency", "amount",
-        signed_converted_amount(F.col("multiplier"), F.col("rate"), F.col("amount"),
-                                F.col("transaction_type"), outflow).alias("amount_in_eur"),
-        "ingested_at")
-
-
-def upsert_keyed(spark: SparkSession, table: str, updates: DataFrame,
-                 keys: list[str], buckets: int) -> None:
-    """Replace the rows of ``table`` whose ``keys`` appear in ``updates``.
-
-    The table is partitioned by a hash bucket of the keys; only the buckets the
-    updates fall into are read and rewritten.
-    """
-    merge_bucketed(spark, table, updates, keys, buckets, replace_by_key(keys))
-
-
-def read_keyed(spark: SparkSession, table: str) -> DataFrame:
-    """A keyed result table as its readers see it (without the bucket column)."""
-    return read_bucketed(spark, table)
+    amount = signed_converted_amount(F.col("multiplier"), F.col("rate"), F.col("amount"),
+                                     F.col("transaction_type"), outflow)
+    return attach_rates(parsed, rates, checked_broadcast=False).withColumn(
+        "amount_in_eur", amount).select(*CONVERTED_FEED.fieldNames(), "rate")
 
 
 class FeedStreams:
@@ -176,124 +198,164 @@ class FeedStreams:
         """Append each transaction id once, as first delivered, to ``first_arrival``."""
         table = self.path("first_arrival")
 
+        self._store_unseen("first_arrival", table, lambda rows: rows)
+        return table
+
+    def _store_unseen(self, name: str, table: str,
+                      change: Callable[[DataFrame], DataFrame]) -> None:
+        """Append each transaction id that ``table`` lacks, as ``change`` returns it."""
         def step(batch: DataFrame, batch_id: int) -> None:
-            rows = unseen(batch.sparkSession, first_arrivals(batch), table)
-            rows.write.mode("append").parquet(table)
+            rows = first_arrivals(batch).persist()  # read twice: for its ids and whole
+            try:
+                change(unseen(batch.sparkSession, rows, table)).write.mode("append").parquet(
+                    table)
+            finally:
+                rows.unpersist()
 
-        self._run(self._feed().writeStream.foreachBatch(step), "first_arrival")
-        return table
+        self._run(self._feed().writeStream.foreachBatch(step), name)
 
     def transaction_ledger(self) -> str:
         """Append each transaction id once, converted to EUR, to ``converted_feed``."""
         if self.rates is None:
             raise ValueError("conversion rates are needed for the converted feed")
         table = self.path("converted_feed")
-        rates = self.rates
+        rates = broadcast_if_small(self.rates, MAX_BROADCAST_RATE_ROWS, cache=True)
+
+        def change(rows: DataFrame) -> DataFrame:
+            converted = convert_feed(rows, rates)
+            if self.customers is None:
+                converted = converted.withColumn("country", F.lit(None).cast("string"))
+            else:
+                converted = converted.join(
+                    self.customers.filter(F.col("customer_id").isNotNull()).select(
+                        "customer_id", "country"), "customer_id", "left")
+            return converted.select(*STORED_FEED.fieldNames())
+
+        self._store_unseen("converted_feed", table, change)
+        return table
 
-        def step(batch: DataFrame, batch_id: int) -> None:
-            rows = unseen(batch.sparkSession, first_arrivals(batch), table)
-            convert_feed(rows, rates).write.mode("append").parquet(table)
+    # -- aggregates over the converted feed -------------------------------
 
-        self._run(self._feed().writeStream.foreachBatch(step), "converted_feed")
-        return table
+    def read(self, name: str) -> DataFrame:
+        """The latest values of the result table ``name`` (a key of ``RESULTS``)."""
+        keys, schema = RESULTS[name]
+        if not versions(self.spark, self.path(name)):
+            return self.spark.createDataFrame([], schema)
+        return read_latest(self.spark, self.path(name), schema, keys)
 
-    def _converted_stream(self) -> DataFrame:
+    def _converted_stream(self, with_country: bool = True) -> DataFrame:
         """The converted feed table as a stream; created empty when not there yet."""
+        if with_country and self.customers is None:
+            raise ValueError("the clean customer table is needed here")
         table = self.path("converted_feed")
         if not path_exists(self.spark, table):
-            self.spark.createDataFrame([], CONVERTED_FEED).write.parquet(table)
-        return self.spark.readStream.schema(CONVERTED_FEED).parquet(table)
+            self.spark.createDataFrame([], STORED_FEED).write.parquet(table)
+        return self.spark.readStream.schema(STORED_FEED).parquet(table)
 
-    def _converted_with_country(self) -> DataFrame:
-        feed = self._converted_stream()
-        if self.customers is None:
-            raise ValueError("the clean customer table is needed here")
-        countries = self.customers.filter(F.col("customer_id").isNotNull()).select(
-            "customer_id", "country")
-        return feed.join(countries, "customer_id", "left")
+    def _keep_latest(self, aggregated: DataFrame, name: str,
+                     after: Callable[[int], None] = lambda batch_id: None) -> DataFrame:
+        """Store what each batch changes in ``aggregated``; returns the latest values."""
+        columns = RESULTS[name][1].fieldNames()
 
-    # -- aggregates over the converted feed -------------------------------
+        def step(batch: DataFrame, batch_id: int) -> None:
+            append_version(batch.select(*columns), self.path(name), batch_id)
+            after(batch_id)
 
-    def monthly_totals(self) -> str:
+        self._run(aggregated.writeStream.outputMode("update").foreachBatch(step), name)
+        return self.read(name)
+
+    def monthly_totals(self) -> DataFrame:
         """Keep per-month, per-country counts and EUR totals in ``monthly_totals``."""
-        table = self.path("monthly_totals")
-        totals = self._converted_with_country().groupBy(
+        totals = self._converted_stream().groupBy(
             month_label(F.col("transaction_date")).alias("month"), "country").agg(
             F.count(F.lit(1)).alias("transaction_count"),
-            money_total(F.col("amount_in_eur")).alias("total"))
-        out = totals.select("month", "country", "transaction_count",
-                            F.col("total").cast("double").alias("total_amount_eur"))
-
-        def step(batch: DataFrame, batch_id: int) -> None:
-            upsert_keyed(batch.sparkSession, table, batch, ["month", "country"], 8)
-
-        self._run(out.writeStream.outputMode("update").foreachBatch(step),
-                  "monthly_totals")
-        return table
+            money_sum(F.col("amount_in_eur")).alias("total_amount_eur"))
+        return self._keep_latest(totals, "monthly_totals")
 
-    def daily_country_windows(self, lateness_days: int = 3,
-                              clock_skew_days: int = 1) -> str:
-        """Daily event-time windows per country.
+    def daily_country_windows(self, lateness_days: int = 3) -> DataFrame:
+        """Daily event-time windows per country, with the days still open.
 
         Rows without a date, and rows arriving more than ``lateness_days``
-        after the start of their day, are left out.  The watermark trails the
-        latest event time by the lateness plus ``clock_skew_days``, so a day is
-        closed only once no admissible row can reach it.  Two outputs are kept:
-        ``daily_windows_closed`` receives each day's windows exactly once, when
-        the day closes (append mode, Spark's exactly-once file sink), and
-        ``daily_windows`` is the current view with the still-open days, upserted
-        as they change.  The current view is returned.
+        after the start of their day, are left out, and no others.  A day is closed
+        once the feed has reached an arrival time that its rows may not have;
+        ``daily_windows_closed`` receives its windows then, once each.  Dates of other
+        rows close nothing, so a row dated ahead does no harm.  The state holds one
+        entry per day and country.
         """
-        rows = self._converted_with_country().filter(
-            F.col("transaction_date").isNotNull()
-            & (F.col("ingested_at") <= F.timestamp_add(
-                "DAY", F.lit(lateness_days), F.col("transaction_date").cast(
-                    "timestamp_ntz"))))
-        # The day itself is the window; its start, as a timestamp, is the event
-        # time the watermark follows and a grouping key, so closed days leave
-        # the state.
-        rows = rows.withColumn("event_time", F.col("transaction_date").cast("timestamp"))
-        delay = f"{lateness_days + clock_skew_days} days"
-        windows = rows.withWatermark("event_time", delay).groupBy(
-            "event_time", "transaction_date", "country").agg(
-            F.count(F.lit(1)).alias("transaction_count"),
-            money_total(F.col("amount_in_eur")).alias("total"))
-        out = windows.select(
-            F.col("transaction_date").alias("window_start"), "country",
-            "transaction_count", F.col("total").cast("double").alias("total_amount_eur"))
-
-        closed = self.path("daily_windows_closed")
-        self._run(out.writeStream.outputMode("append").format("parquet")
-                  .option("path", closed), "daily_windows_closed")
+        def last_arrival(day: str) -> Column:
+            return F.timestamp_add("DAY", F.lit(lateness_days),
+                                   F.col(day).cast("timestamp_ntz"))
 
-        table = self.path("daily_windows")
+        windows = self._converted_stream().filter(
+            F.col("ingested_at") <= last_arrival("transaction_date")).groupBy(
+            F.col("transaction_date").alias("window_start"), "country").agg(
+            F.count(F.lit(1)).alias("transaction_count"),
+            money_sum(F.col("amount_in_eur")).alias("total_amount_eur"),
+            F.max("ingested_at").alias("last_ingested_at"))
 
-        def step(batch: DataFrame, batch_id: int) -> None:
-            upsert_keyed(batch.sparkSession, table, batch, ["window_start", "country"], 8)
+        def close_days(batch_id: int) -> None:
+            current, closed = self.read("daily_windows"), self.read("daily_windows_closed")
+            reached = current.agg(F.max("last_ingested_at")).first()[0]
+            if reached is None:
+                return
+            over = current.filter(last_arrival("window_start") < F.lit(reached).cast(
+                "timestamp_ntz"))
+            new = over.join(closed.select("window_start").distinct(), "window_start",
+                            "left_anti").select(*over.columns)
+            append_version(new, self.path("daily_windows_closed"), batch_id)
 
-        self._run(out.writeStream.outputMode("update").foreachBatch(step),
-                  "daily_windows")
-        return table
+        return self._keep_latest(windows, "daily_windows", close_days)
 
-    def customer_balances(self) -> str:
+    def customer_balances(self) -> DataFrame:
         """Maintain each customer's running EUR balance in ``customer_balances``."""
-        table = self.path("customer_balances")
-        feed = self._converted_stream()
-        balances = feed.filter(F.col("customer_id").isNotNull()).groupBy(
-            "customer_id").agg(
+        balances = self._converted_stream(with_country=False).filter(
+            F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
             F.count(F.lit(1)).alias("transaction_count"),
-            money_total(F.col("amount_in_eur")).alias("total"),
+            money_sum(F.col("amount_in_eur")).alias("net_amount_eur"),
             F.max("ingested_at").alias("last_ingested_at"))
-        out = balances.select("customer_id", "transaction_count",
-                              F.col("total").cast("double").alias("net_amount_eur"),
-                              "last_ingested_at")
+        return self._keep_latest(balances, "customer_balances")
 
-        def step(batch: DataFrame, batch_id: int) -> None:
-            upsert_keyed(batch.sparkSession, table, batch, ["customer_id"], 64)
+    # -- quotes as a stream -------------------------------------------------
 
-        self._run(out.writeStream.outputMode("update").foreachBatch(step),
-                  "customer_balances")
-        return table
+    def rate_feed(self, quotes_dir: str, file_glob: str = "*.parquet") -> None:
+        """Take in landed quotes and store the cross rates that all quotes so far give.
+
+        Cleansing can prefer a late quote to one that was used before, so every batch
+        cleanses all quotes again; a daily quote file stays small.
+        """
+        quotes, stored = self.path("quotes"), self.path("cross_rates")
+
+        def step(batch: DataFrame, batch_id: int) -> None:
+            append_version(batch, quotes, batch_id)
+            landed = read_versions(batch.sparkSession, quotes, EXCHANGE_RATES_RAW)
+            clean = cleanse.clean_exchange_rates(
+                landed.select(*EXCHANGE_RATES_RAW.fieldNames()))
+            append_version(conversion_rates(clean, "EUR"), stored, batch_id)
+
+        feed = self.spark.readStream.schema(EXCHANGE_RATES_RAW).option(
+            "pathGlobFilter", file_glob)
+        if self.max_files_per_trigger:
+            feed = feed.option("maxFilesPerTrigger", self.max_files_per_trigger)
+        self._run(feed.parquet(quotes_dir).writeStream.foreachBatch(step), "rate_feed")
+
+    def cross_rates(self) -> DataFrame:
+        """The cross rates of all quotes that have landed, with their exact multiplier."""
+        schema = conversion_rates(self.spark.createDataFrame([], EXCHANGE_RATES_CLEAN)).schema
+        if not versions(self.spark, self.path("cross_rates")):
+            return self.spark.createDataFrame([], schema)
+        return read_version(self.spark, self.path("cross_rates"), schema)
+
+    def converted_at_landed_rates(self) -> DataFrame:
+        """Each transaction of ``first_arrival`` at the newest cross rates, with ``rate``.
+
+        Where no quote has landed yet, ``rate`` and ``amount_in_eur`` are NULL.
+        """
+        table = self.path("first_arrival")
+        rows = (self.spark.read.schema(TRANSACTIONS_RAW).parquet(table)
+                if path_exists(self.spark, table)
+                else self.spark.createDataFrame([], TRANSACTIONS_RAW))
+        rates = broadcast_if_small(self.cross_rates(), MAX_BROADCAST_RATE_ROWS)
+        return convert_feed(rows, rates)
 
     # -- late-arrival split -------------------------------------------------
 

@@ -13,6 +13,7 @@ from fxledger.operators import cleanse
 from fxledger.operators.ledger import build_ledger
 from fxledger.plans import incremental
 from fxledger.plans.inputs import LedgerInputs
+from fxledger.sources.versioned import append_version, compact, read_latest
 from tests.compare import diff, spark_rows
 
 SPLIT = "2023-01-01 00:00:00"
@@ -36,50 +37,52 @@ def _files(path):
     return out
 
 
-def test_merge_equals_full_cleanse_and_is_idempotent(spark, parts, scratch):
-    inputs, first, batch = parts
-    table = os.path.join(scratch, "clean")
-    incremental.write_bucketed(cleanse.clean_transactions(first), table, "transaction_id")
-    incremental.merge_clean_transactions(spark, table, batch)
-    once = spark_rows(incremental.read_bucketed(spark, table))
-    assert not diff(once, spark_rows(inputs.transactions))
-    incremental.merge_clean_transactions(spark, table, batch)
-    assert not diff(spark_rows(incremental.read_bucketed(spark, table)), once)
+@pytest.fixture
+def stored(spark, parts, scratch):
+    """Clean transactions and ledger of the first load."""
+    inputs, first, _ = parts
+    clean, ledger = os.path.join(scratch, "clean"), os.path.join(scratch, "ledger")
+    incremental.merge_clean_transactions(spark, clean, first)
+    append_version(build_ledger(incremental.read_clean_transactions(spark, clean),
+                                inputs.customers, inputs.conversion_rates), ledger)
+    return ledger, clean
 
 
-def test_refresh_equals_full_ledger_and_keeps_untouched_buckets(spark, parts, scratch):
-    inputs, first, batch = parts
-    small_batch = batch.filter(F.col("customer_id") == 9999999)
-    clean_table = os.path.join(scratch, "clean")
-    ledger_table = os.path.join(scratch, "ledger")
-    incremental.write_bucketed(cleanse.clean_transactions(first), clean_table,
-                               "transaction_id")
-    stored = incremental.read_bucketed(spark, clean_table)
-    incremental.write_bucketed(build_ledger(stored, inputs.customers, inputs.conversion_rates),
-                               ledger_table, "customer_id")
-    before = _files(ledger_table)
-    incremental.refresh_ledger(spark, ledger_table, clean_table, small_batch,
-                               inputs.customers, inputs.conversion_rates)
-    after = _files(ledger_table)
-    kept = [p for p in before if p in after and after[p] == before[p]]
-    assert kept, "buckets the batch does not touch are left as they are"
-    whole = cleanse.clean_transactions(first.unionByName(small_batch))
-    want = build_ledger(whole, inputs.customers, inputs.conversion_rates)
-    got = incremental.read_bucketed(spark, ledger_table)
-    assert not diff(spark_rows(got), spark_rows(want))
-
-
-def test_refresh_can_be_repeated_after_it_broke_off(spark, parts, scratch, monkeypatch):
+def test_merge_equals_full_cleanse_and_is_idempotent(spark, parts, stored):
+    inputs, _, batch = parts
+    _, table = stored
+    before = _files(table)
+    for _ in range(2):
+        incremental.merge_clean_transactions(spark, table, batch)
+        got = spark_rows(incremental.read_clean_transactions(spark, table))
+        assert not diff(got, spark_rows(inputs.transactions))
+    after = _files(table)
+    assert all(after[path] == time for path, time in before.items()), "stored files stay"
+
+
+def test_refresh_equals_full_ledger_and_returns_the_changes(spark, parts, stored):
+    inputs, _, batch = parts
+    ledger, clean = stored
+    old = incremental.read_ledger(spark, ledger).toPandas().set_index("transaction_id")
+    changes = incremental.refresh_ledger(spark, ledger, clean, batch, inputs.customers,
+                                         inputs.conversion_rates)
+    assert not diff(spark_rows(incremental.read_ledger(spark, ledger)),
+                    spark_rows(inputs.ledger))
+    kinds = {r["transaction_id"]: r["change_type"] for r in changes.collect()}
+    assert {i for i, kind in kinds.items() if kind == "update"} == set(kinds) & set(old.index)
+    assert 0 < len(kinds) < inputs.ledger.count()
+    again = incremental.refresh_ledger(spark, ledger, clean, batch, inputs.customers,
+                                       inputs.conversion_rates)
+    assert again.count() == 0
+
+
+def test_refresh_can_be_repeated_after_it_broke_off(spark, parts, stored, monkeypatch):
     """A transaction that moved to another customer must not stay with the first."""
     inputs, first, _ = parts
-    clean_table, ledger_table = os.path.join(scratch, "clean"), os.path.join(scratch, "ledger")
-    stored = cleanse.clean_transactions(first)
-    incremental.write_bucketed(stored, clean_table, "transaction_id")
-    incremental.write_bucketed(build_ledger(stored, inputs.customers, inputs.conversion_rates),
-                               ledger_table, "customer_id")
+    ledger, clean = stored
     moved = first.limit(1).withColumn("customer_id", F.lit(12345678).cast("long")).withColumn(
         "transaction_date", F.lit("2018-06-01").cast("timestamp_ntz"))
-    args = (spark, ledger_table, clean_table, moved, inputs.customers, inputs.conversion_rates)
+    args = (spark, ledger, clean, moved, inputs.customers, inputs.conversion_rates)
     with monkeypatch.context() as broken:
         broken.setattr(incremental, "build_ledger", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
@@ -87,5 +90,28 @@ def test_refresh_can_be_repeated_after_it_broke_off(spark, parts, scratch, monke
     incremental.refresh_ledger(*args)
     want = build_ledger(cleanse.clean_transactions(first.unionByName(moved)), inputs.customers,
                         inputs.conversion_rates)
-    got = incremental.read_bucketed(spark, ledger_table)
-    assert not diff(spark_rows(got), spark_rows(want))
+    assert not diff(spark_rows(incremental.read_ledger(spark, ledger)), spark_rows(want))
+
+
+def test_an_empty_first_load_can_be_refreshed(spark, parts, scratch):
+    inputs, first, batch = parts
+    clean, ledger = os.path.join(scratch, "clean"), os.path.join(scratch, "ledger")
+    incremental.merge_clean_transactions(spark, clean, first.limit(0))
+    append_version(build_ledger(incremental.read_clean_transactions(spark, clean),
+                                inputs.customers, inputs.conversion_rates), ledger)
+    incremental.refresh_ledger(spark, ledger, clean, batch, inputs.customers,
+                               inputs.conversion_rates)
+    want = build_ledger(cleanse.clean_transactions(batch), inputs.customers,
+                        inputs.conversion_rates)
+    assert not diff(spark_rows(incremental.read_ledger(spark, ledger)), spark_rows(want))
+
+
+def test_compacting_keeps_the_rows_that_count(spark, scratch):
+    rows = "id long, value string"
+    table, target = os.path.join(scratch, "t"), os.path.join(scratch, "compact")
+    append_version(spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], rows), table)
+    newer = spark.createDataFrame([(2, "d"), (None, None)], rows)
+    append_version(newer, table)
+    compact(spark, table, newer.schema, ["id"], target)
+    got = read_latest(spark, target, newer.schema, ["id"])
+    assert {tuple(r) for r in got.collect()} == {(1, "a"), (2, "d"), (None, None)}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fxledger.operators import cleanse, history, percentiles, reports
 from fxledger.operators.dedup import keep_first
-from fxledger.operators.enrich import heavy_keys, lookup
+from fxledger.operators.enrich import lookup
 from fxledger.sources import TRANSACTIONS_RAW
 from tests.compare import diff, rows_of, spark_rows
 
@@ -89,13 +89,12 @@ def test_keep_first_matches_python_sort(spark):
     assert not diff(spark_rows(ours), want)
 
 
-def test_skew_safe_lookup_keeps_every_row(spark):
+def test_lookup_keeps_every_row(spark):
     facts = skewed_feed(spark).select("transaction_id", "customer_id")
     dim = spark.createDataFrame([(9999999, "United Kingdom"), (3, "France"), (None, "X")],
                                 "customer_id long, country string")
-    assert 9999999 in heavy_keys(facts, "customer_id", 0.1)
     ours = lookup(facts, dim.filter(F.col("customer_id").isNotNull()), "customer_id",
-                  ["country"], hot_share=0.1)
+                  ["country"])
     plain = facts.join(dim.filter(F.col("customer_id").isNotNull()), "customer_id", "left")
     assert not diff(spark_rows(ours.select("transaction_id", "customer_id", "country")),
                     spark_rows(plain.select("transaction_id", "customer_id", "country")))
@@ -158,10 +157,3 @@ def test_monthly_counts_add_up_to_the_ledger(spark, data_dir):
                        F.sum(F.col("amount_in_eur").cast("decimal(18,3)")).alias("t")).first()
     assert summary["n"] == whole["n"]
     assert abs(summary["t"] - float(whole["t"])) < 1e-6
-
-
-def test_heavy_key_list_is_bounded(spark):
-    facts = spark.range(10_000).select((F.col("id") % 7).alias("k"))
-    hot = heavy_keys(facts, "k", hot_share=0.2)
-    assert len(hot) <= 5
-    assert heavy_keys(facts, "k", hot_share=0.5) == []

@@ -5,6 +5,7 @@ for a feed that keeps arriving; a second run of each query resumes from its
 checkpoint.
 """
 
+import datetime as dt
 import os
 
 import pytest
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from fxledger.operators import rates
 from fxledger.plans.inputs import LedgerInputs
 from fxledger.streaming import FeedStreams
-from fxledger.streaming.feed import read_keyed
 from tests.compare import diff, spark_rows
 
 SPLIT = "2022-01-01 00:00:00"
@@ -66,8 +66,8 @@ def test_balances_and_totals_count_each_id_once(spark, data_dir, landing, scratc
     _land(raw.filter(early), src, "part3")  # the first part delivered again
     s = FeedStreams(spark, src, work, rates=conv, customers=inputs.customers)
     s.transaction_ledger()
-    balances = read_keyed(spark, s.customer_balances())
-    totals = read_keyed(spark, s.monthly_totals())
+    balances = s.customer_balances()
+    totals = s.monthly_totals()
     n_ids = raw.select("transaction_id").distinct().count()
     assert totals.agg(F.sum("transaction_count")).first()[0] == n_ids
     assert balances.count() == balances.select("customer_id").distinct().count()
@@ -92,8 +92,8 @@ def test_closed_daily_windows_are_final(spark, data_dir, landing, scratch):
     s = FeedStreams(spark, src, os.path.join(scratch, "w"), rates=conv,
                     customers=inputs.customers)
     s.transaction_ledger()
-    current = read_keyed(spark, s.daily_country_windows())
-    closed = spark.read.parquet(s.path("daily_windows_closed"))
+    current = s.daily_country_windows()
+    closed = s.read("daily_windows_closed")
     assert closed.count() > 0
     assert closed.count() == closed.select("window_start", "country").distinct().count()
     cond = [closed["window_start"] == current["window_start"],
@@ -139,6 +139,58 @@ def test_chained_queries_run_side_by_side(spark, data_dir, landing, scratch):
     finally:
         for q in s.queries:
             q.stop()
-    balances = read_keyed(spark, s.path("customer_balances"))
+    balances = s.read("customer_balances")
     ids = raw.filter(F.col("customer_id").isNotNull()).select("transaction_id").distinct()
     assert balances.agg(F.sum("transaction_count")).first()[0] == ids.count()
+
+
+FEED = ("transaction_id long, customer_id long, transaction_date timestamp_ntz, "
+        "transaction_type string, currency string, amount string, description string, "
+        "ingested_at timestamp_ntz")
+
+
+def _row(number, booked, arrived, amount="10.00", currency="EUR"):
+    """A made-up feed row."""
+    return (number, 1, dt.datetime.fromisoformat(booked), "in", currency, amount, None,
+            dt.datetime.fromisoformat(arrived))
+
+
+def test_a_row_dated_ahead_closes_no_earlier_day(spark, scratch):
+    src, work = os.path.join(scratch, "in"), os.path.join(scratch, "w")
+    quotes = spark.createDataFrame([(1, "GBP", "EUR", dt.date(2024, 1, 2), 1.2)],
+                                   "exchange_rate_id long, from_currency string, "
+                                   "to_currency string, effective_date date, rate double")
+    people = spark.createDataFrame([(1, "France")], "customer_id long, country string")
+    for name, landed in (("a", [_row(1, "2024-01-01", "2024-01-01T10:00"),
+                                _row(2, "2024-02-12", "2024-01-01T11:00")]),
+                         ("b", [_row(3, "2024-01-02", "2024-01-02T10:00"),
+                                _row(4, "2024-01-09", "2024-01-09T10:00")])):
+        _land(spark.createDataFrame(landed, FEED), src, name)
+        s = FeedStreams(spark, src, work, rates=rates.conversion_rates(quotes, "EUR"),
+                        customers=people)
+        s.transaction_ledger()
+        current = s.daily_country_windows()
+    found = {str(r["window_start"]): (r["transaction_count"], r["total_amount_eur"])
+             for r in current.collect()}
+    assert found == {"2024-01-01": (1, None), "2024-01-02": (1, 10.0), "2024-01-09": (1, None),
+                     "2024-02-12": (1, None)}
+    closed = [str(r["window_start"]) for r in s.read("daily_windows_closed").collect()]
+    assert sorted(closed) == ["2024-01-01", "2024-01-02"]
+
+
+def test_amounts_follow_quotes_that_land_later(spark, scratch):
+    src, quotes_dir = os.path.join(scratch, "in"), os.path.join(scratch, "quotes")
+    _land(spark.createDataFrame([_row(1, "2024-01-02", "2024-01-02T10:00", "10", "USD")], FEED),
+          src, "a")
+    s = FeedStreams(spark, src, os.path.join(scratch, "w"))
+    s.dedup_first_arrival()
+    assert [r["amount_in_eur"] for r in s.converted_at_landed_rates().collect()] == [None]
+    columns = ("exchange_rate_id long, from_currency string, to_currency string, "
+               "effective_date string, rate string")
+    # Made-up quotes; the second file has one that cleansing prefers, having a lower id.
+    for name, landed, want in (("a", [(5, "GBP", "EUR", "2024-01-02", "1.2"),
+                                      (6, "GBP", "USD", "2024-01-02", "1.5")], 8.0),
+                               ("b", [(4, "GBP", "USD", "2024-01-02", "1.6")], 7.5)):
+        _land(spark.createDataFrame(landed, columns), quotes_dir, name)
+        s.rate_feed(quotes_dir)
+        assert [r["amount_in_eur"] for r in s.converted_at_landed_rates().collect()] == [want]
