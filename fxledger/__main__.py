@@ -1,6 +1,7 @@
 """Command line: run the batch job, or one job of a delivery folder, on Spark.
 
-    python -m fxledger job <folder> <output>
+    python -m fxledger job <folder> <output> [--rates-from <date>]
+    python -m fxledger job-csv <customers> <transactions> <rates> <output>
     python -m fxledger show <query> <folder> [rows]
     python -m fxledger write <query> <folder> <output>
 
@@ -11,17 +12,29 @@ checkpoint folder (``spark.checkpoint.dir``) must name a shared folder there.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxledger.plans import batch_job, checks, cleansing, reporting, streams, views
+from fxledger.plans import (
+    accounting,
+    batch_job,
+    checks,
+    cleansing,
+    reporting,
+    streams,
+    views,
+    warehouse,
+)
+from fxledger.plans.inputs import DelimitedInputs, LedgerInputs
 
 
 def _jobs() -> dict:
     out = {}
-    for module in (cleansing, reporting, checks, batch_job, streams, views):
+    for module in (cleansing, reporting, accounting, checks, batch_job, warehouse, streams,
+                   views):
         for name, fn in vars(module).items():
             if (inspect.isfunction(fn) and fn.__module__ == module.__name__
                     and not name.startswith("_")
@@ -38,6 +51,13 @@ def main(argv: list[str] | None = None) -> int:
     job = sub.add_parser("job", help="run the whole batch job")
     job.add_argument("folder")
     job.add_argument("output")
+    files = sub.add_parser("job-csv", help="run it on three comma-separated files")
+    for name in ("customers", "transactions", "rates", "output"):
+        files.add_argument(name)
+    for command in (job, files):
+        command.add_argument("--rates-from", type=dt.date.fromisoformat,
+                             default=reporting.RATE_REPORT_START,
+                             help="start date of the rate report (yyyy-MM-dd)")
     show = sub.add_parser("show", help="print the first rows of one job")
     show.add_argument("query")
     show.add_argument("folder")
@@ -49,8 +69,10 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("fxledger").getOrCreate()
-    if args.command == "job":
-        result = batch_job.run_ledger_job(spark, args.folder, args.output)
+    if args.command in ("job", "job-csv"):
+        inputs = (LedgerInputs(spark, args.folder) if args.command == "job" else
+                  DelimitedInputs(spark, args.customers, args.transactions, args.rates))
+        result = batch_job.run_job(inputs, args.output, args.rates_from)
         for stage, count in result.stage_counts:
             print(f"{stage}\t{count}")
         return 0

@@ -9,6 +9,8 @@ dominant account does not skew it.  Rates are broadcast after a size check.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +36,18 @@ def build_ledger(clean_transactions: DataFrame, clean_customers: DataFrame,
     ``eur_rates`` comes from ``rates.conversion_rates(clean_rates, 'EUR')``.
     """
     tx = dated_transactions(clean_transactions)
-    converted = convert_amounts(tx, eur_rates, outflow=outflow)
-    days = day_boundaries(tx, "customer_id", "transaction_date", "transaction_id")
+    return ledger_of(convert_amounts(tx, eur_rates, outflow=outflow), tx, clean_customers)
+
+
+def ledger_of(converted: DataFrame, dated: DataFrame, clean_customers: DataFrame,
+              extra: Sequence[str] = ()) -> DataFrame:
+    """The ledger of ``converted`` transactions, with their ``extra`` columns.
+
+    ``dated`` are the same transactions before conversion; histories come from them.
+    """
+    days = day_boundaries(dated, "customer_id", "transaction_date", "transaction_id")
     countries = clean_customers.filter(F.col("customer_id").isNotNull()).select(
         F.col("customer_id").alias(_K), "country")
     days = days.join(countries, _K, "left")
     ledger = with_validity(converted, days=days)
-    return ledger.select(*LEDGER_COLUMNS)
+    return ledger.select(*LEDGER_COLUMNS, *extra)

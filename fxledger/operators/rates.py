@@ -11,6 +11,7 @@ days x currencies and does not grow with the transaction volume.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -164,6 +165,43 @@ def rate_evolution(clean_rates: DataFrame, start: dt.date, days: int = 15,
                                                           "to_currency")
 
 
+def rate_evolution_from(clean_rates: DataFrame, starts: Iterable[dt.date], days: int = 15,
+                        base: str = "GBP") -> DataFrame:
+    """``rate_evolution`` for each start date, with ``start_date``; repeated dates count once.
+
+    A quote goes into the span of each start date it lies in, so one pass serves all.
+    """
+    starts = F.array(*[F.lit(day) for day in sorted(set(starts))]).cast("array<date>")
+    quotes = base_quotes(clean_rates, base).withColumn("start_date", F.explode(F.filter(
+        starts, lambda day: F.col("effective_date").between(day, F.date_add(day, days)))))
+    following = F.lead("rate").over(Window.partitionBy(
+        "start_date", "to_currency").orderBy("effective_date"))
+    return quotes.withColumn("next_rate", following).select(
+        "start_date", "from_currency", "to_currency", "effective_date",
+        percent_change().alias("rate_change_percentage"))
+
+
+def feed_reconciliation(clean_rates: DataFrame, base: str = "GBP") -> DataFrame:
+    """Quotes of other base currencies against what the ``base`` quotes of the day imply.
+
+    For 1 B = ``rate`` X, ``implied_rate`` is base->X divided by base->B.
+    """
+    def quoted(currency: str, name: str) -> DataFrame:
+        return base_quotes(clean_rates, base).select(
+            "effective_date", F.col("to_currency").alias(currency), F.col("rate").alias(name))
+
+    others = clean_rates.filter((F.col("from_currency") != F.lit(base))
+                                & F.col("effective_date").isNotNull())
+    both = others.join(quoted("to_currency", "__to"), ["effective_date", "to_currency"],
+                       "left").join(quoted("from_currency", "__from"),
+                                    ["effective_date", "from_currency"], "left")
+    compared = both.withColumn("implied_rate", F.try_divide("__to", "__from"))
+    return compared.select(
+        "exchange_rate_id", "from_currency", "to_currency", "effective_date", "rate",
+        "implied_rate", F.round(percent_change("implied_rate", "rate"), 6).alias(
+            "deviation_percentage"))
+
+
 def rate_jump_alerts(changes: DataFrame, threshold: float = 2.0) -> DataFrame:
     """Quotes whose move to the next quote is at least ``threshold`` percent."""
     return changes.filter(
@@ -255,13 +293,14 @@ def carried_forward_rates(cross: DataFrame) -> DataFrame:
     (and optionally ``multiplier``).  Each currency's usable rows (non-NULL
     rate) are spread over the days up to its next usable row with
     ``sequence``, so the result has one row per currency and day from its first
-    quote to its last, plus ``quote_date``, the day the rate was quoted.  The
+    quote to the last quoted day of any currency, plus ``quote_date``, the day the rate was quoted.  The
     work is bounded by days x currencies; no calendar product is built.
     """
     usable = cross.filter(F.col("rate").isNotNull())
     w = Window.partitionBy("from_currency").orderBy("effective_date")
     spans = usable.withColumn("__next", F.lead("effective_date").over(w))
-    last_day = F.coalesce(F.date_sub("__next", 1), F.col("effective_date"))
+    end = usable.agg(F.max("effective_date")).first()[0]
+    last_day = F.coalesce(F.date_sub("__next", 1), F.lit(end).cast("date"))
     days = spans.withColumn("__day", F.explode(F.sequence("effective_date", last_day)))
     extra = [c for c in cross.columns
              if c not in ("effective_date", "from_currency", "to_currency", "rate")]

@@ -17,22 +17,25 @@ from fxledger.functions.aggregates import money, money_sum, money_total
 from fxledger.functions.calendar import delay_micros, month_label, months_between_labels
 
 
-def monthly_country_summary(ledger: DataFrame) -> DataFrame:
+def monthly_country_summary(ledger: DataFrame, totals: dict[str, str] | None = None
+                            ) -> DataFrame:
     """Net EUR amount, transaction count and unique customers per month and country.
 
     Rows are first aggregated per (month, country, customer), which also makes
     the customers distinct; a second aggregate per (month, country) then
-    counts them.  Both steps combine map-side.
+    counts them.  Both steps combine map-side.  ``totals`` names the sums and the amounts
+    they add up, by default ``total_amount_eur`` of ``amount_in_eur``.
     """
+    totals = totals or {"total_amount_eur": "amount_in_eur"}
     per_customer = ledger.groupBy(
         month_label(F.col("transaction_date")).alias("month"), "country",
         "customer_id").agg(
         F.count("transaction_id").alias("n"),
-        money_total(F.col("amount_in_eur")).alias("total"))
+        *[money_total(F.col(amount)).alias(name) for name, amount in totals.items()])
     return per_customer.groupBy("month", "country").agg(
         F.count("customer_id").alias("unique_users"),
         F.sum("n").alias("transaction_count"),
-        F.sum("total").cast("double").alias("total_amount_eur"),
+        *[F.sum(name).cast("double").alias(name) for name in totals],
     )
 
 

@@ -10,6 +10,7 @@ written (``DataFrame.observe``), not by extra passes.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 
@@ -24,7 +25,6 @@ from fxledger.plans.reporting import RATE_REPORT_DAYS, RATE_REPORT_START
 from fxledger.sources import LEDGER, TRANSACTIONS_RAW, new_run_dir
 from fxledger.sources.writers import (
     list_data_files,
-    path_exists,
     publish,
     read_delimited,
     write_counted,
@@ -47,20 +47,28 @@ class JobResult:
         return spark.read.parquet(f"{self.output}/{name}")
 
 
-def run_ledger_job(spark: SparkSession, folder: str, output: str) -> JobResult:
-    """Run the batch job on the deliveries in ``folder``, writing under ``output``.
+def run_ledger_job(spark: SparkSession, folder: str, output: str,
+                   rates_from: dt.date = RATE_REPORT_START) -> JobResult:
+    """``run_job`` on the Parquet deliveries in ``folder``."""
+    return run_job(LedgerInputs(spark, folder), output, rates_from)
 
-    ``output`` must not hold any of the job's tables yet, which is checked first; a
-    run that failed can be repeated with the same ``output``.  The caller's session is used and left
-    running; errors propagate with their cause.
+
+def run_job(inputs: LedgerInputs, output: str,
+            rates_from: dt.date = RATE_REPORT_START) -> JobResult:
+    """Run the batch job on ``inputs``, writing its tables under ``output``.
+
+    The rate report starts at ``rates_from``.  A run that fails leaves the tables of
+    earlier runs as they were, and can be repeated.  Tables of an earlier run are
+    moved to ``_replaced-<run>`` under ``output``, where they stay until you remove them.
+    The caller's session is used and left running; errors propagate with their cause.
+
+    Raw rows are counted in passes of their own.  For Parquet they read only file
+    footers, while a count taken inside the first stage of a cleanse would be too high
+    after the loss of an executor.
     """
-    inputs = LedgerInputs(spark, folder)
-    taken = [name for name in (*TABLES, "stage_row_counts")
-             if path_exists(spark, f"{output}/{name}")]
-    if taken:
-        raise FileExistsError(f"{output} already holds {', '.join(taken)}")
+    spark, run = inputs.spark, uuid.uuid4().hex[:12]
     # Of its own for each run, so that nothing a broken run left is in the way.
-    staging = f"{output}/_staging-{uuid.uuid4().hex[:12]}"
+    staging = f"{output}/_staging-{run}"
     counts: dict[str, int] = {}
 
     for stage, df in (("customers_raw", inputs.raw_customers),
@@ -86,7 +94,7 @@ def run_ledger_job(spark: SparkSession, folder: str, output: str) -> JobResult:
     ledger = spark.read.parquet(f"{staging}/ledger")
     write_parquet(reports.monthly_country_summary(ledger),
                   f"{staging}/monthly_country_summary")
-    write_parquet(rates.rate_evolution(clean_rates, RATE_REPORT_START, RATE_REPORT_DAYS),
+    write_parquet(rates.rate_evolution(clean_rates, rates_from, RATE_REPORT_DAYS),
                   f"{staging}/rate_evolution")
 
     order = ["customers_raw", "customers_clean", "transactions_raw", "transactions_clean",
@@ -95,7 +103,8 @@ def run_ledger_job(spark: SparkSession, folder: str, output: str) -> JobResult:
     write_parquet(spark.createDataFrame(stage_counts, "stage string, row_count bigint"),
                   f"{staging}/stage_row_counts")
     for name in (*TABLES, "stage_row_counts"):
-        publish(spark, f"{staging}/{name}", f"{output}/{name}")
+        publish(spark, f"{staging}/{name}", f"{output}/{name}",
+                replaced=f"{output}/_replaced-{run}/{name}")
     result = JobResult(output, stage_counts)
     result.table(spark, "monthly_country_summary").createOrReplaceTempView(
         "monthly_country_summary")

@@ -10,7 +10,8 @@ from fxledger.operators import cleanse, rates
 from fxledger.operators.convert import convert_amounts
 from fxledger.operators.enrich import lookup
 from fxledger.operators.ledger import build_ledger, dated_transactions
-from fxledger.sources import read_customers, read_exchange_rates, read_transactions
+from fxledger.sources import RAW_SCHEMAS, read_customers, read_exchange_rates, read_transactions
+from fxledger.sources.writers import read_by_header
 
 
 class LedgerInputs:
@@ -74,6 +75,32 @@ class LedgerInputs:
         return build_ledger(self.transactions, self.customers, self.conversion_rates)
 
 
+class DelimitedInputs(LedgerInputs):
+    """The same tables from three delimited files (or folders of them) with headers."""
+
+    def __init__(self, spark: SparkSession, customers: str, transactions: str, rates: str,
+                 sep: str = ","):
+        super().__init__(spark, "")
+        self.paths = {"customers_raw": customers, "transactions_raw": transactions,
+                      "exchange_rates_raw": rates}
+        self.sep = sep
+
+    def _read(self, name: str) -> DataFrame:
+        return read_by_header(self.spark, self.paths[name], RAW_SCHEMAS[name], self.sep)
+
+    @cached_property
+    def raw_customers(self) -> DataFrame:
+        return self._read("customers_raw")
+
+    @cached_property
+    def raw_transactions(self) -> DataFrame:
+        return self._read("transactions_raw")
+
+    @cached_property
+    def raw_rates(self) -> DataFrame:
+        return self._read("exchange_rates_raw")
+
+
 # Rule SQL (DuckDB dialect) for the clean tables, the EUR cross rates and
 # the ledger, over views named customers_raw, transactions_raw and
 # exchange_rates_raw.  It restates the rules as plain windows and joins, with

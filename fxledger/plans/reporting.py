@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxledger.functions.money import signed_converted_amount
 from fxledger.operators import convert, history, percentiles, rates, reports
 from fxledger.operators.ledger import build_ledger
 from fxledger.plans.inputs import LedgerInputs, with_clean_tables
@@ -369,18 +368,10 @@ def convert_amounts_eur_carry_forward(spark: SparkSession, folder: str) -> DataF
     amount NULL; ``quote_date`` says which day's rate was used.
     """
     inputs = LedgerInputs(spark, folder)
-    filled = rates.carried_forward_rates(inputs.conversion_rates)
-    tx = inputs.dated_transactions
-    lookup = convert.broadcast_if_small(
-        filled.select(F.col("effective_date").alias("__d"), F.col("from_currency").alias("__c"),
-                      "rate", "multiplier", "quote_date"),
-        convert.MAX_BROADCAST_RATE_ROWS, cache=True)
-    joined = tx.join(lookup, (F.col("currency") == F.col("__c"))
-                     & (F.col("transaction_date") == F.col("__d")), "left")
-    return joined.select(
-        "transaction_id", "currency", "transaction_date", "amount", "rate", "quote_date",
-        signed_converted_amount(F.col("multiplier"), F.col("rate"), F.col("amount"),
-                                F.col("transaction_type")).alias("amount_in_eur"))
+    return convert.convert_at_latest_rates(
+        inputs.dated_transactions, inputs.conversion_rates).select(
+        "transaction_id", "currency", "transaction_date", "amount", "rate",
+        F.col("rate_date").alias("quote_date"), "amount_in_eur")
 
 
 LEDGER_IN_USD_SQL = with_clean_tables(
@@ -409,8 +400,4 @@ CONVERT_AMOUNTS_EUR_CARRY_FORWARD_SQL = with_clean_tables(
     "// 200000000) AS DOUBLE) / 1000 AS amount_in_eur "
     "FROM dated_transactions t LEFT JOIN LATERAL (SELECT * FROM usable u "
     "WHERE u.from_currency = t.currency AND u.effective_date <= t.transaction_date "
-    "AND u.effective_date >= (SELECT min(effective_date) FROM usable x "
-    "WHERE x.from_currency = t.currency) "
-    "AND t.transaction_date <= (SELECT max(effective_date) FROM usable y "
-    "WHERE y.from_currency = t.currency) "
     "ORDER BY u.effective_date DESC LIMIT 1) u ON TRUE")

@@ -7,7 +7,15 @@ whose result is approximate or not fixed have no statement.
 
 from __future__ import annotations
 
-from fxledger.plans import batch_job, checks, cleansing, reporting, streams
+from fxledger.plans import (
+    accounting,
+    batch_job,
+    checks,
+    cleansing,
+    reporting,
+    streams,
+    warehouse,
+)
 from fxledger.plans.reporting import MONTHLY_COUNTRY_SUMMARY_SQL, RATE_EVOLUTION_SQL
 
 
@@ -74,6 +82,13 @@ def rule_statements() -> dict[str, str]:
         "stream_late_arrival_quarantine": streams.STREAM_LATE_ARRIVAL_QUARANTINE_SQL,
         "stream_rate_feed": streams.STREAM_RATE_FEED_SQL,
         "batch_stream_reconciliation": streams.BATCH_STREAM_RECONCILIATION_SQL,
+        "suspected_double_bookings": accounting.SUSPECTED_DOUBLE_BOOKINGS_SQL,
+        "rate_evolution_by_start_date": accounting.RATE_EVOLUTION_BY_START_DATE_SQL,
+        "rate_feed_reconciliation": accounting.RATE_FEED_RECONCILIATION_SQL,
+        "ledger_carry_forward": accounting.LEDGER_CARRY_FORWARD_SQL,
+        "month_end_revaluation": accounting.MONTH_END_REVALUATION_SQL,
+        "monthly_total_restatements": accounting.MONTHLY_TOTAL_RESTATEMENTS_SQL,
+        "customer_attribute_history": warehouse.CUSTOMER_ATTRIBUTE_HISTORY_SQL,
         "ledger_in_usd": reporting.LEDGER_IN_USD_SQL,
         "convert_amounts_eur_carry_forward": reporting.CONVERT_AMOUNTS_EUR_CARRY_FORWARD_SQL,
         "staged_clean_transactions": cleansing.STAGED_CLEAN_TRANSACTIONS_SQL,

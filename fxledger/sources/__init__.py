@@ -12,6 +12,7 @@ from fxledger.sources.schemas import (
 )
 from fxledger.sources.tables import (
     new_run_dir,
+    read_customer_files,
     read_customers,
     read_exchange_rates,
     read_raw,
@@ -30,6 +31,7 @@ __all__ = [
     "TRANSACTIONS_CLEAN",
     "TRANSACTIONS_RAW",
     "new_run_dir",
+    "read_customer_files",
     "read_customers",
     "read_exchange_rates",
     "read_raw",

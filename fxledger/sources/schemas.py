@@ -47,6 +47,10 @@ EXCHANGE_RATES_RAW = _schema(
     ("rate", StringType()),
 )
 
+#: Successive customer files, one after another.
+CUSTOMER_FILES_RAW = _schema(
+    *[(field.name, field.dataType) for field in CUSTOMERS_RAW], ("file_date", DateType()))
+
 CUSTOMERS_CLEAN = CUSTOMERS_RAW
 
 TRANSACTIONS_CLEAN = _schema(

@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxledger.sources.schemas import RAW_SCHEMAS
+from fxledger.sources.schemas import CUSTOMER_FILES_RAW, RAW_SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
@@ -24,7 +24,7 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     A missing file raises Spark's own error; the session stays usable.
     """
-    schema = RAW_SCHEMAS[name]
+    schema = CUSTOMER_FILES_RAW if name == "customer_files_raw" else RAW_SCHEMAS[name]
     df = spark.read.schema(schema).parquet(table_path(folder, name))
     return df.select(*schema.fieldNames())
 
@@ -34,6 +34,11 @@ def read_customers(spark: SparkSession, folder: str) -> DataFrame:
     return read_raw(spark, folder, "customers_raw")
 
 
+def read_customer_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All customer files of a delivery folder, each row with the date of its file."""
+    return read_raw(spark, folder, "customer_files_raw")
+
+
 def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The raw transaction feed of a delivery folder."""
     return read_raw(spark, folder, "transactions_raw")

@@ -8,8 +8,11 @@ publishes each table with a file-system rename.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
@@ -43,17 +46,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def publish(spark: SparkSession, staged: str, final: str) -> None:
-    """Move a fully written table from ``staged`` to ``final`` in one rename."""
-    fs, src = _hadoop_fs(spark, staged)
-    _, dst = _hadoop_fs(spark, final)
-    if fs.exists(dst):
-        raise FileExistsError(final)
-    parent = dst.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(src, dst):
-        raise OSError(f"could not publish {staged} as {final}")
+def publish(spark: SparkSession, staged: str, final: str, replaced: str | None = None) -> None:
+    """Move a fully written table from ``staged`` to ``final`` in one rename.
+
+    A table already there is an error, unless ``replaced`` names a place to move it to.
+    """
+    if path_exists(spark, final):
+        if replaced is None:
+            raise FileExistsError(final)
+        _move(spark, final, replaced)
+    try:
+        _move(spark, staged, final)
+    except Exception:
+        if replaced is not None and path_exists(spark, replaced):
+            _move(spark, replaced, final)
+        raise
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    fs, src = _hadoop_fs(spark, source)
+    _, dst = _hadoop_fs(spark, target)
+    fs.mkdirs(dst.getParent())
+    if fs.exists(dst) or not fs.rename(src, dst):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def list_data_files(spark: SparkSession, folder: str) -> list[str]:
@@ -87,26 +102,42 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|", header: bool = Tru
         .csv(path))
 
 
-# What the reader reports for an unquoted empty field.  A quoted empty field
-# ("") reads as an empty text; only an unquoted empty field, reported as this
-# marker, becomes NULL.
-_EMPTY_FIELD = "\u0000"
-
-
 def read_delimited(spark: SparkSession, path: str, schema, sep: str = "|",
                    header: bool = True) -> DataFrame:
     """Read delimited text written by ``write_delimited`` with a declared schema.
 
-    An empty field reads as NULL and a quoted empty field as an empty text.
+    An empty field reads as NULL and a quoted empty field as an empty text.  Files whose
+    header differs from the schema are an error.
     """
+    # The reader reports an unquoted empty field as this text, and takes that for NULL.
+    # It is new for each call, so that no value can be equal to it.
+    empty_field = uuid.uuid4().hex
     return (spark.read.schema(schema)
             .option("sep", sep)
             .option("header", header)
             .option("escape", '"')
             .option("multiLine", True)
             .option("emptyValue", "")
-            .option("nullValue", _EMPTY_FIELD)
+            .option("nullValue", empty_field)
+            .option("enforceSchema", not header)
             .option("mode", "FAILFAST")
             .option("dateFormat", "yyyy-MM-dd")
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
             .csv(path))
+
+
+def read_by_header(spark: SparkSession, path: str, schema: StructType, sep: str = ","
+                   ) -> DataFrame:
+    """The columns of ``schema`` from delimited text, found by the names in its header.
+
+    Their order does not matter, and other columns are left out.  A missing column or a
+    value of another type is an error.
+    """
+    names = spark.read.option("header", True).option("sep", sep).option("escape", '"').csv(
+        path).columns
+    missing = [name for name in schema.fieldNames() if name not in names]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    types = {field.name: field.dataType for field in schema}
+    found = StructType([StructField(n, types.get(n, StringType()), True) for n in names])
+    return read_delimited(spark, path, found, sep).select(*schema.fieldNames())

@@ -11,13 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from fxledger.plans import batch_job
+from fxledger.plans.inputs import DelimitedInputs, LedgerInputs
 from fxledger.sources import LEDGER, TRANSACTIONS_RAW
 from fxledger.sources.writers import read_delimited, write_delimited
 from tests.compare import diff, spark_rows
 
 TS = dt.datetime(2024, 1, 2, 3, 4, 5, 123456)
 ODD_TEXTS = ["plain", "", None, "a,b", 'say "hi"', "line\nbreak", "  padded  ", "Ñandú|x",
-             "back\\slash"]
+             "back\\slash", "\0"]
 
 
 def odd_feed(spark):
@@ -87,6 +88,27 @@ def test_batch_job_publishes_every_table(spark, data_dir, scratch):
     assert spark.table("monthly_country_summary").count() > 0
 
 
+def test_batch_job_on_text_files_can_run_again(spark, data_dir, scratch):
+    """Columns in another order; then a bad delivery, which must leave the tables alone."""
+    inputs = LedgerInputs(spark, f"{data_dir}/sf0.001")
+    paths = [os.path.join(scratch, name) for name in ("customers", "transactions", "rates")]
+    for path, raw in zip(paths, (inputs.raw_customers, inputs.raw_transactions,
+                                 inputs.raw_rates)):
+        write_delimited(raw.select(*reversed(raw.columns)), path, sep=",", single_file=False)
+    out, want = os.path.join(scratch, "job"), spark_rows(inputs.ledger)
+    for _ in range(2):
+        result = batch_job.run_job(DelimitedInputs(spark, *paths), out, dt.date(2024, 2, 20))
+        assert not diff(spark_rows(result.table(spark, "ledger")), want)
+    days = result.table(spark, "rate_evolution").agg(F.min("effective_date"),
+                                                     F.max("effective_date")).first()
+    assert dt.date(2024, 2, 20) <= days[0] and days[1] <= dt.date(2024, 3, 6)
+    bad = os.path.join(scratch, "bad")
+    write_delimited(inputs.raw_rates.drop("rate"), bad, sep=",")
+    with pytest.raises(ValueError, match="no column rate"):
+        batch_job.run_job(DelimitedInputs(spark, *paths[:2], bad), out)
+    assert not diff(spark_rows(result.table(spark, "ledger")), want)
+
+
 def test_missing_input_raises_and_leaves_session_usable(spark, scratch):
     out = os.path.join(scratch, "job")
     with pytest.raises(Exception):

@@ -3,24 +3,37 @@
 import duckdb
 import pytest
 
-from fxledger.plans import batch_job, checks, cleansing, reporting, streams, views
+from fxledger.plans import (
+    accounting,
+    batch_job,
+    checks,
+    cleansing,
+    reporting,
+    streams,
+    views,
+    warehouse,
+)
 from fxledger.plans.sql import rule_statements
 from tests.compare import diff, duck_rows, spark_rows
 
 JOBS = {
     name: fn
-    for module in (cleansing, reporting, checks, batch_job, streams, views)
+    for module in (cleansing, reporting, accounting, checks, batch_job, warehouse, streams,
+                   views)
     for name, fn in vars(module).items()
     if callable(fn) and name in rule_statements()
 }
 
 CORE = ["clean_customers", "clean_transactions", "clean_exchange_rates", "customer_ledger",
-        "monthly_country_summary", "rate_evolution", "convert_amounts_eur_unrounded"]
+        "monthly_country_summary", "rate_evolution", "convert_amounts_eur_unrounded",
+        "customer_attribute_history", "ledger_carry_forward", "month_end_revaluation",
+        "monthly_total_restatements", "rate_evolution_by_start_date",
+        "rate_feed_reconciliation", "suspected_double_bookings", "stream_rate_feed"]
 
 
 def _connect(folder):
     con = duckdb.connect()
-    for t in ("customers_raw", "transactions_raw", "exchange_rates_raw"):
+    for t in ("customers_raw", "customer_files_raw", "transactions_raw", "exchange_rates_raw"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
@@ -47,3 +60,11 @@ def test_core_jobs_on_odd_rows(spark, data_dir, name):
     got = spark_rows(JOBS[name](spark, folder))
     want = duck_rows(_connect(folder), rule_statements()[name])
     assert not diff(got, want), diff(got, want)
+
+
+@pytest.mark.parametrize("delivery", ["sf0.001", "odd"])
+def test_star_schema_matches_rule_sql(spark, data_dir, delivery):
+    folder = f"{data_dir}/{delivery}"
+    got = warehouse.star_schema_load(spark, folder).drop("customer_version_key")
+    want = duck_rows(_connect(folder), warehouse.STAR_SCHEMA_LOAD_SQL)
+    assert not diff(spark_rows(got), want), diff(spark_rows(got), want)
