@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,13 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.llm.batches import id_and_text, pieces
+from fxledger.llm.near_dedup import near_copies
 from fxledger.sources.tables import shared_work_dir
 
 #: Labelled documents to learn from.
 SAMPLE_DOCS = 20_000
-#: Of documents that begin with the same characters, one is learned from: the words of a
-#: text with many copies would else seem to be common in toxic or in clean documents.
-HEAD_CHARS = 50
 #: Lengths of the word beginnings that may be learned as stems, besides whole words.
 STEM_LENGTHS = (4, 5, 6, 7)
 #: Words whose class a worker remembers before it starts over.
@@ -124,7 +122,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
     ``labels`` has an id and a label of 0 or 1; rows without either are passed over, and
     of repeated ids the larger label counts.  The documents are chosen by a hash of the
-    id.  Without toxic examples nothing is learned, and every text scores low.
+    id.  Texts that differ only in case or white space are one example, with the label
+    that most of them have (toxic if as many have either), and near copies together weigh
+    as much as one: the words of a text with many copies would else seem to be common in
+    toxic or in clean documents.  Without toxic examples nothing is learned, and every text
+    scores low.
     """
     known = (labels.select(F.col(id_col).cast("long").alias("doc_id"),
                            F.col(label_col).cast("int").alias("toxic"))
@@ -132,13 +134,25 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     size = known.count()
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(size, 1))) < SAMPLE_DOCS)
     shared_work_dir(docs.sparkSession)
-    sample = (id_and_text(docs, id_col, text_col)
-              .join(F.broadcast(chosen), "doc_id")
-              .withColumn("head", F.substring("text", 1, HEAD_CHARS))
-              .dropDuplicates(["head"]).drop("head").checkpoint())
-    counts = (sample.mapInArrow(_count_stems, "stem string, docs long, toxic long")
-              .groupBy("stem").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic")))
-    total, toxic = sample.agg(F.count("*"), F.sum("toxic")).first()
+    examples = (id_and_text(docs, id_col, text_col)
+                .join(F.broadcast(chosen), "doc_id")
+                .groupBy(F.sha2(F.regexp_replace(F.lower("text"), r"\s+", " ").cast("binary"), 256))
+                .agg(F.min("text").alias("text"),
+                     (F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
+                .select(F.monotonically_increasing_id().alias("example"), "text", "toxic")
+                .checkpoint())
+    near = near_copies(examples, "example").select(F.col("doc_id").alias("example"),
+                                                   "component_id").checkpoint()
+    weights = near.groupBy("component_id").agg((1 / F.count("*")).alias("weight"))
+    sample = (examples.join(near.join(weights, "component_id"), "example")
+              .select("text", "toxic", "weight").checkpoint())
+    # Rounded, so that the order of adding up does not matter.
+    counts = (sample.mapInArrow(_count_stems, "stem string, docs double, toxic double")
+              .groupBy("stem").agg(F.round(F.sum("docs"), 6).alias("docs"),
+                                   F.round(F.sum("toxic"), 6).alias("toxic"))
+              .where("toxic > 0"))
+    total, toxic = sample.agg(F.round(F.sum("weight"), 6),
+                              F.round(F.sum(F.col("toxic") * F.col("weight")), 6)).first()
     if not toxic or toxic == total:
         return ToxicityModel({}, tuple(PATTERNS.values()), -3.0)
     rate = toxic / total
@@ -153,9 +167,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
              .where(F.col("evidence") > 4 + math.log(50 * total))
              .orderBy(F.desc("evidence"), "stem").limit(5000).collect())
     model = ToxicityModel({r.stem: r.odds for r in found}, tuple(PATTERNS.values()), -3.0)
-    rows = sample.mapInArrow(_grader(model, ["toxic"]),
-                             "toxic int, matched int, sums array<double>").collect()
-    return _fit(model, np.array([r.sums for r in rows]), np.array([r.toxic for r in rows]))
+    rows = sample.mapInArrow(
+        _grader(model, ["toxic", "weight"]),
+        "toxic int, weight double, matched int, sums array<double>").collect()
+    return _fit(model, *(np.array([r[c] for r in rows]) for c in ("sums", "toxic", "weight")))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
@@ -172,21 +187,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
 
 def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents, and in how many toxic ones, each stem occurs."""
+    """The weight of the documents, and of the toxic ones, in which each stem occurs."""
     for batch in pieces(batches, "text"):
-        seen = (Counter(), Counter())
-        for text, label in zip(batch.column("text").to_pylist(),
-                               batch.column("toxic").to_pylist()):
+        seen = (defaultdict(float), defaultdict(float))
+        for text, label, weight in zip(*(batch.column(c).to_pylist()
+                                         for c in ("text", "toxic", "weight"))):
             words = {w for w in set(words_of(text)) if len(w) > 2}
             words = {w.decode() for w in words}
             stems = {w[:n] for n in STEM_LENGTHS for w in words if len(w) >= n}
-            seen[label > 0].update([*stems, *(f"{w} " for w in words)])
+            for stem in (*stems, *(f"{w} " for w in words)):
+                seen[label > 0][stem] += weight
         stems = [*(seen[0] | seen[1])]
         toxic = [seen[1][s] for s in stems]
         yield pa.record_batch(
             [pa.array(stems, pa.string()),
-             pa.array([seen[0][s] + n for s, n in zip(stems, toxic)], pa.int64()),
-             pa.array(toxic, pa.int64())], names=["stem", "docs", "toxic"])
+             pa.array([seen[0][s] + n for s, n in zip(stems, toxic)], pa.float64()),
+             pa.array(toxic, pa.float64())], names=["stem", "docs", "toxic"])
 
 
 class _Classes(dict):
@@ -237,20 +253,22 @@ def _grader(model: ToxicityModel, columns: list[str]):
     return grade
 
 
-def _fit(model: ToxicityModel, sums: np.ndarray, labels: np.ndarray) -> ToxicityModel:
+def _fit(model: ToxicityModel, sums: np.ndarray, labels: np.ndarray,
+         shares: np.ndarray) -> ToxicityModel:
     """Logistic regression that stays near the given weights where examples are few."""
     x = np.column_stack([sums, np.ones(len(sums))])
     start = np.array([*model.patterns, model.bias])
     side = np.where(labels > 0, 1.0, -1.0)
 
     def loss(weights):
-        return np.logaddexp(0, -side * (x @ weights)).sum() + ((weights - start) ** 2).sum() / 2
+        return (shares @ np.logaddexp(0, -side * (x @ weights))
+                + ((weights - start) ** 2).sum() / 2)
 
     weights = start.copy()
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (p - (side > 0)) + weights - start
-        curve = (x * (p * (1 - p))[:, None]).T @ x + np.eye(len(start))
+        slope = x.T @ (shares * (p - (side > 0))) + weights - start
+        curve = (x * (shares * p * (1 - p))[:, None]).T @ x + np.eye(len(start))
         change = np.linalg.solve(curve, slope)
         while loss(weights - change) > loss(weights) and abs(change).max() > 1e-9:
             change /= 2

@@ -13,7 +13,7 @@ from fxledger.llm.toxicity import (
     learn_toxicity,
     score_toxicity,
 )
-from tests.llm.texts import documents, odd_rows
+from tests.llm.texts import babble, documents, odd_rows
 
 
 def _ends_as(*words):
@@ -68,3 +68,29 @@ def test_insults_in_context(spark):
                                            enumerate(texts)]), model)
     assert [r.score >= 0.5 for r in got.orderBy("doc_id").collect()] == [
         True, False, True, True, False]
+
+
+def test_texts_with_a_common_opening_are_examples_of_their_own(spark):
+    """Made-up documents below one header; every third holds a made-up insult."""
+    header = "Welcome to the message board of our town. Please read the rules first. "
+    rows = [(i, f"{header}{babble(i, 20)} {'you zonkhead' if i % 3 == 0 else 'good day'}",
+             None, None, None) for i in range(300)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)],
+                                   "doc_id long, toxic int")
+    model = learn_toxicity(documents(spark, rows), labels)
+    assert "zonkhead " in model.stems
+    got = score_toxicity(documents(spark, rows), model).collect()
+    assert {r.doc_id for r in got if r.score >= 0.5} == set(range(0, 300, 3))
+
+
+def test_copies_count_as_one_example(spark):
+    """Made-up documents: one clean text has many copies, one of them labelled toxic."""
+    rows = [(i, f"{babble(i, 20)} {'you zonkhead' if i % 3 == 0 else 'good day'}",
+             None, None, None) for i in range(300)]
+    copies = [(1000 + i, "A  zonkhead is\na fish." if i % 2 else "a zonkhead is a fish.",
+               None, None, None) for i in range(500)]
+    labels = spark.createDataFrame(
+        [(i, int(i % 3 == 0)) for i in range(300)] + [(1000 + i, int(i == 7)) for i in range(500)],
+        "doc_id long, toxic int")
+    model = learn_toxicity(documents(spark, rows + copies), labels)
+    assert "zonkhead " in model.stems
