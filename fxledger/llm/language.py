@@ -45,14 +45,23 @@ def learn_languages(docs: DataFrame, text_col: str = "text",
                     lang_col: str = "lang") -> LanguageSamples:
     """Draw the sample of each language from labelled documents.
 
-    Rows without language or letters are passed over.  Of each language, at most
-    ``SAMPLE_DOCS`` documents are used, chosen by a hash of their text; each task
-    narrows its rows down to that many before anything is shuffled.
+    Rows without language or letters are passed over.  Each document gives an excerpt
+    from a place that a hash of its text chooses, so that a common header or footer does
+    not stand for the language.  Of each language, at most ``SAMPLE_DOCS`` different
+    excerpts are used, chosen by their hash.
     """
     order = Window.partitionBy("lang").orderBy("chance", "part")
+    places = F.greatest(F.length("text") - SAMPLE_CHARS + 1, F.lit(1))
+    rest = F.expr("substring(text, place)")
+    # An excerpt begins with a letter: the next one, or the first of all if none follows.
+    part = [F.substring(F.regexp_replace(t, r"^\P{L}+", ""), 1, SAMPLE_CHARS)
+            for t in (rest, F.col("text"))]
     rows = (docs.select(F.col(lang_col).cast("string").alias("lang"),
-                        F.substring(F.col(text_col).cast("string"), 1, SAMPLE_CHARS).alias("part"))
-            .where(r"lang IS NOT NULL AND part RLIKE '\\p{L}'")
+                        F.col(text_col).cast("string").alias("text"))
+            .where("lang IS NOT NULL AND text IS NOT NULL")
+            .withColumn("place", (F.pmod(F.xxhash64("text"), places) + 1).cast("int"))
+            .select("lang", F.when(part[0] != "", part[0]).otherwise(part[1]).alias("part"))
+            .where("part != ''").distinct()
             .withColumn("chance", F.xxhash64("part"))
             .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= SAMPLE_DOCS)
             .select("lang", "part", "nth").collect())

@@ -8,7 +8,7 @@ from fxledger.llm.language import (
     predict_language,
 )
 from fxledger.llm import language
-from tests.llm.texts import documents, odd_rows
+from tests.llm.texts import babble, documents, odd_rows
 
 
 def _phrases(text, sample):
@@ -59,3 +59,18 @@ def test_nothing_to_learn_from(spark):
     samples = learn_languages(docs)
     assert predict_language(docs, samples).first().lang_pred == language.UNDETERMINED
     assert learn_languages(documents(spark, [])).languages == ()
+
+
+def test_a_common_header_does_not_stand_for_the_language(spark):
+    """Made-up documents: those of one language share a header, others begin with digits."""
+    header = "Header of every page in this language, the same for all. " * 4
+    rows = [(i, header + babble(i), "aa", None, None) for i in range(300)]
+    rows += [(i, "0123456789 " * 20 + babble(i, 9), "bb", None, None) for i in range(300, 310)]
+    rows += [(i, babble(1), "cc", None, None) for i in range(400, 900)]
+    rows += [(i, babble(i), "cc", None, None) for i in range(900, 950)]
+    samples = learn_languages(documents(spark, rows))
+    texts = dict(zip(*samples))
+    assert sorted(texts) == ["aa", "bb", "cc"]
+    words = {word for word in texts["aa"].split() if word.startswith("w")}
+    assert len(words) > 200
+    assert len(texts["cc"]) == 51 * (language.SAMPLE_CHARS + 1) - 1
