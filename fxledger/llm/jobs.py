@@ -107,5 +107,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the shard that it belongs to."""
-    return sharding.assign_shards(read(spark, folder, "documents"), SHARD_BYTES)
+    """Write all documents into shards, and return per document the shard that holds it."""
+    docs = read(spark, folder, "documents")
+    written = sharding.write_shards(docs, sharding.assign_shards(docs, SHARD_BYTES),
+                                    new_run_dir(spark, "shards"))
+    return sharding.read_shards(written)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from fxledger.sources.tables import shared_work_dir
 
+#: Files that the rows of a shard are dealt into, each written by one task.
+SHARD_FILES = 8
 
 def assign_shards(docs: DataFrame, max_bytes: int, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
@@ -52,15 +54,41 @@ def assign_shards(docs: DataFrame, max_bytes: int, id_col: str = "doc_id",
         depth += 1
 
 
-def write_shards(docs: DataFrame, shards: DataFrame, folder: str, id_col: str = "doc_id") -> None:
-    """Write ``docs`` as Parquet, with one folder and one task for each shard.
+def write_shards(docs: DataFrame, shards: DataFrame, folder: str,
+                 id_col: str = "doc_id") -> DataFrame:
+    """Write ``docs`` as Parquet with one folder for each shard; returns what they hold.
 
-    ``folder`` must not exist yet.  An empty shard name is written as ``all``.
+    ``folder`` must not exist yet.  An empty shard name is written as ``all``.  Rows find
+    their shard by the hash of their id, so only the few names are sent to them, and the
+    texts are moved once.  A shard has up to ``SHARD_FILES`` files.
     """
+    names = shards.select("shard", "depth").distinct().checkpoint()
+    depths = [r.depth for r in names.select("depth").distinct().collect()]
+    docs = docs.drop("shard")
+    code = F.xxhash64(docs[id_col].cast("long"))
+    prefixes = [F.substring(F.lpad(F.bin(code), 64, "0"), 1, d) for d in sorted(depths)]
     name = F.when(F.col("shard") == "", "all").otherwise(F.concat(F.lit("b"), "shard"))
-    place = shards.select(F.col("doc_id").alias("_id"), name.alias("shard")).distinct()
-    (docs.drop("shard").join(place, docs[id_col].cast("long").eqNullSafe(F.col("_id"))).drop("_id")
-     .repartition("shard").write.partitionBy("shard").parquet(folder))
+    # The names are no prefixes of each other, so each row meets exactly one.
+    placed = (docs.withColumn("shard", F.explode(F.array(*prefixes) if prefixes else
+                                                 F.array().cast("array<string>")))
+              .join(F.broadcast(names.select("shard")), "shard")
+              .withColumn("shard", name))
+    (placed.repartition("shard", F.pmod(F.xxhash64(*docs.columns), F.lit(SHARD_FILES)))
+     .write.partitionBy("shard").parquet(folder))
+    return docs.sparkSession.read.schema(docs.schema.add("shard", "string")).parquet(folder)
+
+
+def read_shards(written: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The columns of ``assign_shards``, from the rows that written shards hold."""
+    rows = written.select(
+        F.col(id_col).cast("long").alias("doc_id"),
+        F.coalesce(F.octet_length(F.col(text_col).cast("string")), F.lit(0)).cast("long")
+        .alias("n_bytes"),
+        F.when(F.col("shard") == "all", "").otherwise(F.expr("substring(shard, 2)"))
+        .alias("shard"))
+    sizes = rows.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))
+    return rows.join(F.broadcast(sizes), "shard").select(
+        "doc_id", "n_bytes", "shard", F.length("shard").alias("depth"), "shard_bytes")
 
 
 def _prefix(depth: int) -> Column:

@@ -1,4 +1,5 @@
-from fxledger.llm.sharding import assign_shards, write_shards
+from fxledger.llm import jobs
+from fxledger.llm.sharding import assign_shards, read_shards, write_shards
 from tests.llm.texts import babble, documents, odd_rows
 
 
@@ -39,3 +40,23 @@ def test_written_shards_hold_all_rows(spark, scratch):
     back = spark.read.parquet(f"{scratch}/shards")
     assert back.count() == 50
     assert back.select("shard").distinct().count() == shards.select("shard").distinct().count() > 3
+
+
+def test_read_back_as_assigned(spark, scratch):
+    rows = odd_rows([babble(i, 5 + i % 90) for i in range(200)]) + [
+        (7, "again", None, None, None), (None, "a", None, None, None), (None, None, None, None, None)]
+    for name, some, limit in (("many", rows, 3000), ("one", rows, 1 << 30), ("none", [], 5)):
+        docs = documents(spark, some)
+        shards = assign_shards(docs, limit)
+        written = write_shards(docs, shards, f"{scratch}/{name}")
+        assert sorted(map(str, written.drop("shard").collect())) == sorted(map(str, docs.collect()))
+        assert sorted(map(str, read_shards(written).collect())) == sorted(map(str, shards.collect()))
+
+
+def test_the_job_writes_the_texts(spark, scratch, monkeypatch):
+    documents(spark, [(i, babble(i), "en", "s", 1) for i in range(50)]).write.parquet(
+        f"{scratch}/documents.parquet")
+    monkeypatch.setattr(jobs, "new_run_dir", lambda spark, label: f"{scratch}/{label}")
+    assert jobs.document_shards(spark, scratch).count() == 50
+    texts = {r.text for r in spark.read.parquet(f"{scratch}/shards").collect()}
+    assert texts == {babble(i) for i in range(50)}
