@@ -15,6 +15,7 @@ from fxledger.llm import (
     decontaminate,
     exact_dedup,
     language,
+    mixture,
     near_dedup,
     sentence_pieces,
     sharding,
@@ -99,6 +100,11 @@ def token_files_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_token_files(files)
 
 
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many of its words go into a mix of all sources by weight."""
+    return mixture.mix_sources(read(spark, folder, "documents"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to web archives, and return what the archives hold."""
     index = web_archive.write_archives(read(spark, folder, "pages"),
