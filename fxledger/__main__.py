@@ -54,6 +54,8 @@ def main(argv: list[str] | None = None) -> int:
     files = sub.add_parser("job-csv", help="run it on three comma-separated files")
     for name in ("customers", "transactions", "rates", "output"):
         files.add_argument(name)
+    files.add_argument("--no-line-breaks", action="store_true",
+                       help="no value holds a line break: large files are read in parallel")
     for command in (job, files):
         command.add_argument("--rates-from", type=dt.date.fromisoformat,
                              default=reporting.RATE_REPORT_START,
@@ -71,7 +73,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName("fxledger").getOrCreate()
     if args.command in ("job", "job-csv"):
         inputs = (LedgerInputs(spark, args.folder) if args.command == "job" else
-                  DelimitedInputs(spark, args.customers, args.transactions, args.rates))
+                  DelimitedInputs(spark, args.customers, args.transactions, args.rates,
+                                  line_breaks=not args.no_line_breaks))
         result = batch_job.run_job(inputs, args.output, args.rates_from)
         for stage, count in result.stage_counts:
             print(f"{stage}\t{count}")

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxledger.functions.aggregates import money, money_total
+from fxledger.functions.aggregates import (
+    OWN_CURRENCY_DECIMAL,
+    money_total,
+    sum_totals,
+    total_value,
+)
 from fxledger.functions.calendar import month_label
 from fxledger.operators.cleanse import TRANSACTION_ORDER, parse_transactions
 from fxledger.operators.convert import convert_amounts
@@ -27,10 +32,10 @@ def month_end_revaluation(converted: DataFrame, clean_rates: DataFrame, outflow:
     everything that follows is bounded by the calendar.
     """
     booked = converted.filter(F.col("amount_in_eur").isNotNull())
-    amount = F.col("amount").try_cast("decimal(38,8)")
+    amount = F.col("amount")
     moved = booked.groupBy("currency", F.trunc("transaction_date", "MM").alias("month")).agg(
-        F.sum(F.when(F.col("transaction_type") == F.lit(outflow), -amount).otherwise(amount)
-              ).alias("position"),
+        money_total(F.when(F.col("transaction_type") == F.lit(outflow), -amount)
+                    .otherwise(amount), OWN_CURRENCY_DECIMAL).alias("position"),
         money_total(F.col("amount_in_eur")).alias("booked")).checkpoint()
     last_month = F.lit(moved.agg(F.max("month")).first()[0]).cast("date")
 
@@ -38,8 +43,8 @@ def month_end_revaluation(converted: DataFrame, clean_rates: DataFrame, outflow:
     until_next = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), last_month)
     held = moved.select(
         "currency", "month", until_next.alias("until"),
-        F.sum("position").over(by_month).alias("position"),
-        F.sum("booked").over(by_month).alias("booked"), F.lit(None).alias("quote"))
+        sum_totals(F.col("position"), by_month).alias("position"),
+        sum_totals(F.col("booked"), by_month).alias("booked"), F.lit(None).alias("quote"))
     held = held.withColumn("month", _months(F.col("month"), F.col("until"))).drop("until")
 
     usable = quote_pairs(clean_rates, target, base).filter("target_quote > 0 AND source_quote > 0")
@@ -54,8 +59,8 @@ def month_end_revaluation(converted: DataFrame, clean_rates: DataFrame, outflow:
     rate = F.col("quote.target_quote") / F.col("quote.source_quote")
     result = valued.select(
         month_label(F.col("month")).alias("month"), "currency",
-        F.col("position").cast("double").alias("position"),
-        F.col("booked").cast("double").alias("booked_eur"),
+        total_value(F.col("position")).alias("position"),
+        total_value(F.col("booked")).alias("booked_eur"),
         F.col("quote.effective_date").alias("rate_date"), rate.alias("month_end_rate"))
     return result.withColumn("value_eur", F.col("position") * F.col("month_end_rate")).withColumn(
         "gain_eur", F.round(F.col("value_eur") - F.col("booked_eur"), 2))
@@ -84,18 +89,19 @@ def monthly_total_restatements(raw_transactions: DataFrame, rates: DataFrame) ->
         "arrived", "entry.sign", F.to_date("entry.row.transaction_date").alias("transaction_date"),
         *[f"entry.row.{c}" for c in ("transaction_type", "currency", "amount")])
 
-    sign, amount = F.col("sign"), money(F.col("amount_in_eur"))
+    sign, amount = F.col("sign"), F.col("amount_in_eur")
     changes = convert_amounts(dated, rates).groupBy(
         "arrived", F.trunc("transaction_date", "MM").alias("month")).agg(
         F.sum(sign).alias("count"), F.sum(F.when(amount.isNotNull(), sign)).alias("converted"),
-        F.sum(F.when(sign > 0, amount).otherwise(-amount)).alias("change"))
+        money_total(F.when(sign > 0, amount).otherwise(-amount)).alias("change"))
 
     last_arrival = F.lit(raw_transactions.agg(F.max(arrived)).first()[0]).cast("date")
     by_arrival = Window.partitionBy("month").orderBy("arrived")
     until_next = F.coalesce(F.add_months(F.lead("arrived").over(by_arrival), -1), last_arrival)
     standing = changes.select(
         "month", "arrived", "change", until_next.alias("until"),
-        *[F.sum(c).over(by_arrival).alias(f"all_{c}") for c in ("count", "converted", "change")])
+        *[F.sum(c).over(by_arrival).alias(f"all_{c}") for c in ("count", "converted")],
+        sum_totals(F.col("change"), by_arrival).alias("all_change"))
     reported = standing.filter("all_count > 0").withColumn(
         "reported", _months(F.col("arrived"), F.col("until")))
     first = F.col("reported") == F.col("arrived")
@@ -103,7 +109,7 @@ def monthly_total_restatements(raw_transactions: DataFrame, rates: DataFrame) ->
         month_label(F.col("reported")).alias("reported_month"),
         month_label(F.col("month")).alias("month"),
         F.col("all_count").alias("transaction_count"),
-        F.when(F.col("all_converted") > 0, F.col("all_change")).cast("double").alias(
+        F.when(F.col("all_converted") > 0, total_value(F.col("all_change"))).alias(
             "total_amount_eur"),
-        F.when(first, F.coalesce(F.col("change").cast("double"), F.lit(0.0))).otherwise(0.0).alias(
+        F.when(first, F.coalesce(total_value(F.col("change")), F.lit(0.0))).otherwise(0.0).alias(
             "change_eur"))

@@ -13,29 +13,41 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxledger.functions.aggregates import money, money_sum, money_total
+from fxledger.functions.aggregates import (
+    OWN_CURRENCY_DECIMAL,
+    money_sum,
+    money_total,
+    sum_totals,
+    total_value,
+)
 from fxledger.functions.calendar import delay_micros, month_label, months_between_labels
+from fxledger.operators.enrich import lookup
 
 
-def monthly_country_summary(ledger: DataFrame, totals: dict[str, str] | None = None
-                            ) -> DataFrame:
+def monthly_country_summary(ledger: DataFrame, totals: dict[str, str] | None = None,
+                            customers: DataFrame | None = None) -> DataFrame:
     """Net EUR amount, transaction count and unique customers per month and country.
 
     Rows are first aggregated per (month, country, customer), which also makes
     the customers distinct; a second aggregate per (month, country) then
     counts them.  Both steps combine map-side.  ``totals`` names the sums and the amounts
     they add up, by default ``total_amount_eur`` of ``amount_in_eur``.
+
+    With ``customers`` the country comes from there and is looked up once a customer has
+    one row a month, so that a dominant account weighs no more than any other.
     """
     totals = totals or {"total_amount_eur": "amount_in_eur"}
+    known = ["country"] if customers is None else []
     per_customer = ledger.groupBy(
-        month_label(F.col("transaction_date")).alias("month"), "country",
-        "customer_id").agg(
+        month_label(F.col("transaction_date")).alias("month"), *known, "customer_id").agg(
         F.count("transaction_id").alias("n"),
         *[money_total(F.col(amount)).alias(name) for name, amount in totals.items()])
+    if customers is not None:
+        per_customer = lookup(per_customer, customers, "customer_id", ["country"])
     return per_customer.groupBy("month", "country").agg(
         F.count("customer_id").alias("unique_users"),
         F.sum("n").alias("transaction_count"),
-        *[F.sum(name).cast("double").alias(name) for name in totals],
+        *[total_value(sum_totals(F.col(name))).alias(name) for name in totals],
     )
 
 
@@ -58,19 +70,11 @@ def monthly_summary_approx(ledger: DataFrame, lg_config_k: int = 14) -> DataFram
 
 def monthly_inflow_outflow(ledger: DataFrame) -> DataFrame:
     """Per month and country: EUR inflow, outflow (as a positive number) and net."""
-    amount = money(F.col("amount_in_eur"))
-    zero = F.lit(0).cast("decimal(18,3)")
-    agg = ledger.groupBy(month_label(F.col("transaction_date")).alias("month"),
-                         "country").agg(
-        F.coalesce(F.sum(F.when(amount > 0, amount)), zero).alias("inflow"),
-        F.coalesce(F.sum(F.when(amount < 0, -amount)), zero).alias("outflow"),
-    )
-    return agg.select(
-        "month", "country",
-        F.col("inflow").cast("double").alias("inflow_eur"),
-        F.col("outflow").cast("double").alias("outflow_eur"),
-        (F.col("inflow") - F.col("outflow")).cast("double").alias("net_eur"),
-    )
+    amount = F.col("amount_in_eur")
+    return ledger.groupBy(month_label(F.col("transaction_date")).alias("month"), "country").agg(
+        *[F.coalesce(money_sum(part), F.lit(0.0)).alias(name) for name, part in (
+            ("inflow_eur", F.when(amount > 0, amount)),
+            ("outflow_eur", F.when(amount < 0, -amount)), ("net_eur", amount))])
 
 
 def daily_country_net_flow(ledger: DataFrame) -> DataFrame:
@@ -86,11 +90,10 @@ def daily_country_net_flow(ledger: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("country").orderBy("transaction_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    zero = F.lit(0).cast("decimal(18,3)")
     return daily.select(
         "transaction_date", "country", "transaction_count",
-        F.col("net").cast("double").alias("net_amount_eur"),
-        F.sum(F.coalesce(F.col("net"), zero)).over(w).cast("double").alias(
+        total_value(F.col("net")).alias("net_amount_eur"),
+        F.coalesce(total_value(sum_totals(F.col("net"), w)), F.lit(0.0)).alias(
             "cumulative_net_eur"),
     )
 
@@ -100,7 +103,7 @@ def monthly_summary_by_currency(converted: DataFrame) -> DataFrame:
     return converted.groupBy(month_label(F.col("transaction_date")).alias("month"),
                              "currency").agg(
         F.count(F.lit(1)).alias("transaction_count"),
-        F.sum(F.col("amount").try_cast("decimal(38,8)")).cast("double").alias("amount_total"),
+        money_sum(F.col("amount"), OWN_CURRENCY_DECIMAL).alias("amount_total"),
         F.count("amount_in_eur").alias("converted_count"),
         money_sum(F.col("amount_in_eur")).alias("total_amount_eur"),
     )
@@ -121,7 +124,7 @@ def monthly_summary_by_demographic(ledger: DataFrame, clean_customers: DataFrame
     return joined.groupBy("month", "customer_gender", "age_band").agg(
         F.count("customer_id").alias("unique_users"),
         F.sum("n").alias("transaction_count"),
-        F.sum("total").cast("double").alias("total_amount_eur"),
+        total_value(sum_totals(F.col("total"))).alias("total_amount_eur"),
     )
 
 
@@ -178,16 +181,17 @@ def customer_retention_cohorts(transactions: DataFrame) -> DataFrame:
         "customers")
 
 
-def customer_lifetime_totals(ledger: DataFrame) -> DataFrame:
-    """Per customer: counts, net EUR flow and first and last dates."""
-    return ledger.groupBy("customer_id").agg(
-        F.max("country").alias("country"),
+def customer_lifetime_totals(converted: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer: country, counts, net EUR flow and first and last dates."""
+    totals = converted.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.count("amount_in_eur").alias("converted_count"),
         money_sum(F.col("amount_in_eur")).alias("net_amount_eur"),
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
     )
+    return lookup(totals, customers, "customer_id", ["country"]).select(
+        "customer_id", "country", *totals.columns[1:])
 
 
 def customer_gap_stats(intervals: DataFrame) -> DataFrame:
@@ -203,25 +207,24 @@ def customer_gap_stats(intervals: DataFrame) -> DataFrame:
     )
 
 
-def top_customers_by_volume(ledger: DataFrame, k: int = 10) -> DataFrame:
+def top_customers_by_volume(converted: DataFrame, customers: DataFrame, k: int = 10
+                            ) -> DataFrame:
     """The ``k`` customers with the largest total absolute EUR volume.
 
     Volumes are aggregated per customer, then Spark's top-k (a bounded heap per
-    partition) picks the ``k`` largest; only those ``k`` rows are ranked.
+    partition) picks the ``k`` largest; only those ``k`` rows are ranked and looked up.
     """
-    volumes = ledger.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.max("country").alias("country"),
-        F.sum(F.abs(money(F.col("amount_in_eur")))).alias("volume"),
+    volumes = converted.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        money_total(F.abs("amount_in_eur")).alias("total"),
         F.count(F.lit(1)).alias("transaction_count"),
-    ).filter(F.col("volume").isNotNull())
-    top = volumes.orderBy(F.col("volume").desc(), F.col("customer_id").asc()).limit(k)
-    w = Window.orderBy(F.col("volume").desc(), F.col("customer_id").asc())
-    return top.select(
-        F.row_number().over(w).cast("int").alias("volume_rank"),
-        "customer_id", "country",
-        F.col("volume").cast("double").alias("volume_eur"),
-        "transaction_count",
-    )
+    ).withColumn("volume_eur", total_value(F.col("total"))).filter("volume_eur IS NOT NULL")
+    # Doubles of large volumes can be equal where the exact parts are not.
+    order = [F.col("volume_eur").desc(), F.col("total.exact").desc(), F.col("customer_id").asc()]
+    top = volumes.orderBy(*order).limit(k).select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("volume_rank"),
+        "customer_id", "volume_eur", "transaction_count")
+    return lookup(top, customers, "customer_id", ["country"]).select(
+        "volume_rank", "customer_id", "country", "volume_eur", "transaction_count")
 
 
 def first_rows(df: DataFrame, n: int = 20, order: str = "transaction_id") -> DataFrame:

@@ -76,17 +76,23 @@ class LedgerInputs:
 
 
 class DelimitedInputs(LedgerInputs):
-    """The same tables from three delimited files (or folders of them) with headers."""
+    """The same tables from three delimited files (or folders of them) with headers.
+
+    With ``line_breaks=False`` large files are read by many tasks; no value may hold a
+    line break then.
+    """
 
     def __init__(self, spark: SparkSession, customers: str, transactions: str, rates: str,
-                 sep: str = ","):
+                 sep: str = ",", line_breaks: bool = True):
         super().__init__(spark, "")
         self.paths = {"customers_raw": customers, "transactions_raw": transactions,
                       "exchange_rates_raw": rates}
         self.sep = sep
+        self.line_breaks = line_breaks
 
     def _read(self, name: str) -> DataFrame:
-        return read_by_header(self.spark, self.paths[name], RAW_SCHEMAS[name], self.sep)
+        return read_by_header(self.spark, self.paths[name], RAW_SCHEMAS[name], self.sep,
+                              self.line_breaks)
 
     @cached_property
     def raw_customers(self) -> DataFrame:

@@ -31,7 +31,8 @@ def monthly_country_summary(spark: SparkSession, folder: str) -> DataFrame:
     The report is also published as the session view ``monthly_country_summary``
     for reporting tools.
     """
-    out = reports.monthly_country_summary(LedgerInputs(spark, folder).booked)
+    inputs = LedgerInputs(spark, folder)
+    out = reports.monthly_country_summary(inputs.converted, customers=inputs.customers)
     out.createOrReplaceTempView("monthly_country_summary")
     return out
 
@@ -101,7 +102,8 @@ def amount_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_lifetime_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer: transaction count, converted count, net EUR flow, first and last dates."""
-    return reports.customer_lifetime_totals(LedgerInputs(spark, folder).booked)
+    inputs = LedgerInputs(spark, folder)
+    return reports.customer_lifetime_totals(inputs.converted, inputs.customers)
 
 
 def customer_gap_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +115,8 @@ def customer_gap_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_customers_by_volume(spark: SparkSession, folder: str) -> DataFrame:
     """The ten customers with the largest total absolute EUR volume, ranked."""
-    return reports.top_customers_by_volume(LedgerInputs(spark, folder).booked, 10)
+    inputs = LedgerInputs(spark, folder)
+    return reports.top_customers_by_volume(inputs.converted, inputs.customers, 10)
 
 
 def first_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,14 +23,19 @@ VIEW_NAMES = {
 }
 
 # Monthly net EUR, transactions and unique customers per country, over a ledger view.
+# Amounts that the decimal cannot hold are added up as doubles.
 MONTHLY_SUMMARY_VIEW_SQL = """
-SELECT date_format(transaction_date, 'yyyy-MM') AS month,
-       country,
-       count(DISTINCT customer_id) AS unique_users,
-       count(transaction_id) AS transaction_count,
-       CAST(sum(CAST(amount_in_eur AS DECIMAL(18,3))) AS DOUBLE) AS total_amount_eur
-FROM IDENTIFIER(:view)
-GROUP BY ALL
+SELECT month, country, unique_users, transaction_count,
+       coalesce(exact + beyond, exact, beyond) AS total_amount_eur
+FROM (SELECT date_format(transaction_date, 'yyyy-MM') AS month,
+             country,
+             count(DISTINCT customer_id) AS unique_users,
+             count(transaction_id) AS transaction_count,
+             CAST(sum(TRY_CAST(amount_in_eur AS DECIMAL(30,3))) AS DOUBLE) AS exact,
+             sum(CASE WHEN TRY_CAST(amount_in_eur AS DECIMAL(30,3)) IS NULL
+                 THEN amount_in_eur END) AS beyond
+      FROM IDENTIFIER(:view)
+      GROUP BY ALL)
 """
 
 # Step-by-step percent change of each base rate over a date window, over a rate view.

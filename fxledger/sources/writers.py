@@ -103,11 +103,15 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|", header: bool = Tru
 
 
 def read_delimited(spark: SparkSession, path: str, schema, sep: str = "|",
-                   header: bool = True) -> DataFrame:
+                   header: bool = True, line_breaks: bool = True) -> DataFrame:
     """Read delimited text written by ``write_delimited`` with a declared schema.
 
     An empty field reads as NULL and a quoted empty field as an empty text.  Files whose
     header differs from the schema are an error.
+
+    Values may hold line breaks, so each file is read from its beginning by one task.
+    Where none does, say so with ``line_breaks=False``: a large file is then read in
+    parts by many tasks.  A value with a line break is an error in that case.
     """
     # The reader reports an unquoted empty field as this text, and takes that for NULL.
     # It is new for each call, so that no value can be equal to it.
@@ -116,7 +120,7 @@ def read_delimited(spark: SparkSession, path: str, schema, sep: str = "|",
             .option("sep", sep)
             .option("header", header)
             .option("escape", '"')
-            .option("multiLine", True)
+            .option("multiLine", line_breaks)
             .option("emptyValue", "")
             .option("nullValue", empty_field)
             .option("enforceSchema", not header)
@@ -126,12 +130,12 @@ def read_delimited(spark: SparkSession, path: str, schema, sep: str = "|",
             .csv(path))
 
 
-def read_by_header(spark: SparkSession, path: str, schema: StructType, sep: str = ","
-                   ) -> DataFrame:
+def read_by_header(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
+                   line_breaks: bool = True) -> DataFrame:
     """The columns of ``schema`` from delimited text, found by the names in its header.
 
     Their order does not matter, and other columns are left out.  A missing column or a
-    value of another type is an error.
+    value of another type is an error.  ``line_breaks`` is as in ``read_delimited``.
     """
     names = spark.read.option("header", True).option("sep", sep).option("escape", '"').csv(
         path).columns
@@ -140,4 +144,5 @@ def read_by_header(spark: SparkSession, path: str, schema: StructType, sep: str
         raise ValueError(f"{path} has no column {', '.join(missing)}")
     types = {field.name: field.dataType for field in schema}
     found = StructType([StructField(n, types.get(n, StringType()), True) for n in names])
-    return read_delimited(spark, path, found, sep).select(*schema.fieldNames())
+    return read_delimited(spark, path, found, sep, line_breaks=line_breaks).select(
+        *schema.fieldNames())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fxledger.plans import batch_job
 from fxledger.plans.inputs import DelimitedInputs, LedgerInputs
-from fxledger.sources import LEDGER, TRANSACTIONS_RAW
+from fxledger.sources import LEDGER, TRANSACTIONS_RAW, read_transactions
 from fxledger.sources.writers import read_delimited, write_delimited
 from tests.compare import diff, spark_rows
 
@@ -37,6 +37,26 @@ def test_delimited_round_trip_is_lossless(spark, scratch, sep):
     assert [r for r in back.collect() if r["transaction_id"] == 1][0]["amount"] == ""
 
 
+def test_a_large_file_is_read_by_many_tasks(spark, data_dir, scratch):
+    raw, path = read_transactions(spark, f"{data_dir}/sf0.01"), f"{scratch}/feed"
+    write_delimited(raw, path, sep=",")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512k")
+    try:
+        whole = read_delimited(spark, path, TRANSACTIONS_RAW, ",")
+        parts = read_delimited(spark, path, TRANSACTIONS_RAW, ",", line_breaks=False)
+        assert whole.rdd.getNumPartitions() == 1 and parts.rdd.getNumPartitions() > 4
+        assert parts.exceptAll(raw).isEmpty() and parts.count() == raw.count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_unannounced_line_breaks_are_an_error(spark, scratch):
+    write_delimited(odd_feed(spark), f"{scratch}/feed")  # holds values with line breaks
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_delimited(spark, f"{scratch}/feed", TRANSACTIONS_RAW, line_breaks=False).collect()
+
+
 def test_delimited_write_refuses_an_existing_target(spark, scratch):
     path = os.path.join(scratch, "out")
     write_delimited(odd_feed(spark), path)
