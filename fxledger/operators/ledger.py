@@ -21,12 +21,15 @@ LEDGER_COLUMNS = ["transaction_id", "transaction_date", "customer_id", "country"
                   "amount_in_eur", "valid_from", "valid_to", "last_transaction"]
 
 
-def dated_transactions(clean_transactions: DataFrame) -> DataFrame:
-    """The columns of clean transactions the ledger needs, dated by calendar day."""
+def dated_transactions(clean_transactions: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The columns of clean transactions the ledger needs, dated by calendar day.
+
+    ``extra`` columns are kept too.
+    """
     return clean_transactions.select(
         "transaction_id", "customer_id",
         F.to_date("transaction_date").alias("transaction_date"),
-        "transaction_type", "currency", "amount")
+        "transaction_type", "currency", "amount", *extra)
 
 
 def build_ledger(clean_transactions: DataFrame, clean_customers: DataFrame,

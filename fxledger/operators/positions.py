@@ -12,9 +12,8 @@ from fxledger.functions.aggregates import (
     total_value,
 )
 from fxledger.functions.calendar import month_label
-from fxledger.operators.cleanse import TRANSACTION_ORDER, parse_transactions
 from fxledger.operators.convert import convert_amounts
-from fxledger.operators.dedup import keep_first
+from fxledger.operators.known import preferred_versions
 from fxledger.operators.rates import quote_pairs
 
 
@@ -75,13 +74,7 @@ def monthly_total_restatements(raw_transactions: DataFrame, rates: DataFrame) ->
     is read once and not once for every month of arrival.
     """
     arrived = F.trunc("ingested_at", "MM")
-    kept = keep_first(parse_transactions(raw_transactions).withColumn("arrived", arrived),
-                      ["transaction_id", "arrived"], TRANSACTION_ORDER)
-    so_far = Window.partitionBy("transaction_id").orderBy("arrived")
-    preferred = kept.withColumn("best", F.min(F.struct(*TRANSACTION_ORDER)).over(so_far))
-    changed = preferred.withColumn("old", F.lag("best").over(so_far)).filter(
-        ~F.col("best").eqNullSafe(F.col("old")))
-    entries = changed.select("arrived", F.explode(F.array_compact(F.array(
+    entries = preferred_versions(raw_transactions, arrived).select("arrived", F.explode(F.array_compact(F.array(
         F.struct(F.lit(1).alias("sign"), F.col("best").alias("row")),
         F.when(F.col("old").isNotNull(),
                F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row")))))).alias("entry"))

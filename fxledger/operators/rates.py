@@ -307,3 +307,32 @@ def carried_forward_rates(cross: DataFrame) -> DataFrame:
     return days.select(F.col("__day").alias("effective_date"), "from_currency",
                        "to_currency", "rate", *extra,
                        F.col("effective_date").alias("quote_date"))
+
+
+def best_paths(clean_rates: DataFrame, target: str = "EUR") -> DataFrame:
+    """Per day, the rate into ``target`` over the shortest chain of quotes, of all bases.
+
+    A quote converts both ways.  Of chains with equally few ``steps`` the one with the
+    highest rate counts; ``path`` names its currencies.  Each round goes one step further
+    from the currencies last reached, so a day costs at most its quotes times its steps.
+    """
+    quotes = clean_rates.filter("effective_date IS NOT NULL AND rate > 0").select(
+        "effective_date", F.col("from_currency").alias("start"), F.col("to_currency").alias("end"),
+        F.col("rate").alias("hop"))
+    hops = quotes.unionByName(quotes.select(
+        "effective_date", F.col("end").alias("start"), F.col("start").alias("end"),
+        (1 / F.col("hop")).alias("hop"))).checkpoint()
+    reached = latest = hops.filter(F.col("start") == target).select(
+        "effective_date", F.col("start").alias("from_currency"), F.lit(0).alias("steps"),
+        F.lit(1.0).alias("rate"), F.lit(target).alias("path")).distinct().checkpoint()
+    while not latest.isEmpty():
+        further = hops.join(latest.withColumnRenamed("from_currency", "end"),
+                            ["effective_date", "end"]).select(
+            "effective_date", F.col("start").alias("from_currency"), F.col("steps") + 1,
+            F.col("rate") * F.col("hop"), F.concat_ws(">", "start", "path")).toDF(*reached.columns)
+        latest = further.join(reached, ["effective_date", "from_currency"], "left_anti").groupBy(
+            "effective_date", "from_currency", "steps").agg(
+            F.max(F.struct("rate", "path")).alias("best")).select(
+            "effective_date", "from_currency", "steps", "best.*").checkpoint()
+        reached = reached.unionByName(latest)
+    return reached

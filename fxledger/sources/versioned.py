@@ -60,14 +60,20 @@ def read_version(spark: SparkSession, path: str, schema: StructType,
 
 
 def read_latest(spark: SparkSession, path: str, schema: StructType,
-                keys: Sequence[str]) -> DataFrame:
+                keys: Sequence[str], before: int | None = None) -> DataFrame:
     """Per key, the row of the newest version that has one.
 
-    A version holds at most one row of a key.  The choice is a group limit, made in each
-    task before the shuffle; a table of one version needs none.
+    With ``before``, only versions older than that count; there may be none.  A version
+    holds at most one row of a key.  The choice is a group limit, made in each task before
+    the shuffle; a table of one version needs none.
     """
+    counting = [v for v in versions(spark, path) if before is None or v < before]
+    if before is not None and not counting:
+        return spark.createDataFrame([], schema)
     rows = read_versions(spark, path, schema)
-    if len(versions(spark, path)) > 1:
+    if before is not None:
+        rows = rows.filter(F.col(VERSION) < before)
+    if len(counting) > 1:
         newest = Window.partitionBy(*keys).orderBy(F.col(VERSION).desc())
         rows = rows.withColumn("__rank", F.row_number().over(newest)).filter("__rank = 1")
     return rows.select(*schema.fieldNames())
