@@ -113,7 +113,7 @@ def customer_quality_report(raw_customers: DataFrame) -> DataFrame:
     row_issues = _issue_rows(raw_customers, "customer_id", [
         ("missing_id", F.col("customer_id").isNull()),
         ("missing_country", country.isNull() | is_blank_text(country)),
-        ("untrimmed_country", country.rlike(r"^[ \t\r\n]|[ \t\r\n]$")),
+        ("untrimmed_country", country.rlike(r"^[ \t\r\n]|[ \t\r\n]\z")),
         ("age_out_of_range", age.isNotNull() & ((age < 18) | (age > 120))),
         ("unknown_gender", gender.isNotNull() & ~gender.isin("Female", "Male", "Other")),
     ], "customer_id")

@@ -29,8 +29,8 @@ def feed_streams(spark: SparkSession, folder: str) -> FeedStreams:
 
 
 def stream_dedup_first_arrival(spark: SparkSession, folder: str) -> DataFrame:
-    """Each transaction id once, as first delivered, appended as the feed streams in."""
-    return spark.read.parquet(feed_streams(spark, folder).dedup_first_arrival())
+    """Each transaction id once, as first delivered, kept up to date as the feed streams in."""
+    return feed_streams(spark, folder).dedup_first_arrival()
 
 
 def stream_transaction_ledger(spark: SparkSession, folder: str) -> DataFrame:

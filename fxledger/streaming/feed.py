@@ -5,14 +5,18 @@ streaming queries of one deployment: every query keeps its progress in its own
 checkpoint under one shared folder, so a stopped query resumes where it left
 off without loss or repeats.
 
-* The first-arrival table is written by ``foreachBatch``: each micro-batch
-  keeps the earliest-arrived row per transaction id, then drops ids already
-  stored.  A batch replayed after a failure therefore adds nothing twice.
+* The first-arrival table follows Spark's state, which holds the first row of each
+  transaction id.  A row that turns out to come before the stored one takes its place, so
+  it does not matter how the feed is cut into batches, and stored rows are not read again.
+  Use the RocksDB state store for feeds whose rows do not fit the executors' memory.
+* The converted feed (``stream_transaction_ledger``) is written by ``foreachBatch``: each
+  micro-batch keeps the earliest-arrived row per transaction id, drops ids already stored
+  and converts the rest at static cross rates.  A batch replayed after a failure therefore
+  adds nothing twice.  Rows are only ever appended, so that the aggregates below can read
+  the table as a stream; of rows that tie on their arrival, the earlier batch's stays.
   The stored ids are read by column (Parquet pruning) and semi-joined against
   the batch's ids, broadcast after a size check, so the stored table is never
   shuffled.
-* The converted feed (``stream_transaction_ledger``) is the same step with the
-  EUR conversion applied before the write, joined to static cross rates.
 * The customer's country is attached in the same step, as a join of one batch that
   adaptive execution can split, so no stateful query has to join by customer.
 * Aggregates (monthly totals, daily windows, balances) read the converted
@@ -78,6 +82,7 @@ STORED_FEED = StructType([*CONVERTED_FEED.fields, StructField("country", StringT
 
 #: Keys and columns of the result tables.
 RESULTS = {
+    "first_arrival": (["transaction_id"], TRANSACTIONS_RAW),
     "monthly_totals": (["month", "country"], StructType([
         StructField("month", StringType(), True),
         StructField("country", StringType(), True),
@@ -194,25 +199,17 @@ class FeedStreams:
 
     # -- first arrival and converted feed ---------------------------------
 
-    def dedup_first_arrival(self) -> str:
-        """Append each transaction id once, as first delivered, to ``first_arrival``."""
-        table = self.path("first_arrival")
+    def dedup_first_arrival(self) -> DataFrame:
+        """Keep each transaction id once, as first delivered, in ``first_arrival``.
 
-        self._store_unseen("first_arrival", table, lambda rows: rows)
-        return table
-
-    def _store_unseen(self, name: str, table: str,
-                      change: Callable[[DataFrame], DataFrame]) -> None:
-        """Append each transaction id that ``table`` lacks, as ``change`` returns it."""
-        def step(batch: DataFrame, batch_id: int) -> None:
-            rows = first_arrivals(batch).persist()  # read twice: for its ids and whole
-            try:
-                change(unseen(batch.sparkSession, rows, table)).write.mode("append").parquet(
-                    table)
-            finally:
-                rows.unpersist()
-
-        self._run(self._feed().writeStream.foreachBatch(step), name)
+        Rows that tie on ``ingested_at`` are settled as in ``first_arrivals``.
+        """
+        rest = [c for c in TRANSACTIONS_RAW.fieldNames()
+                if c not in ("transaction_id", "ingested_at")]
+        first = self._feed().groupBy("transaction_id").agg(
+            F.min(F.struct("ingested_at", *rest)).alias("first")).select(
+            "transaction_id", "first.*")
+        return self._keep_latest(first, "first_arrival")
 
     def transaction_ledger(self) -> str:
         """Append each transaction id once, converted to EUR, to ``converted_feed``."""
@@ -231,7 +228,15 @@ class FeedStreams:
                         "customer_id", "country"), "customer_id", "left")
             return converted.select(*STORED_FEED.fieldNames())
 
-        self._store_unseen("converted_feed", table, change)
+        def step(batch: DataFrame, batch_id: int) -> None:
+            rows = first_arrivals(batch).persist()  # read twice: for its ids and whole
+            try:
+                change(unseen(batch.sparkSession, rows, table)).write.mode("append").parquet(
+                    table)
+            finally:
+                rows.unpersist()
+
+        self._run(self._feed().writeStream.foreachBatch(step), "converted_feed")
         return table
 
     # -- aggregates over the converted feed -------------------------------
@@ -350,12 +355,8 @@ class FeedStreams:
 
         Where no quote has landed yet, ``rate`` and ``amount_in_eur`` are NULL.
         """
-        table = self.path("first_arrival")
-        rows = (self.spark.read.schema(TRANSACTIONS_RAW).parquet(table)
-                if path_exists(self.spark, table)
-                else self.spark.createDataFrame([], TRANSACTIONS_RAW))
         rates = broadcast_if_small(self.cross_rates(), MAX_BROADCAST_RATE_ROWS)
-        return convert_feed(rows, rates)
+        return convert_feed(self.read("first_arrival"), rates)
 
     # -- late-arrival split -------------------------------------------------
 

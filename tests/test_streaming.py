@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fxledger.operators import rates
 from fxledger.plans.inputs import LedgerInputs
+from fxledger.sources import TRANSACTIONS_RAW
 from fxledger.streaming import FeedStreams
 from tests.compare import diff, spark_rows
 
@@ -42,9 +43,8 @@ def test_first_arrival_survives_a_restart(spark, landing, scratch):
     streams = FeedStreams(spark, src, work)
     streams.dedup_first_arrival()
     _land(raw.filter(~early), src, "part2")
-    table = FeedStreams(spark, src, work).dedup_first_arrival()
     FeedStreams(spark, src, work).dedup_first_arrival()
-    got = spark.read.parquet(table)
+    got = FeedStreams(spark, src, work).dedup_first_arrival()
     assert got.count() == raw.select("transaction_id").distinct().count()
     from fxledger.operators.dedup import keep_first
 
@@ -52,6 +52,18 @@ def test_first_arrival_survives_a_restart(spark, landing, scratch):
     assert not diff(spark_rows(got), spark_rows(want))
 
 
+@pytest.mark.parametrize("cuts", [[3], [1, 1, 1], [2, 1], [1, 2]])
+def test_first_arrival_does_not_depend_on_how_the_feed_is_cut(spark, scratch, cuts):
+    at = dt.datetime(2023, 1, 1)
+    rows = [(1, 5, at, "in", "EUR", "2", None, at), (1, 5, at, "in", "EUR", "1", None, at),
+            (1, 5, at, "in", "EUR", "0", None, at + dt.timedelta(seconds=1))]
+    for i, size in enumerate(cuts):
+        part, rows = rows[:size], rows[size:]
+        _land(spark.createDataFrame(part, TRANSACTIONS_RAW), f"{scratch}/landing", f"part{i}")
+        got = FeedStreams(spark, f"{scratch}/landing", f"{scratch}/work").dedup_first_arrival()
+    assert [(r.transaction_id, r.amount) for r in got.collect()] == [(1, "1")]
+
+
 def test_balances_and_totals_count_each_id_once(spark, data_dir, landing, scratch):
     raw, early, src = landing
     inputs = LedgerInputs(spark, f"{data_dir}/sf0.001")
@@ -116,7 +128,7 @@ def test_continuous_trigger_keeps_running_until_stopped(spark, landing, scratch)
     finally:
         for q in s.queries:
             q.stop()
-    got = spark.read.parquet(s.path("first_arrival"))
+    got = s.read("first_arrival")
     assert got.count() == raw.select("transaction_id").distinct().count()
 
 
