@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.llm.batches import binary, id_and_text, pieces
+from fxledger.llm.rows import drop_rows, number_rows
 
 #: Words of a passage that counts as leaked.
 PASSAGE_WORDS = 10
@@ -47,7 +48,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
 
     The benchmark is sent to the tasks in parts of ``PASS_BYTES``, so the documents
     are not shuffled.  Beyond one part, the documents are read once for each, and the
-    findings are put together by id (rows that repeat an id then become one).
+    findings are put together row by row.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_id_col).cast("string").alias("item_id"),
@@ -55,29 +56,32 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
                              .alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // PASS_BYTES
+    numbered, row = (docs, id_col) if parts == 1 else number_rows(docs)
     found = None
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
         index = spark.sparkContext.broadcast(PassageIndex(chosen.toLocalIterator()))
-        hits = id_and_text(docs, id_col, text_col).mapInArrow(_scan(index), _FOUND)
+        hits = id_and_text(numbered, row, text_col).mapInArrow(_scan(index), _FOUND)
         found = hits if found is None else found.unionByName(hits)
     if parts > 1:
         found = (found.groupBy("doc_id")
                  .agg(F.max("n_words").alias("n_words"),
                       F.flatten(F.collect_list("spans")).alias("spans"),
                       F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")))
+        ids = numbered.select(F.col(row).alias("row"), F.col(id_col).cast("long").alias("id"))
+        found = found.join(ids, F.col("doc_id") == F.col("row")).select(
+            F.col("id").alias("doc_id"), "n_words", "spans", "items")
     return found.withColumn("items", F.sort_array("items"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame,
                       text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without any benchmark passage, with all their columns.
+    """The rows of ``docs`` without any benchmark passage, with all their columns."""
+    def found(numbered: DataFrame, row: str) -> DataFrame:
+        hits = benchmark_hits(numbered, benchmark, row, text_col)
+        return hits.where(F.size("spans") > 0).select("doc_id")
 
-    Rows that repeat an id, or have none, stand for one document and go together.
-    """
-    found = (benchmark_hits(docs, benchmark, id_col, text_col).where(F.size("spans") > 0)
-             .select(F.col("doc_id").alias("_found")).distinct())
-    return docs.join(found, docs[id_col].cast("long").eqNullSafe(F.col("_found")), "left_anti")
+    return drop_rows(docs, found)
 
 
 def words_inside(spans: str = "spans"):

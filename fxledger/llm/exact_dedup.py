@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.llm.batches import NO_ID, id_and_text, ids_array, ids_of
+from fxledger.llm.rows import keep_first_of_groups
 from fxledger.sources.tables import shared_work_dir
 
 #: Leading characters that order the texts; the digest of the whole text breaks
@@ -68,15 +69,15 @@ def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id",
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose document stays, with all their columns.
+    """One row of ``docs`` for each different text, with all its columns.
 
-    Rows that repeat an id stand for one document and stay or go together.
+    Of rows with equal texts that with the smallest id stays; see ``rows`` for missing and
+    repeated ids.
     """
-    marked = mark_exact_copies(docs, id_col, text_col)
-    dropped = (marked.groupBy(F.col("doc_id").alias("_dropped"))
-               .agg(F.max("kept").alias("_kept")).where("NOT _kept"))
-    return docs.join(dropped, docs[id_col].cast("long").eqNullSafe(F.col("_dropped")),
-                     "left_anti")
+    def groups(numbered: DataFrame, row: str) -> DataFrame:
+        return mark_exact_copies(numbered, row, text_col).select("doc_id", "keep_id")
+
+    return keep_first_of_groups(docs, groups, id_col)
 
 
 def _runs_of_equal_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -94,12 +94,16 @@ def keep_identified(docs: DataFrame, samples: LanguageSamples,
     if not samples.languages:
         return docs.where(F.col(text_col).rlike(r"\p{L}"))
 
+    # Plain names on the way through Python, which cannot take every name.
+    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    text = plain.columns[docs.columns.index(text_col)]
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parser = _parser(samples)
-        for batch in pieces(batches, text_col):
-            found, _ = parser.classify([t or "" for t in batch.column(text_col).to_pylist()])
+        for batch in pieces(batches, text):
+            found, _ = parser.classify([t or "" for t in batch.column(text).to_pylist()])
             yield batch.filter(pa.array([lang != UNDETERMINED for lang in found], pa.bool_()))
-    return docs.mapInArrow(keep, docs.schema)
+    return plain.mapInArrow(keep, plain.schema).toDF(*docs.columns)
 
 
 def _predictor(samples: LanguageSamples):

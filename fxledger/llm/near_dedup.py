@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from fxledger.llm.batches import binary, id_and_text, pieces
 from fxledger.llm.components import connected_components
 from fxledger.llm.golay import decode
+from fxledger.llm.rows import keep_first_of_groups
 from fxledger.sources.tables import shared_work_dir
 
 #: Words in a shingle, and seed of its XXH64 hash.
@@ -60,14 +61,14 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their component, all columns kept.
+    """One row of ``docs`` for each group of near copies, with all its columns.
 
-    Rows that repeat an id, or have none, stand for one document: all stay if one does.
+    The row with the smallest id stays; see ``rows`` for missing and repeated ids.
     """
-    found = near_copies(docs, id_col, text_col)
-    kept = (found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("_kept")).distinct())
-    return docs.join(kept, docs[id_col].cast("long").eqNullSafe(F.col("_kept")), "left_semi")
+    def groups(numbered: DataFrame, row: str) -> DataFrame:
+        return near_copies(numbered, row, text_col).select("doc_id", "component_id")
+
+    return keep_first_of_groups(docs, groups, id_col)
 
 
 def simhash(text: bytes) -> int:

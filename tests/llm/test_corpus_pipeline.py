@@ -1,3 +1,5 @@
+from pyspark.sql.types import StructType
+
 import corpus_pipeline
 from tests.llm.texts import babble, documents
 
@@ -29,4 +31,27 @@ def test_odd_tables(spark, scratch):
         documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
         spark.createDataFrame([(None, None)], "item_id long, text string").write.parquet(
             f"{folder}/benchmark.parquet")
-        assert corpus_pipeline.run(spark, folder).count() == len(rows) / 2
+        assert corpus_pipeline.run(spark, folder).count() == len(rows) / 4  # one "a"
+
+
+def test_filters_decide_by_row(spark, scratch):
+    """A delivery loaded twice, documents without id, and columns of any name."""
+    passage = babble(77, 12)
+    texts = [(3, babble(1, 80)), (2, babble(1, 80)), (None, babble(2, 80)), (None, babble(3, 80)),
+             (None, f"{babble(4, 80)} {passage}"), (9, babble(5, 80))]
+    names = ["doc_id", "text", "lang", "source", "row", "_dropped", "_kept", "_found", "a.b `c`"]
+    rows = [(i, t, "en", "s", *range(5)) for i, t in texts] * 2
+    types = ["long", "string", "string", "string", *["long"] * 5]
+    schema = StructType()
+    for name, kind in zip(names, types):
+        schema = schema.add(name, kind)
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(
+        f"{scratch}/benchmark.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, docs, scratch).write.parquet(f"{scratch}/{number}")
+        docs = spark.read.parquet(f"{scratch}/{number}")
+        assert docs.columns == names
+    assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted(
+        [(2, babble(1, 80)), (0, babble(2, 80)), (0, babble(3, 80)), (9, babble(5, 80))])

@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import pytest
 
@@ -49,10 +50,13 @@ def test_equals_brute_force_over_all_windows(spark, monkeypatch, pass_bytes):
     monkeypatch.setattr(decontaminate, "PASS_BYTES", pass_bytes)
     rows, items = _corpus()
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    got = benchmark_hits(documents(spark, rows), benchmark).select(
+    # Repeated and missing ids keep rows of their own.
+    again = [(7, *rows[0][1:]), (7, *rows[1][1:]), (None, *rows[2][1:]), (None, None, *rows[3][2:])]
+    got = benchmark_hits(documents(spark, rows + again), benchmark).select(
         "doc_id", "n_words", words_inside("spans"), "items")
     want = _brute_force(rows, items)
-    assert {(a, b, c, tuple(d)) for a, b, c, d in got.collect()} == want
+    both = [r for row in [*rows, *again] for r in _brute_force([row], items)]
+    assert Counter((a, b, c, tuple(d)) for a, b, c, d in got.collect()) == Counter(both)
     assert sum(1 for r in want if r[2]) > 30
 
 

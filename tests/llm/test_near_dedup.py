@@ -107,6 +107,7 @@ def test_missing_ids_and_no_rows(spark):
     rows = [(None, "a b c", None, None, None), (4, "a b c", None, None, None),
             (None, "x", None, None, None)]
     assert {r.component_id for r in near_copies(documents(spark, rows)).collect()} == {4, None}
-    assert drop_near_copies(documents(spark, rows)).count() == 3
+    kept = drop_near_copies(documents(spark, rows)).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(4, "a b c"), (None, "x")} and len(kept) == 2
     assert [r.doc_id for r in drop_near_copies(documents(spark, rows[:2])).collect()] == [4]
     assert near_copies(documents(spark, [])).count() == 0
