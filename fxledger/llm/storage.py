@@ -20,3 +20,9 @@ def open_file(path: str) -> BinaryIO:
     """The bytes in ``path``, as they are."""
     storage, place = fs.FileSystem.from_uri(path)
     return storage.open_input_stream(place, compression=None)
+
+
+def open_at_any_place(path: str) -> BinaryIO:
+    """As ``open_file``, but the caller may seek, so only parts need be read."""
+    storage, place = fs.FileSystem.from_uri(path)
+    return storage.open_input_file(place)

@@ -3,6 +3,7 @@
 Each task writes archives and sorts the captures of each one by URL key and time.  These
 runs are then merged: every range of keys takes its part of all runs and merges them with
 a tree of losers, so the index as a whole is in order and holds each URL's history.
+Records are read back through the index.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from datetime import datetime
+from math import ceil
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -21,11 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.llm.batches import binary, pieces
-from fxledger.llm.storage import open_file, write_file
+from fxledger.llm.storage import open_at_any_place, write_file
 from fxledger.sources.tables import shared_work_dir
 
 #: Payload bytes after which an archive is closed.
 ARCHIVE_BYTES = 32 << 20
+#: Captures that a range of the index has on average.  One task holds and merges them.
+RANGE_CAPTURES = 100_000
 
 _INDEX = ("url_key string, captured string, page_id long, record_type string, "
           "archive string, offset long, length long")
@@ -45,7 +49,7 @@ def write_archives(pages: DataFrame, folder: str, captured: datetime, min_bytes:
     The index has a row per record: ``url_key`` (host reversed, then path; empty without
     URL), ``captured``, ``page_id``, ``record_type``, ``archive``, ``offset`` and
     ``length`` of the compressed record.  Its rows are in order of the first three, within
-    and across partitions.  A task that is run again writes archives of new names; only
+    and across partitions, and stored.  A task that is run again writes archives of new names; only
     archives in the index count.
     """
     shared_work_dir(pages.sparkSession)
@@ -65,20 +69,23 @@ def write_archives(pages: DataFrame, folder: str, captured: datetime, min_bytes:
             & (F.sha1(F.col("payload").cast("binary")) == F.col("digest")))
     runs = (rows.join(revisits, same, "left").drop("copy_id", "digest")
             .mapInArrow(_writer(folder.rstrip("/")), _INDEX).checkpoint())
-    order = ("url_key", "captured", "page_id")
-    return (runs.repartitionByRange(*order).sortWithinPartitions("archive", *order)
-            .mapInArrow(_merge_runs, _INDEX))
+    # The place of a record tells equal captures apart, so ranges can be cut anywhere.
+    order = ("url_key", "captured", "page_id", "archive", "offset")
+    ranges = max(1, ceil(runs.count() / RANGE_CAPTURES))
+    return (runs.repartitionByRange(ranges, *order).sortWithinPartitions("archive", *order[:3])
+            .mapInArrow(_merge_runs, _INDEX).checkpoint())
 
 
 def read_archives(index: DataFrame) -> DataFrame:
-    """Read every record of the archives in ``index``.
+    """Read the records that ``index`` lists, or any part of it, by their place in archives.
 
     Returns ``page_id``, ``payload_bytes`` and ``payload_digest`` (SHA-1 in base32) of the
     full payload, ``record_type`` and ``refers_to`` (NULL for responses).  Responses are
-    hashed anew, and an error is raised if one does not match its header.
+    hashed anew, and an error is raised if one does not match its header or the index.
     """
-    archives = index.select("archive").distinct().checkpoint()
-    return archives.repartition(max(1, archives.count())).mapInArrow(
+    # Each archive is read from front to back.
+    by_place = index.repartition("archive").sortWithinPartitions("archive", "offset")
+    return by_place.select("archive", "offset", "length", "page_id", "record_type").mapInArrow(
         _read, "page_id long, payload_bytes long, payload_digest string, record_type string, "
                "refers_to long")
 
@@ -169,7 +176,7 @@ def _index_rows(captures: list[tuple]) -> pa.RecordBatch:
 
 
 def _merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the runs of one range of keys.  Only index rows are held."""
+    """Merge the runs of one range of keys.  Its index rows are held, but no page."""
     runs: dict[str, list[tuple]] = {}
     for batch in batches:
         for capture in zip(*(c.to_pylist() for c in batch.columns)):
@@ -208,34 +215,42 @@ def _record(page_id: int | None, url: str | None, captured: str, refers_to: int
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    path, file = None, None
+    types = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64())
     for batch in batches:
-        for path in batch.column("archive").to_pylist():
-            with open_file(path) as file, gzip.GzipFile(fileobj=file) as records:
-                rows = list(_records(records, path))
-            columns = zip(*rows)
-            types = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64())
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)],
+        rows = []
+        for archive, offset, length, page_id, kind in zip(*(c.to_pylist() for c in batch.columns)):
+            if archive != path:
+                if file:
+                    file.close()
+                path, file = archive, open_at_any_place(archive)
+            file.seek(offset)
+            row = _parsed(gzip.decompress(file.read(length)), path)
+            if (row[0], row[3]) != (page_id, kind):
+                raise ValueError(f"{path} holds another record at {offset} than its index says")
+            rows.append(row)
+        if rows:
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                                   names=["page_id", "payload_bytes", "payload_digest",
                                          "record_type", "refers_to"])
-
-
-def _records(archive, path: str) -> Iterator[tuple]:
-    while line := archive.readline():
-        if line != b"WARC/1.1\r\n":
-            raise ValueError(f"{path} is damaged")
-        fields = {}
-        while (line := archive.readline()) != b"\r\n":
-            name, _, value = line.decode().rstrip("\r\n").partition(": ")
-            fields[name] = value
-        block = archive.read(int(fields["Content-Length"]))
-        archive.read(4)
-        digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-        payload = block[block.index(b"\r\n\r\n") + 4:]
-        if fields["WARC-Type"] == "response" and digest != base64.b32encode(
-                hashlib.sha1(payload).digest()).decode():
-            raise ValueError(f"a payload in {path} does not match its digest")
-        yield (_page_of(fields["WARC-Record-ID"]), int(fields["X-Payload-Length"]), digest,
-               fields["WARC-Type"], _page_of(fields.get("WARC-Refers-To", "")))
+    if file:
+        file.close()
+
+
+def _parsed(record: bytes, path: str) -> tuple:
+    """Page, payload size and digest, type and page referred to of one record."""
+    head, _, rest = record.partition(b"\r\n\r\n")
+    version, *lines = head.decode().split("\r\n")
+    fields = dict(line.split(": ", 1) for line in lines)
+    if version != "WARC/1.1" or len(rest) != int(fields["Content-Length"]) + 4:
+        raise ValueError(f"{path} is damaged")
+    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    payload = rest[rest.index(b"\r\n\r\n") + 4:-4]
+    if fields["WARC-Type"] == "response" and digest != base64.b32encode(
+            hashlib.sha1(payload).digest()).decode():
+        raise ValueError(f"a payload in {path} does not match its digest")
+    return (_page_of(fields["WARC-Record-ID"]), int(fields["X-Payload-Length"]), digest,
+            fields["WARC-Type"], _page_of(fields.get("WARC-Refers-To", "")))
 
 
 def _page_of(name: str) -> int | None:

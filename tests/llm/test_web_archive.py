@@ -5,6 +5,7 @@ import random
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from fxledger.llm import web_archive
 from fxledger.llm.web_archive import merge_sorted, read_archives, url_key, write_archives
@@ -20,9 +21,12 @@ def _pages(spark):
     return spark.createDataFrame(rows, SCHEMA), rows
 
 
-@pytest.mark.parametrize("archive_bytes", [web_archive.ARCHIVE_BYTES, 200])
-def test_archives_hold_every_page_once(spark, scratch, monkeypatch, archive_bytes):
+@pytest.mark.parametrize("archive_bytes, range_captures", [
+    (web_archive.ARCHIVE_BYTES, web_archive.RANGE_CAPTURES), (200, 40)])
+def test_archives_hold_every_page_once(spark, scratch, monkeypatch, archive_bytes,
+                                       range_captures):
     monkeypatch.setattr(web_archive, "ARCHIVE_BYTES", archive_bytes)
+    monkeypatch.setattr(web_archive, "RANGE_CAPTURES", range_captures)
     pages, rows = _pages(spark)
     first, want = {}, set()
     for page_id, _, html, _ in rows:
@@ -43,6 +47,13 @@ def test_archives_hold_every_page_once(spark, scratch, monkeypatch, archive_byte
         record = gzip.decompress(file.read(capture.length))
     assert f"<urn:x-page:{capture.page_id}>".encode() in record
 
+    history = index.where("url_key = 'com,example,site3)/page/3?q=0'")
+    assert {r.page_id for r in read_archives(history).collect()} == {
+        i for i in range(300) if (i % 7, i % 11, i % 3) == (3, 3, 0)}
+    wrong = index.withColumn("page_id", F.col("page_id") + 1)
+    with pytest.raises(Exception, match="another record"):
+        read_archives(wrong).collect()
+
 
 def test_small_payloads_missing_ids_and_no_rows(spark, scratch):
     pages = spark.createDataFrame([(1, "u", "same", ""), (2, "u", "same", ""), (None, "u", "a long one", ""),
