@@ -165,7 +165,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     found = (counts.where(F.col("toxic") > clean)
              .select("stem", odds.alias("odds"), evidence.alias("evidence"))
              .where(F.col("evidence") > 4 + math.log(50 * total))
-             .orderBy(F.desc("evidence"), "stem").limit(5000).collect())
+             .orderBy(F.desc("evidence"), "stem").collect())
     model = ToxicityModel({r.stem: r.odds for r in found}, tuple(PATTERNS.values()), -3.0)
     rows = sample.mapInArrow(
         _grader(model, ["toxic", "weight"]),
@@ -222,7 +222,8 @@ class _Classes(dict):
         # Weights are kept in tenths.
         found = (END if word == b"." else min(255, INSULT + int(weight * 10)) if weight > 0.1
                  else self.listed.get(word, OTHER))
-        self[word] = found
+        if len(word) < 100:
+            self[word] = found
         return found
 
 

@@ -29,7 +29,9 @@ def test_one_shard_repeated_ids_and_no_rows(spark, scratch):
                              (None, None, None, None, None)])
     assert {(r.shard, r.shard_bytes) for r in assign_shards(rows, 100).collect()} == {("", 8)}
     split = {(r.doc_id, r.shard_bytes) for r in assign_shards(rows, 5).collect()}
-    assert (1, 8) in split
+    assert {size for _, size in split} == {4}  # repeated ids do not hold rows together
+    copies = documents(spark, [(1, "aaaa", None, None, None)] * 2)
+    assert {r.shard_bytes for r in assign_shards(copies, 5).collect()} == {8}
     assert assign_shards(documents(spark, []), 5).count() == 0
 
 
@@ -53,6 +55,14 @@ def test_read_back_as_assigned(spark, scratch):
         assert sorted(map(str, read_shards(written).collect())) == sorted(map(str, shards.collect()))
 
 
+def test_a_column_named_shard_is_kept(spark, scratch):
+    docs = documents(spark, [(i, babble(i), "en", "s", i) for i in range(50)]).withColumnRenamed(
+        "n_chars", "Shard")
+    written = write_shards(docs, assign_shards(docs, 3000), f"{scratch}/shards")
+    assert {(r.doc_id, r.Shard) for r in written.collect()} == {(i, i) for i in range(50)}
+    assert len({r.shard for r in read_shards(written).collect()}) > 3
+
+
 def test_the_job_writes_the_texts(spark, scratch, monkeypatch):
     documents(spark, [(i, babble(i), "en", "s", 1) for i in range(50)]).write.parquet(
         f"{scratch}/documents.parquet")
