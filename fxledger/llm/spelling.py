@@ -54,7 +54,7 @@ def group_variants(words: DataFrame, factor: int = 5) -> DataFrame:
     """
     shared_work_dir(words.sparkSession)
     words = (words.select("word", F.col("n").cast("long").alias("n")).dropna()
-             .where("word != ''"))
+             .where("word != ''").checkpoint())
     near = near_words(words)
     usual = F.col("form_n") >= F.col("n") * F.lit(factor)
     grouped = (words.join(near, "word", "left")
