@@ -51,6 +51,33 @@ def monthly_country_summary(ledger: DataFrame, totals: dict[str, str] | None = N
     )
 
 
+def monthly_summary_all_levels(converted: DataFrame, customers: DataFrame) -> DataFrame:
+    """The monthly summary by month, country, currency and direction, and all subsets of these.
+
+    ``level`` names the dimensions that a row keeps; the others are NULL in it.  Transactions
+    are added up per customer first.  Only those rows are repeated for the levels, and made
+    one per customer and level again, so that customers are counted exactly at each level.
+    """
+    dimensions = ["month", "country", "currency", "transaction_type"]
+    fine = lookup(converted.groupBy(
+        month_label(F.col("transaction_date")).alias("month"), "currency", "transaction_type",
+        "customer_id").agg(F.count("transaction_id").alias("n"),
+                           money_total(F.col("amount_in_eur")).alias("total")),
+        customers, "customer_id", ["country"])
+    levels = [[d for i, d in enumerate(dimensions) if subset >> i & 1] for subset in range(16)]
+    names = F.array(*[F.lit(",".join(level) or "all") for level in levels])
+    kept = [F.when(F.find_in_set(F.lit(d), F.col("level")) > 0, F.col(d)).alias(d)
+            for d in dimensions]
+    per_customer = fine.withColumn("level", F.explode(names)).select(
+        "level", *kept, "customer_id", "n", "total").groupBy(
+        "level", *dimensions, "customer_id").agg(
+        F.sum("n").alias("n"), sum_totals(F.col("total")).alias("total"))
+    return per_customer.groupBy("level", *dimensions).agg(
+        F.count("customer_id").alias("unique_users"),
+        F.sum("n").alias("transaction_count"),
+        total_value(sum_totals(F.col("total"))).alias("total_amount_eur"))
+
+
 def monthly_summary_approx(ledger: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """As ``monthly_country_summary`` with unique customers estimated by sketch.
 

@@ -37,6 +37,12 @@ def monthly_country_summary(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def monthly_summary_all_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly summary by month, country, currency and direction, at every level."""
+    inputs = LedgerInputs(spark, folder)
+    return reports.monthly_summary_all_levels(inputs.converted, inputs.customers)
+
+
 def monthly_summary_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly country summary with a sketch-based unique customer count."""
     return reports.monthly_summary_approx(LedgerInputs(spark, folder).booked)

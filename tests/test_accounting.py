@@ -1,14 +1,15 @@
 """Lots, alerts, known versions and rate paths against plain Python, on made-up feeds."""
 
 import datetime as dt
+import math
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import permutations
+from itertools import permutations, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from fxledger.operators import cleanse, convert, known, lots, rates, velocity
+from fxledger.operators import cleanse, convert, known, lots, rates, reports, velocity
 from fxledger.operators.blocks import running_totals
 from fxledger.operators.ledger import build_ledger, dated_transactions
 from fxledger.sources import EXCHANGE_RATES_CLEAN
@@ -119,6 +120,31 @@ def test_known_ledger_equals_the_ledger_of_that_time(spark, feed):
             assert a.known_to == b.known_from and a[1:5] != b[1:5]
 
 
+def test_summary_at_every_level(spark, feed):
+    raw, people, clean_rates = feed
+    rows = convert.convert_amounts(dated_transactions(cleanse.clean_transactions(raw)),
+                                   rates.conversion_rates(clean_rates)).checkpoint()
+    countries = {feeds.BUSY: "Chile", 1: "Peru"}
+    names = ["month", "country", "currency", "transaction_type"]
+    groups = defaultdict(list)
+    for r in rows.collect():
+        values = (r.transaction_date and f"{r.transaction_date:%Y-%m}",
+                  countries.get(r.customer_id), r.currency, r.transaction_type)
+        for chosen in product([False, True], repeat=4):
+            level = ",".join(n for n, kept in zip(names, chosen) if kept) or "all"
+            groups[level, *(v if kept else None for v, kept in zip(values, chosen))].append(r)
+    got = {tuple(r)[:5]: tuple(r)[5:] for r in
+           reports.monthly_summary_all_levels(rows, people).collect()}
+    assert got.keys() == groups.keys() and len({key[0] for key in got}) == 16
+    for key, members in groups.items():
+        amounts = [r.amount_in_eur for r in members if r.amount_in_eur is not None]
+        users = {r.customer_id for r in members} - {None}
+        # Each double stands for its value up to its last digit, which shows in 5e22 only.
+        exact = pytest.approx(float(sum(map(Fraction, amounts))), rel=1e-15,
+                              abs=sum(map(math.ulp, amounts)))
+        assert got[key] == (len(users), len(members), exact if amounts else None)
+
+
 def best_by_trying_all(day_quotes, target):
     hops = defaultdict(float)
     for a, b, rate in day_quotes:
