@@ -45,9 +45,20 @@ def _corpus():
         (1000 + r[0], *r[1:]) for r in odd_rows()], items
 
 
-@pytest.mark.parametrize("pass_bytes", [decontaminate.PASS_BYTES, 1500])
-def test_equals_brute_force_over_all_windows(spark, monkeypatch, pass_bytes):
-    monkeypatch.setattr(decontaminate, "PASS_BYTES", pass_bytes)
+@pytest.mark.parametrize("filter_power", [decontaminate.FILTER_POWER, 6])
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
+def test_equals_brute_force_over_all_windows(spark, monkeypatch, filter_power, broadcast):
+    # The smallest filter is full, so that every fingerprint reaches the join.
+    monkeypatch.setattr(decontaminate, "FILTER_POWER", filter_power)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        _compare_with_brute_force(spark)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def _compare_with_brute_force(spark):
     rows, items = _corpus()
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     # Repeated and missing ids keep rows of their own.
