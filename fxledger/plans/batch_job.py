@@ -23,6 +23,7 @@ from fxledger.operators.ledger import build_ledger
 from fxledger.plans.inputs import LedgerInputs, with_clean_tables
 from fxledger.plans.reporting import RATE_REPORT_DAYS, RATE_REPORT_START
 from fxledger.sources import LEDGER, TRANSACTIONS_RAW, new_run_dir
+from fxledger.sources.clustered import read_clustered, write_clustered
 from fxledger.sources.writers import (
     list_data_files,
     publish,
@@ -207,6 +208,14 @@ def ledger_month_partitioned_write(spark: SparkSession, folder: str) -> DataFram
     return read_month_partitioned(spark, target)
 
 
+def ledger_clustered_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger stored for quick lookups of a customer or a day, with each row's file."""
+    run = new_run_dir(spark, "ledger_clustered")
+    write_parquet(LedgerInputs(spark, folder).ledger, f"{run}/ledger")
+    write_clustered(spark.read.parquet(f"{run}/ledger"), f"{run}/clustered")
+    return read_clustered(spark, f"{run}/clustered")
+
+
 # Rule SQL (DuckDB) of the jobs above, over the raw tables as views.
 LEDGER_BATCH_JOB_SQL = with_clean_tables("SELECT * FROM ledger")
 STAGE_ROW_COUNTS_SQL = with_clean_tables(

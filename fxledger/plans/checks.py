@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxledger.operators import cleanse, convert, quality
+from fxledger.operators import cleanse, convert, drift, quality
 from fxledger.plans.inputs import LedgerInputs, number_sql, with_clean_tables
-from fxledger.sources import RAW_SCHEMAS, new_run_dir
+from fxledger.sources import RAW_SCHEMAS, new_run_dir, shared_work_dir
 from fxledger.sources.writers import path_exists, write_parquet
 
 
@@ -21,6 +21,12 @@ def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     })
 
 
+def delivery_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of a month's delivery whose values have shifted since the month before."""
+    shared_work_dir(spark)
+    return drift.delivery_drift(LedgerInputs(spark, folder).raw_transactions)
+
+
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Failed checks of clean transactions and quotes, written as a table."""
     inputs = LedgerInputs(spark, folder)
@@ -183,3 +189,30 @@ CUSTOMER_QUALITY_REPORT_SQL = (
 DORMANT_CUSTOMERS_SQL = with_clean_tables(
     "SELECT * FROM clean_customers c WHERE c.customer_id IS NULL OR NOT EXISTS "
     "(SELECT 1 FROM clean_transactions t WHERE t.customer_id = c.customer_id)")
+DELIVERY_DRIFT_REPORT_SQL = f"""
+WITH feed AS (
+  SELECT strftime(ingested_at, '%Y-%m') AS month, {number_sql('amount')} AS amount,
+         CAST(epoch_us(ingested_at) - epoch_us(transaction_date) AS DOUBLE) AS delay,
+         currency, transaction_type FROM transactions_raw
+), sizes AS (SELECT month, count(*) AS n FROM feed GROUP BY month
+), months AS (
+  SELECT month, n, lag(month) OVER (ORDER BY month) AS previous_month,
+         lag(n) OVER (ORDER BY month) AS m FROM sizes
+), measured AS (
+  SELECT month, 'amount' AS measure, amount AS number, NULL AS word FROM feed
+  UNION ALL SELECT month, 'delay', delay, NULL FROM feed
+  UNION ALL SELECT month, 'currency', NULL, currency FROM feed
+  UNION ALL SELECT month, 'transaction_type', NULL, transaction_type FROM feed
+), shares AS (
+  SELECT d.month, d.n, d.m, measure,
+         count(*) FILTER (WHERE v.month = d.month) OVER upto / d.n
+         - count(*) FILTER (WHERE v.month = d.previous_month) OVER upto / d.m AS gap
+  FROM months d JOIN measured v ON v.month IN (d.month, d.previous_month)
+  WHERE d.previous_month IS NOT NULL
+  WINDOW upto AS (PARTITION BY d.month, measure
+                  ORDER BY struct_pack(a := number IS NOT NULL, b := coalesce(number, 0),
+                                       c := word IS NOT NULL, d := coalesce(word, '')))
+)
+SELECT month AS delivery_month, measure, n AS row_count, m AS previous_row_count,
+       max(abs(gap)) AS distance, max(abs(gap)) > 0.05 + 1.63 * sqrt(1 / n + 1 / m) AS drifted
+FROM shares GROUP BY month, measure, n, m"""

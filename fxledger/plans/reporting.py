@@ -11,15 +11,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxledger.operators import convert, history, percentiles, rates, reports
+from fxledger.operators import activity, convert, history, percentiles, rates, reports
 from fxledger.operators.ledger import build_ledger
 from fxledger.plans.inputs import LedgerInputs, with_clean_tables
+from fxledger.sources import new_run_dir
+from fxledger.sources.writers import write_parquet
 
 # The reporting window of the rate-evolution report: 16 dates from this day.
 RATE_REPORT_START = dt.date(2023, 1, 1)
 RATE_REPORT_DAYS = 15
 # The day of the point-in-time customer view.
 HISTORY_DAY = dt.date(2023, 6, 30)
+# Dashboards ask for periods of whole months between these.
+FIRST_MONTH, LAST_MONTH = dt.date(2019, 1, 1), dt.date(2024, 12, 1)
 
 PERCENTILES = (0.5, 0.9, 0.99)
 PERCENTILE_NAMES = ("p50", "p90", "p99")
@@ -43,6 +47,21 @@ def monthly_summary_all_levels(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_summary_all_levels(inputs.converted, inputs.customers)
 
 
+def active_customers_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many customers were active in every period of whole months.
+
+    Summaries of days are written once; all periods are answered from them.
+    """
+    path = new_run_dir(spark, "activity_summaries")
+    write_parquet(activity.activity_summaries(LedgerInputs(spark, folder).transactions), path)
+    months = spark.range(1).select(F.explode(F.sequence(
+        F.lit(FIRST_MONTH), F.lit(LAST_MONTH), F.expr("INTERVAL 1 MONTH"))).alias("first_day"))
+    periods = months.select("first_day", F.explode(F.sequence(
+        F.col("first_day"), F.lit(LAST_MONTH), F.expr("INTERVAL 1 MONTH"))).alias("last"))
+    return activity.active_customers(
+        spark.read.parquet(path), periods.select("first_day", F.last_day("last").alias("last_day")))
+
+
 def monthly_summary_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly country summary with a sketch-based unique customer count."""
     return reports.monthly_summary_approx(LedgerInputs(spark, folder).booked)

@@ -69,6 +69,7 @@ def rule_statements() -> dict[str, str]:
         "rate_quality_report": checks.RATE_QUALITY_REPORT_SQL,
         "customer_quality_report": checks.CUSTOMER_QUALITY_REPORT_SQL,
         "dormant_customers": checks.DORMANT_CUSTOMERS_SQL,
+        "delivery_drift_report": checks.DELIVERY_DRIFT_REPORT_SQL,
         "ledger_batch_job": batch_job.LEDGER_BATCH_JOB_SQL,
         "stage_row_counts": batch_job.STAGE_ROW_COUNTS_SQL,
         "raw_csv_roundtrip": batch_job.RAW_CSV_ROUNDTRIP_SQL,

@@ -28,6 +28,7 @@ CORE = ["clean_customers", "clean_transactions", "clean_exchange_rates", "custom
         "monthly_country_summary", "rate_evolution", "convert_amounts_eur_unrounded",
         "customer_attribute_history", "ledger_carry_forward", "month_end_revaluation",
         "monthly_total_restatements", "rate_evolution_by_start_date",
+        "delivery_drift_report",
         "rate_feed_reconciliation", "suspected_double_bookings", "stream_rate_feed"]
 
 
