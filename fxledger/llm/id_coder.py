@@ -2,11 +2,13 @@
 
 The last two ids, the last one and none at all (orders 2, 1 and 0) each predict the next
 id.  Orders 2 and 1 name the id that followed last time, and remember how often in a row
-that was right.  Order 0 knows how many bits the ids of the block tend to have.  The
-chances that each order gives are mixed into one, which drives the range coder.
+that was right.  Order 0 gives every id a chance by how often the block has had it.  How
+much each order counts follows from how well it did so far when orders 2 and 1 were as
+sure as now.  The mixed chances drive the range coder.
 
-Blocks start with a fresh model and have a checksum, so each can be read on its own.
-Arrays hold one entry for each block, and all blocks of a call are coded in step.
+Blocks start with a fresh model and have a checksum, so each can be read on its own.  The
+ids of a block are cut into lanes of equal length.  All lanes advance together, one id
+each a step, and share the block's model; arrays hold one entry for each lane.
 """
 
 from __future__ import annotations
@@ -17,124 +19,133 @@ import zlib
 import numpy as np
 
 #: Ids in a block.
-BLOCK_IDS = 4096
-#: Blocks coded in step.
-TOGETHER = 1024
+BLOCK_IDS = 1 << 21
+#: Ids in a lane, at most.
+LANE_IDS = 1024
 
-_SLOTS = 2048  # contexts of each order that a block remembers
 _HEAD = struct.Struct("<III")  # ids, bytes, checksum
-
-# What may come next: the id that order 2 names, the one that order 1 names, or another
-# id of 0 to 16 bits.  Chances are kept as lower bounds, in parts of 1 << 15 after mixing;
-# order 0 has a half of them, the others a quarter each.
-_CHOICES = 19
-_BITS = 15
-_SHARES = (1 << 13, 1 << 13, 1 << 14)
-_LENGTH = np.array([i.bit_length() for i in range(1 << 16)], np.int64)
-
-
-def _pull(share: int) -> np.ndarray:
-    """Where the bounds move to after each choice; every choice keeps some chance."""
-    return np.array([[j + (j > s) * (share - _CHOICES) for j in range(_CHOICES + 1)]
-                     for s in range(_CHOICES)], np.int32)
-
-
-_PULLS = [_pull(share) for share in _SHARES]
+_IDS = 1 << 16  # ids that can be coded
+_SLOTS = 1 << 16  # contexts of each order that a block remembers
+# Chances are whole parts of these totals: those of the three orders, and those of the
+# ids in order 0.
+_ORDER_BITS, _ID_BITS = 12, 20
+_COUNT_AGAIN = 32  # steps after which order 0 counts again; it does so earlier at first
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
     """Blocks of up to ``BLOCK_IDS`` ids (below 65,536), each with its checksum."""
     out = []
-    for start in range(0, len(ids), BLOCK_IDS * TOGETHER):
-        part = ids[start:start + BLOCK_IDS * TOGETHER].astype(np.int64)
-        sizes = np.full(-(-len(part) // BLOCK_IDS), BLOCK_IDS)
-        sizes[-1:] = len(part) - BLOCK_IDS * (len(sizes) - 1)
-        table = np.zeros((len(sizes), BLOCK_IDS), np.int64)
+    for start in range(0, len(ids), BLOCK_IDS):
+        part = ids[start:start + BLOCK_IDS]
+        lanes, steps = _shape(len(part))
+        table = np.zeros((lanes, steps), np.int64)
         table.ravel()[:len(part)] = part
-        coder = _Encoder(len(sizes))
-        _run(coder, sizes, table.T.copy())
-        for row, size, data in zip(table, sizes.tolist(), coder.finish()):
-            out += _HEAD.pack(size, len(data), _checksum(row[:size])), data
+        coder = _Encoder(lanes)
+        _run(coder, table.T.copy())
+        data = coder.finish()
+        out += _HEAD.pack(len(part), len(data), _checksum(part)), data
     return b"".join(out)
 
 
 def decode_ids(data: bytes) -> np.ndarray:
     """The ids of all blocks in ``data``; raises ValueError if a checksum is wrong."""
-    blocks, at = [], 0
+    out, at = [np.zeros(0, np.uint32)], 0
     while at < len(data):
         size, length, checksum = _HEAD.unpack_from(data, at)
         at += _HEAD.size
-        blocks.append((size, checksum, data[at:at + length]))
+        lanes, steps = _shape(size)
+        table = np.zeros((steps, lanes), np.int64)
+        _run(_Decoder(lanes, data[at:at + length]), table)
         at += length
-    out = [np.zeros(0, np.uint32)]
-    for start in range(0, len(blocks), TOGETHER):
-        part = blocks[start:start + TOGETHER]
-        # Blocks that end earlier must come last; only the final block may be short.
-        sizes = np.array([size for size, _, _ in part])
-        order = np.argsort(-sizes, kind="stable")
-        table = np.zeros((int(sizes.max()), len(part)), np.int64)
-        _run(_Decoder([part[i][2] for i in order]), sizes[order], table)
-        rows = {int(i): table[:sizes[i], n] for n, i in enumerate(order)}
-        for i, (_, checksum, _) in enumerate(part):
-            if _checksum(rows[i]) != checksum:
-                raise ValueError("a block of token ids does not match its checksum")
-            out.append(rows[i].astype(np.uint32))
+        out.append(table.T.ravel()[:size].astype(np.uint32))
+        if _checksum(out[-1]) != checksum:
+            raise ValueError("a block of token ids does not match its checksum")
     return np.concatenate(out)
 
 
+def _shape(size: int) -> tuple[int, int]:
+    """Lanes of a block, and ids in each; the last lane is filled up with zeros."""
+    lanes = -(-size // LANE_IDS)
+    return lanes, -(-size // lanes)
+
+
 def _checksum(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
 
-def _run(coder, sizes: np.ndarray, table: np.ndarray) -> None:
-    """Pass the ids of each block (a column of ``table``) through the coder.
+def _bounds(counts: np.ndarray, bits: int) -> np.ndarray:
+    """Where the share of each choice begins and ends, of ``1 << bits`` parts in all.
+
+    Shares follow the counts of the last axis, and every choice has one part at least.
+    """
+    n = counts.shape[-1]
+    sums = np.zeros((*counts.shape[:-1], n + 1), np.int64)
+    np.cumsum(counts, axis=-1, out=sums[..., 1:])
+    return np.arange(n + 1) + sums * ((1 << bits) - n) // sums[..., -1:]
+
+
+def _run(coder, table: np.ndarray) -> None:
+    """Pass the ids of each step (a row of ``table``) through the coder.
 
     An encoder reads the ids, a decoder fills them in; the model is the same for both.
     """
-    n = len(sizes)
-    # For orders 2 and 1 there is a row for each number of times in a row (0 to 3) that
-    # they were right.
-    chances = [np.tile(np.arange(_CHOICES + 1, dtype=np.int32) * (share // _CHOICES), (rows, 1))
-               for share, rows in zip(_SHARES, (4 * n, 4 * n, n))]
-    for bounds, share in zip(chances, _SHARES):
-        bounds[:, -1] = share
-    known = [np.zeros(n * _SLOTS, np.int64) for _ in range(2)]  # id, then times right
-    last = np.zeros((2, n), np.int64)
-    active = np.searchsorted(-sizes, -np.arange(int(sizes.max(initial=0))), "left")
-    for step, live in enumerate(active.tolist()):
-        block = np.arange(live)
-        one, two = last[0, :live], last[1, :live]
+    steps, lanes = table.shape
+    known = [np.zeros(_SLOTS, np.int32) for _ in range(2)]  # id, then times right (0 to 3)
+    right = np.ones((16, 3), np.int64)  # by times right of both: which order had the id
+    seen = np.zeros(_IDS, np.int64)
+    seen[0] = 1
+    counted = 0
+    one = two = np.zeros(lanes, np.int64)
+    for step in range(steps):
+        if step == 0 or step == min(2 * counted, counted + _COUNT_AGAIN) or step == 1:
+            seen += np.bincount(table[counted:step].ravel(), minlength=_IDS)
+            coder.expect(_bounds(seen, _ID_BITS))
+            counted = step
         first = one * 40503
-        slots = [block * _SLOTS + (x >> 4 & _SLOTS - 1) for x in (first + two * 60493, first)]
+        slots = [first + two * 60493 & _SLOTS - 1, first & _SLOTS - 1]
         found = [k.take(s) for k, s in zip(known, slots)]
         names = [f >> 2 for f in found]
-        rows = [block * 4 + (f & 3) for f in found] + [block]
-        bounds = [c.take(r, axis=0) for c, r in zip(chances, rows)]
-        choice, ids = coder.code(block, bounds[0] + bounds[1] + bounds[2], names,
-                                 table[step, :live])
-        for c, r, old, pull in zip(chances, rows, bounds, _PULLS):
-            c[r] = old + (pull.take(choice, axis=0) - old >> 5)
-        for k, s, f, name in zip(known, slots, found, names):
-            k[s] = ids << 2 | np.where(name == ids, np.minimum((f & 3) + 1, 3), 0)
-        table[step, :live] = ids
-        last[1, :live] = one
-        last[0, :live] = ids
+        sure = [f & 3 for f in found]
+        row = sure[0] * 4 + sure[1]
+        order, ids = coder.code(_bounds(right, _ORDER_BITS).astype(np.uint64), row, names,
+                                table[step])
+        right += np.bincount(row * 3 + order, minlength=48).reshape(16, 3)
+        for k, s, name, times in zip(known, slots, names, sure):
+            k[s] = ids << 2 | np.minimum(times + 1, 3) * (name == ids)
+        table[step] = ids
+        one, two = ids, one
 
 
 class _Range:
-    """The interval of each block: 64 bits, passed on in words of 32 bits."""
+    """The interval of each lane: 64 bits, passed on in words of 32 bits."""
+
+    def __init__(self, lanes: int):
+        self.low = np.zeros(lanes, np.uint64)
+        self.size = np.full(lanes, 2**64 - 1, np.uint64)
+
+    def expect(self, bounds: np.ndarray) -> None:
+        """Set the chances of ids in order 0."""
+        self.begin = bounds[:-1].astype(np.uint32)
+        self.share = np.diff(bounds).astype(np.uint32)
 
-    def __init__(self, blocks: int):
-        self.low = np.zeros(blocks, np.uint64)
-        self.size = np.full(blocks, 2**64 - 1, np.uint64)
+    def narrow(self, bounds: np.ndarray, at: np.ndarray, unit: np.ndarray) -> None:
+        """Keep the part of the interval that belongs to the order of the id."""
+        begin = bounds.take(at)
+        self.low += begin * unit
+        self.size = (bounds.take(at + 1) - begin) * unit
 
-    def renew(self, live: int) -> None:
+    def narrow_to_id(self, lanes: np.ndarray, ids: np.ndarray, unit: np.ndarray) -> None:
+        """Keep the part of the interval that belongs to the id in order 0."""
+        self.low[lanes] += self.begin.take(ids) * unit
+        self.size[lanes] = self.share.take(ids) * unit
+
+    def renew(self) -> None:
         """Pass on a word where the interval has become small.
 
         An interval across a border between words is cut off there, so that nothing
         carries over.
         """
-        todo = np.flatnonzero(self.size[:live] < np.uint64(1 << 32))
+        todo = np.flatnonzero(self.size < np.uint64(1 << 32))
         if len(todo):
             low, size = self.low[todo], self.size[todo]
             border = (~low & np.uint64(0xFFFFFFFF)) + np.uint64(1)
@@ -144,68 +155,83 @@ class _Range:
 
 
 class _Encoder(_Range):
-    def __init__(self, blocks: int):
-        super().__init__(blocks)
-        self.words = np.zeros((blocks, 1024), "<u4")
-        self.used = np.zeros(blocks, np.int64)
-
-    def code(self, block, bounds, names, ids):
-        live = len(block)
-        length = _LENGTH.take(ids)
-        choice = np.where(ids == names[0], 0, np.where(ids == names[1], 1, length + 2))
-        free = np.where(choice > 1, np.maximum(length - 1, 0), 0)
-        at = block * (_CHOICES + 1) + choice
-        begin, end = bounds.take(at).astype(np.uint64), bounds.take(at + 1).astype(np.uint64)
-        unit = self.size[:live] >> np.uint64(_BITS)
-        size = (end - begin) * unit >> free.astype(np.uint64)
-        self.low[:live] += begin * unit + (ids & (1 << free) - 1).astype(np.uint64) * size
-        self.size[:live] = size
-        self.renew(live)
-        return choice, ids
-
-    def shift(self, blocks, low):
-        if self.used.max() >= self.words.shape[1]:
+    """Writes words in the order in which a decoder will ask for them."""
+
+    def __init__(self, lanes: int):
+        super().__init__(lanes)
+        self.words = np.zeros((lanes, 256), "<u4")
+        self.used = np.zeros(lanes, np.int64)
+
+    def code(self, bounds, row, names, ids):
+        order = (ids != names[0]) * (2 - (ids == names[1]))
+        # Order 0 codes an id that another order names, too, where that is shorter.
+        named = np.flatnonzero(order < 2)
+        shares = np.diff(bounds)
+        here = row[named]
+        rather = (shares[here, 2] * self.share.take(ids[named]) >> np.uint64(_ID_BITS)
+                  > shares[here, order[named]])
+        order[named[rather]] = 2
+        self.narrow(bounds, row * 4 + order, self.size >> np.uint64(_ORDER_BITS))
+        other = np.flatnonzero(order == 2)
+        self.narrow_to_id(other, ids[other], self.size[other] >> np.uint64(_ID_BITS))
+        self.renew()
+        return order, ids
+
+    def shift(self, lanes, low):
+        used = self.used[lanes]
+        if used.max() >= self.words.shape[1]:
             self.words = np.concatenate([self.words, np.zeros_like(self.words)], axis=1)
-        self.words[blocks, self.used[blocks]] = low >> np.uint64(32)
-        self.used[blocks] += 1
+        self.words[lanes, used] = low >> np.uint64(32)
+        self.used[lanes] = used + 1
+
+    def finish(self) -> bytes:
+        """The number of words of each lane, then the words.
 
-    def finish(self) -> list[bytes]:
-        """The words of each block, with those of its interval's lower end."""
+        The last two words of a lane are the lower end of its interval.
+        """
         every = np.arange(len(self.low))
         for _ in range(2):
             self.shift(every, self.low)
             self.low <<= np.uint64(32)
-        return [row[:n].tobytes() for row, n in zip(self.words, self.used)]
+        filled = np.arange(self.words.shape[1]) < self.used[:, None]
+        return self.used.astype("<u2").tobytes() + self.words[filled].tobytes()
 
 
 class _Decoder(_Range):
-    def __init__(self, data: list[bytes]):
-        super().__init__(len(data))
-        self.words = np.zeros((len(data), max(map(len, data)) // 4 + 4), np.uint64)
-        for row, words in zip(self.words, data):
-            row[:len(words) // 4] = np.frombuffer(words, "<u4")
-        self.used = np.full(len(data), 2)
-        self.value = self.words[:, 0] << np.uint64(32) | self.words[:, 1]
-
-    def code(self, block, bounds, names, _):
-        live = len(block)
-        unit = self.size[:live] >> np.uint64(_BITS)
-        ahead = self.value[:live] - self.low[:live]
-        place = (ahead // unit).astype(np.int32)
-        choice = (bounds[:, 1:-1] <= place[:, None]).sum(axis=1)
-        free = np.maximum(choice - 3, 0)
-        at = block * (_CHOICES + 1) + choice
-        begin, end = bounds.take(at).astype(np.uint64), bounds.take(at + 1).astype(np.uint64)
-        size = (end - begin) * unit >> free.astype(np.uint64)
+    def __init__(self, lanes: int, data: bytes):
+        super().__init__(lanes)
+        used = np.frombuffer(data, "<u2", lanes).astype(np.int64)
+        # Two more words, for lanes of damaged data that ask for too many.
+        self.words = np.concatenate([np.frombuffer(data, "<u4", offset=2 * lanes),
+                                     np.zeros(2, "<u4")]).astype(np.uint64)
+        self.next = np.cumsum(used) - used
+        self.value = np.zeros(lanes, np.uint64)
+        for _ in range(2):
+            self.shift(np.arange(lanes), None)
+
+    def expect(self, bounds):
+        super().expect(bounds)
+        self.id_at = np.repeat(np.arange(_IDS, dtype=np.uint16), np.diff(bounds))
+
+    def code(self, bounds, row, names, _):
+        unit = self.size >> np.uint64(_ORDER_BITS)
+        ahead = self.value - self.low
+        at = row * 4
+        order = ((ahead >= bounds.take(at + 1) * unit).astype(np.int64)
+                 + (ahead >= bounds.take(at + 2) * unit))
+        self.narrow(bounds, at + order, unit)
+        ids = np.where(order == 0, names[0], names[1])
+        other = np.flatnonzero(order == 2)
+        unit = self.size[other] >> np.uint64(_ID_BITS)
         # What is left over after the division belongs to no id, unless data are damaged.
-        rest = np.minimum((ahead - begin * unit) // size, (1 << free).astype(np.uint64) - np.uint64(1))
-        self.low[:live] += begin * unit + rest * size
-        self.size[:live] = size
-        self.renew(live)
-        ids = np.where(choice == 2, 0, 1 << free) | rest.astype(np.int64)
-        return choice, np.where(choice == 0, names[0], np.where(choice == 1, names[1], ids))
-
-    def shift(self, blocks, low):
-        used = np.minimum(self.used[blocks], self.words.shape[1] - 1)
-        self.value[blocks] = self.value[blocks] << np.uint64(32) | self.words[blocks, used]
-        self.used[blocks] += 1
+        place = (self.value[other] - self.low[other]) // unit
+        ids[other] = self.id_at.take(place.astype(np.int64), mode="clip")
+        self.narrow_to_id(other, ids[other], unit)
+        self.renew()
+        return order, ids
+
+    def shift(self, lanes, _):
+        place = self.next[lanes]
+        self.value[lanes] = (self.value[lanes] << np.uint64(32)
+                             | self.words.take(place, mode="clip"))
+        self.next[lanes] = place + 1

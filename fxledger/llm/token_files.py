@@ -7,9 +7,12 @@ documents and their numbers of tokens follow as 64-bit integers, and then the bl
 
 from __future__ import annotations
 
+import functools
+import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,20 +29,24 @@ from fxledger.sources.tables import shared_work_dir
 
 #: Ids after which a file is closed.
 FILE_IDS = 4_000_000
-#: Words whose ids a worker remembers before it starts over.
-CACHE_SIZE = 500_000
+#: Words whose ids a worker remembers before it forgets those not met for as long.
+CACHE_SIZE = 400_000
 
 _HEAD = struct.Struct("<4sQI")
+#: Most words: Western letters, then perhaps other signs than apostrophes, which may belong
+#: to the letters around them.  No token holds both letters and signs.
+_LETTERS_THEN_SIGNS = re.compile(
+    r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 
 
 def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer: str | None = None,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every row's whole text and write the ids to files below ``folder``.
 
-    ``tokenizer`` is a file of the tokenizers library that cuts texts at white space; the
-    default is ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR``.  No special tokens
-    are added but ``end_id``, which ends each document, so a NULL or empty text is just
-    that.  Ids must be below 65,536.  Documents without id come last.
+    ``tokenizer`` is a file of the tokenizers library that cuts texts at white space and
+    between letters and other signs; the default is ``word_bpe_49k.json`` in the folder
+    ``TOKENIZER_DIR``.  No special tokens are added but ``end_id``, which ends each
+    document, so a NULL or empty text is just that.  Ids must be below 65,536.  Documents without id come last.
 
     Returns one row per file: ``part`` and ``nth``, which order the files, ``path``,
     ``n_docs`` and ``n_ids``.  A task that is run again writes files of new names; only
@@ -72,24 +79,47 @@ class _WordIds(dict):
 
     def __init__(self, tokenizer: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.library = library_tokenizer(tokenizer)
+        self.merge = self.library.model.tokenize
+        # How the tokenizer writes each letter before it merges them.
+        self.letters = {ord(c): self._before_merging(c) for c in map(chr, range(256))
+                        if _LETTERS_THEN_SIGNS(c)}
+
+    def _before_merging(self, letter: str) -> str:
+        normal = self.library.normalizer.normalize_str(letter)
+        return self.library.pre_tokenizer.pre_tokenize_str(normal)[0][0]
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids,
-                        np.uint32).tobytes()
+        return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
+        if len(word) >= 100:
+            return self.encode(word)
         if len(self) > CACHE_SIZE:
+            self.older = dict(self)
             self.clear()
-        ids = self.encode(word)
-        if len(word) < 100:
-            self[word] = ids
+        if word in self.older:
+            ids = self.older[word]
+        elif (parts := _LETTERS_THEN_SIGNS(word)) is None:
+            ids = self.encode(word)
+        elif parts[2]:
+            ids = self[parts[1]] + self[parts[2]]
+        else:
+            ids = array("I", [t.id for t in self.merge(word.translate(self.letters))]).tobytes()
+        self[word] = ids
         return ids
 
 
+@functools.lru_cache(maxsize=1)
+def _word_ids(tokenizer: str) -> _WordIds:
+    """Lives as long as the Python worker, so later tasks know the words of earlier ones."""
+    return _WordIds(tokenizer)
+
+
 def _writer(folder: str, end_id: int, tokenizer: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, words = TaskContext.get().partitionId(), _WordIds(tokenizer)
+        part, words = TaskContext.get().partitionId(), _word_ids(tokenizer)
         end = np.array([end_id], np.uint32).tobytes()
         ids, texts, n_ids, nth = [], [], 0, 0
         for batch in pieces(batches, "text", 1 << 20):

@@ -28,3 +28,13 @@ def test_no_rows_and_missing_ids(spark, scratch):
     rows = documents(spark, [(None, "b", None, None, None), (3, "a", None, None, None)])
     got = read_token_files(write_token_files(rows, scratch, 1)).orderBy("start").collect()
     assert [(r.doc_id, r.start) for r in got] == [(3, 0), (None, 2)]
+
+
+def test_words_have_the_librarys_ids_however_full_the_cache(monkeypatch):
+    monkeypatch.setattr(token_files, "CACHE_SIZE", 5)
+    file = tokenizer_file("word_bpe_49k.json")
+    words, encode = token_files._WordIds(file), library_tokenizer(file).encode
+    for word in ("Été, été été,, ÀÿßØ it's IT'S, don't! o'clock x'll a_b _a a_ 12,5 a1 A-b (so) so). "
+                 "İ! ſ's 'S ÷a× µm ªº <|endoftext|> a<|endoftext|>. " + "y" * 300 + " été so).").split():
+        want = encode(word, add_special_tokens=False).ids
+        assert np.frombuffer(words[word], np.uint32).tolist() == want, word
