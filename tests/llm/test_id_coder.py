@@ -22,7 +22,7 @@ def monkeypatch_block():
 
 
 def test_long_rows_and_compression(monkeypatch_block):
-    monkeypatch_block(50_000)
+    monkeypatch_block(4096)
     rng = np.random.default_rng(4)
     phrase = rng.integers(0, 49408, 50)
     ids = np.concatenate([rng.zipf(1.3, 60_000) % 49408, np.tile(phrase, 600), np.zeros(9000, int)])
@@ -39,7 +39,8 @@ def test_a_changed_block_is_noticed():
         decode_ids(bytes(data))
 
 
-def test_frequent_ids_take_less_room_whatever_their_order():
+def test_frequent_ids_take_less_room_whatever_their_order(monkeypatch_block):
+    monkeypatch_block(1 << 21)  # as in files
     rng = np.random.default_rng(5)
     few = rng.choice(rng.integers(0, 1 << 16, 16), 100_000)
     assert len(encode_ids(few)) < 100_000 * 4.3 / 8  # 4 bits tell 16 ids apart
