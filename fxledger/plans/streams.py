@@ -12,20 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fxledger.operators.quality import reconcile
 from fxledger.plans.inputs import LedgerInputs, number_sql, with_clean_tables
-from fxledger.sources import new_run_dir
+from fxledger.sources import new_run_dir, streamed_path
 from fxledger.streaming import FeedStreams
 from fxledger.streaming.feed import CONVERTED_FEED
 
-FEED_FILE = "transactions_raw.parquet"
-QUOTES_FILE = "exchange_rates_raw.parquet"
+FEED = "transactions_raw"
+QUOTES = "exchange_rates_raw"
 
 
 def feed_streams(spark: SparkSession, folder: str) -> FeedStreams:
     """The streaming jobs over a folder's feed file, with static rates and customers."""
     inputs = LedgerInputs(spark, folder)
-    return FeedStreams(spark, folder, new_run_dir(spark, "feed"),
+    return FeedStreams(spark, streamed_path(folder, FEED), new_run_dir(spark, "feed"),
                        rates=inputs.conversion_rates, customers=inputs.customers,
-                       file_glob=FEED_FILE)
+                       file_glob="*")
 
 
 def stream_dedup_first_arrival(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,9 +70,10 @@ def stream_late_arrival_quarantine(spark: SparkSession, folder: str) -> DataFram
 
 def stream_rate_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The converted feed with quotes streamed in too: amounts follow their quotes."""
-    streams = FeedStreams(spark, folder, new_run_dir(spark, "feed"), file_glob=FEED_FILE)
+    streams = FeedStreams(spark, streamed_path(folder, FEED), new_run_dir(spark, "feed"),
+                          file_glob="*")
     streams.dedup_first_arrival()
-    streams.rate_feed(folder, QUOTES_FILE)
+    streams.rate_feed(streamed_path(folder, QUOTES), "*")
     return streams.converted_at_landed_rates().select(
         "transaction_id", "customer_id", "transaction_date", "transaction_type", "currency",
         "amount", "rate", "amount_in_eur", "ingested_at")

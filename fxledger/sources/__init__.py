@@ -18,6 +18,7 @@ from fxledger.sources.tables import (
     read_raw,
     read_transactions,
     shared_work_dir,
+    streamed_path,
     table_path,
 )
 
@@ -37,5 +38,6 @@ __all__ = [
     "read_raw",
     "read_transactions",
     "shared_work_dir",
+    "streamed_path",
     "table_path",
 ]

@@ -12,9 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fxledger.operators import rates
+from fxledger.plans import streams as jobs
 from fxledger.plans.inputs import LedgerInputs
 from fxledger.sources import TRANSACTIONS_RAW
 from fxledger.streaming import FeedStreams
+from tests import feeds
 from tests.compare import diff, spark_rows
 
 SPLIT = "2022-01-01 00:00:00"
@@ -206,3 +208,23 @@ def test_amounts_follow_quotes_that_land_later(spark, scratch):
         _land(spark.createDataFrame(landed, columns), quotes_dir, name)
         s.rate_feed(quotes_dir)
         assert [r["amount_in_eur"] for r in s.converted_at_landed_rates().collect()] == [want]
+
+
+@pytest.fixture(scope="module")
+def in_parts(spark, tmp_path_factory):
+    """A delivery whose tables are folders of part files."""
+    folder = str(tmp_path_factory.mktemp("delivery"))
+    for name, rows in (("transactions_raw", feeds.transactions(spark)),
+                       ("customers_raw", feeds.customers(spark)),
+                       ("exchange_rates_raw", feeds.quotes(spark))):
+        rows.repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_reconciliation_reads_a_feed_in_parts(spark, in_parts):
+    jobs.stream_transaction_ledger(spark, in_parts).createOrReplaceTempView("streamed")
+    LedgerInputs(spark, in_parts).converted.createOrReplaceTempView("batch")
+    values = "transaction_id, customer_id, transaction_date, amount_in_eur"
+    differing = spark.sql(f"SELECT {values} FROM batch EXCEPT SELECT {values} FROM streamed")
+    got = jobs.batch_stream_reconciliation(spark, in_parts)
+    assert got.count() == differing.count()
