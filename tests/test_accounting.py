@@ -1,6 +1,7 @@
 """Lots, alerts, known versions and rate paths against plain Python, on made-up feeds."""
 
 import datetime as dt
+import re
 import math
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -77,6 +78,16 @@ def test_lots_of_a_worked_example_and_amounts_without_cents(spark):
                    (4, None, 5e22, None)}
 
 
+def test_lots_pass_over_an_account_once(spark, feed):
+    raw, _, clean_rates = feed
+    dated = convert.attach_rates(dated_transactions(cleanse.clean_transactions(raw)),
+                                 rates.conversion_rates(clean_rates, "EUR", "GBP", None))
+    plan = lots.fifo_lots(dated)._jdf.queryExecution().optimizedPlan().toString()
+    reaching_ahead = re.findall(r"(\w+)\S*, unboundedfollowing", plan)
+    # Spark starts a frame from the current row on anew for each row.
+    assert set(reaching_ahead) == {"unboundedpreceding"}
+
+
 def test_alerts_equal_counting_by_hand(spark, feed):
     raw, _, clean_rates = feed
     timed = cleanse.clean_transactions(raw).withColumn("booked_at", F.col("transaction_date"))
