@@ -228,3 +228,10 @@ def test_reconciliation_reads_a_feed_in_parts(spark, in_parts):
     differing = spark.sql(f"SELECT {values} FROM batch EXCEPT SELECT {values} FROM streamed")
     got = jobs.batch_stream_reconciliation(spark, in_parts)
     assert got.count() == differing.count()
+
+
+def test_late_rows_of_a_feed_in_parts(spark, in_parts):
+    raw = LedgerInputs(spark, in_parts).raw_transactions
+    late = raw.filter("ingested_at > transaction_date + INTERVAL 3 DAYS")
+    got = jobs.stream_late_arrival_quarantine(spark, in_parts)
+    assert got.count() == late.count() > 0
