@@ -235,3 +235,11 @@ def test_late_rows_of_a_feed_in_parts(spark, in_parts):
     late = raw.filter("ingested_at > transaction_date + INTERVAL 3 DAYS")
     got = jobs.stream_late_arrival_quarantine(spark, in_parts)
     assert got.count() == late.count() > 0
+
+
+@pytest.mark.parametrize("job", [jobs.stream_transaction_ledger, jobs.stream_rate_feed])
+def test_converted_feed_in_parts(spark, in_parts, job):
+    ids = LedgerInputs(spark, in_parts).raw_transactions.select("transaction_id").distinct()
+    got = job(spark, in_parts)
+    assert got.count() == ids.count()
+    assert got.filter("amount_in_eur IS NOT NULL").count() > 0
