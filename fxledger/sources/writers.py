@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
+#: Rows of one part file of delimited text, which a single task may have to read.
+ROWS_PER_TEXT_FILE = 200_000
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet, optionally partitioned; fails if ``path`` exists by default."""
@@ -85,10 +89,12 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|", header: bool = Tru
     Values holding the delimiter, quotes or line breaks are quoted, NULL is an
     empty field and an empty text is written as ``""`` so the two stay apart.
     With ``single_file`` the rows are gathered into one partition first (one
-    task writes the file); otherwise every partition writes its own part.
+    task writes the file); otherwise every partition writes its own parts, of at most
+    ``ROWS_PER_TEXT_FILE`` rows.
     """
     out = df.repartition(1) if single_file else df
     (out.write.mode("errorifexists")
+        .option("maxRecordsPerFile", 0 if single_file else ROWS_PER_TEXT_FILE)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("sep", sep)

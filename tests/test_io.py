@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fxledger.plans import batch_job
 from fxledger.plans.inputs import DelimitedInputs, LedgerInputs
-from fxledger.sources import LEDGER, TRANSACTIONS_RAW, read_transactions
+from fxledger.sources import LEDGER, TRANSACTIONS_RAW, read_transactions, writers
 from fxledger.sources.writers import read_delimited, write_delimited
 from tests.compare import diff, spark_rows
 
@@ -57,6 +57,14 @@ def test_unannounced_line_breaks_are_an_error(spark, scratch):
         read_delimited(spark, f"{scratch}/feed", TRANSACTIONS_RAW, line_breaks=False).collect()
 
 
+def test_part_files_of_text_have_a_bounded_number_of_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(writers, "ROWS_PER_TEXT_FILE", 10)
+    target = os.path.join(scratch, "parts")
+    write_delimited(spark.range(35).coalesce(1), target, single_file=False)
+    assert len([f for f in os.listdir(target) if f.endswith(".csv")]) == 4
+    assert read_delimited(spark, target, "id long").count() == 35
+
+
 def test_delimited_write_refuses_an_existing_target(spark, scratch):
     path = os.path.join(scratch, "out")
     write_delimited(odd_feed(spark), path)
