@@ -46,14 +46,14 @@ def read_ledger(spark: SparkSession, table: str) -> DataFrame:
     return read_latest(spark, table, LEDGER, ["transaction_id"])
 
 
-def affected_customers(ledger: DataFrame, batch_clean: DataFrame) -> DataFrame:
-    """Customer ids whose history a batch can change (NULL id included).
+def affected_customers(ledger: DataFrame, batch: DataFrame) -> DataFrame:
+    """Customer ids whose history a batch, raw or clean, can change (NULL id included).
 
     A customer is touched when the batch brings a transaction of theirs, or
     when the batch's version of an id in the ledger moves that id away from them.
     """
-    new_side = batch_clean.select("customer_id")
-    moved = ledger.join(batch_clean.select("transaction_id"), "transaction_id",
+    new_side = batch.select("customer_id")
+    moved = ledger.join(batch.select("transaction_id"), "transaction_id",
                         "left_semi").select("customer_id")
     return new_side.unionByName(moved).distinct()
 
@@ -84,7 +84,7 @@ def refresh_ledger(spark: SparkSession, ledger_table: str, clean_table: str,
         raise FileNotFoundError(ledger_table)
     shared_work_dir(spark)
     ledger = read_ledger(spark, ledger_table)
-    customers = affected_customers(ledger, cleanse.clean_transactions(raw_batch)).checkpoint()
+    customers = affected_customers(ledger, raw_batch).checkpoint()
     merge_clean_transactions(spark, clean_table, raw_batch)
 
     def of_affected(rows: DataFrame) -> DataFrame:
@@ -93,5 +93,5 @@ def refresh_ledger(spark: SparkSession, ledger_table: str, clean_table: str,
 
     history = of_affected(read_clean_transactions(spark, clean_table))
     rebuilt = build_ledger(history, clean_customers, conversion_rates)
-    version = append_version(ledger_changes(of_affected(ledger), rebuilt), ledger_table)
+    version = append_version(ledger_changes(ledger, rebuilt), ledger_table)
     return read_version(spark, ledger_table, LEDGER_CHANGES, version)
