@@ -11,6 +11,8 @@ a merge that broke off can be repeated, and merging a batch twice changes nothin
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -26,6 +28,9 @@ from fxledger.sources.versioned import (
     versions,
 )
 
+#: What a ledger is built from: the clean columns without the last of ``TRANSACTION_ORDER``.
+LEDGER_INPUTS = [c for c in TRANSACTIONS_CLEAN.fieldNames()
+                 if c not in ("description", "ingested_at")]
 LEDGER_CHANGES = StructType([*LEDGER.fields, StructField("change_type", StringType(), True)])
 
 
@@ -34,10 +39,14 @@ def merge_clean_transactions(spark: SparkSession, table: str, raw_batch: DataFra
     append_version(cleanse.clean_transactions(raw_batch), table)
 
 
-def read_clean_transactions(spark: SparkSession, table: str) -> DataFrame:
-    """One row per transaction id: the version that the cleanse rule prefers."""
+def read_clean_transactions(spark: SparkSession, table: str,
+                            columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per transaction id: the version that the cleanse rule prefers.
+
+    ``columns``, by default all, may leave out the last ones of ``TRANSACTION_ORDER``.
+    """
     rows = read_versions(spark, table, TRANSACTIONS_CLEAN).select(
-        *TRANSACTIONS_CLEAN.fieldNames())
+        *(columns or TRANSACTIONS_CLEAN.fieldNames()))
     return cleanse.dedup_parsed_transactions(rows) if len(versions(spark, table)) > 1 else rows
 
 
@@ -91,7 +100,7 @@ def refresh_ledger(spark: SparkSession, ledger_table: str, clean_table: str,
         return rows.join(customers, rows["customer_id"].eqNullSafe(customers["customer_id"]),
                          "left_semi")
 
-    history = of_affected(read_clean_transactions(spark, clean_table))
+    history = of_affected(read_clean_transactions(spark, clean_table, LEDGER_INPUTS))
     rebuilt = build_ledger(history, clean_customers, conversion_rates)
     version = append_version(ledger_changes(ledger, rebuilt), ledger_table)
     return read_version(spark, ledger_table, LEDGER_CHANGES, version)

@@ -14,6 +14,7 @@ from fxledger.operators.ledger import build_ledger
 from fxledger.plans import incremental
 from fxledger.plans.inputs import LedgerInputs
 from fxledger.sources.versioned import append_version, compact, read_latest
+from tests import feeds
 from tests.compare import diff, spark_rows
 
 SPLIT = "2023-01-01 00:00:00"
@@ -115,3 +116,15 @@ def test_compacting_keeps_the_rows_that_count(spark, scratch):
     compact(spark, table, newer.schema, ["id"], target)
     got = read_latest(spark, target, newer.schema, ["id"])
     assert {tuple(r) for r in got.collect()} == {(1, "a"), (2, "d"), (None, None)}
+
+
+def test_ledger_inputs_do_not_need_the_whole_rows(spark, scratch):
+    table = f"{scratch}/clean"
+    raw = feeds.transactions(spark)
+    incremental.merge_clean_transactions(spark, table, raw.filter("transaction_id % 3 > 0"))
+    incremental.merge_clean_transactions(spark, table, raw.filter("transaction_id % 3 < 2"))
+    columns = incremental.LEDGER_INPUTS
+    got = incremental.read_clean_transactions(spark, table, columns)
+    want = incremental.read_clean_transactions(spark, table).select(*columns)
+    assert got.columns == columns
+    assert not diff(spark_rows(got), spark_rows(want))
