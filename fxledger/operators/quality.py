@@ -133,26 +133,23 @@ def raw_column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for name, df in tables.items():
-        text_cols = {f.name for f in df.schema.fields
-                     if f.dataType.simpleString() == "string"}
-        stacked = df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"),
-                     F.lit(c in text_cols).alias("is_text"),
-                     F.col(c).cast("string").alias("value"))
-            for c in df.columns])).alias("cell")).select("cell.*")
-        counted = stacked.groupBy("column_name", "is_text", "value").agg(
-            F.count(F.lit(1)).alias("n"))
-        parts.append(counted.groupBy("column_name", "is_text").agg(
+        names = F.array(*[F.lit(c) for c in df.columns])
+        is_text = F.array(*[F.lit(f.dataType.simpleString() == "string") for f in df.schema])
+        # Columns go by their position until the end: every distinct value carries it.
+        counted = df.select(F.posexplode(F.array(*[
+            F.col(c).cast("string") for c in df.columns])).alias("at", "value")).groupBy(
+            "at", "value").agg(F.count(F.lit(1)).alias("n"))
+        parts.append(counted.groupBy("at").agg(
             F.sum("n").alias("row_count"),
             F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias(
                 "null_count"),
             F.count("value").alias("distinct_count"),
             F.sum(F.when(is_blank_text(F.col("value")), F.col("n")).otherwise(0)).alias(
                 "blank"),
-        ).select(F.lit(name).alias("table_name"), "column_name",
+        ).select(F.lit(name).alias("table_name"), names[F.col("at")].alias("column_name"),
                  F.col("row_count").cast("long"), F.col("null_count").cast("long"),
                  "distinct_count",
-                 F.when(F.col("is_text"), F.col("blank")).cast("long").alias(
+                 F.when(is_text[F.col("at")], F.col("blank")).cast("long").alias(
                      "blank_count")))
     out = parts[0]
     for p in parts[1:]:
