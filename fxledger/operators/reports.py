@@ -54,9 +54,9 @@ def monthly_country_summary(ledger: DataFrame, totals: dict[str, str] | None = N
 def monthly_summary_all_levels(converted: DataFrame, customers: DataFrame) -> DataFrame:
     """The monthly summary by month, country, currency and direction, and all subsets of these.
 
-    ``level`` names the dimensions that a row keeps; the others are NULL in it.  Transactions
-    are added up per customer first.  Only those rows are repeated for the levels, and made
-    one per customer and level again, so that customers are counted exactly at each level.
+    ``level`` names the dimensions that a row keeps; the others are NULL in it.  Customers
+    are counted exactly at each level, from rows that hold nothing but what tells them apart.
+    As a customer has one country, levels without it add up the customers of all countries.
     """
     dimensions = ["month", "country", "currency", "transaction_type"]
     fine = lookup(converted.groupBy(
@@ -64,16 +64,31 @@ def monthly_summary_all_levels(converted: DataFrame, customers: DataFrame) -> Da
         "customer_id").agg(F.count("transaction_id").alias("n"),
                            money_total(F.col("amount_in_eur")).alias("total")),
         customers, "customer_id", ["country"])
-    levels = [[d for i, d in enumerate(dimensions) if subset >> i & 1] for subset in range(16)]
-    names = F.array(*[F.lit(",".join(level) or "all") for level in levels])
+    totals = fine.groupBy(*dimensions).agg(
+        F.sum("n").alias("n"), sum_totals(F.col("total")).alias("total"))
+
+    apart = [d for d in dimensions if d != "country"]
+    subsets = [[d for i, d in enumerate(apart) if subset >> i & 1] for subset in range(8)]
+
+    def name(level: list[str]) -> str:
+        return ",".join(d for d in dimensions if d in level) or "all"
+
+    names = F.array(*[F.array(F.lit(name(s)), F.lit(name([*s, "country"]))) for s in subsets])
+    users = fine.filter("customer_id IS NOT NULL").withColumn(
+        "subset", F.explode(F.array(*[F.lit(i) for i in range(8)]))).select(
+        "subset", "country", "customer_id",
+        *[F.when(F.col("subset").bitwiseAND(1 << i) > 0, F.col(d)).alias(d)
+          for i, d in enumerate(apart)]).distinct().groupBy("subset", *dimensions).agg(
+        F.count("customer_id").alias("users")).withColumn(
+        "level", F.explode(names[F.col("subset")])).drop("subset")
+
+    at_levels = totals.withColumn("level", F.explode(F.flatten(names))).unionByName(
+        users, allowMissingColumns=True)
     kept = [F.when(F.find_in_set(F.lit(d), F.col("level")) > 0, F.col(d)).alias(d)
             for d in dimensions]
-    per_customer = fine.withColumn("level", F.explode(names)).select(
-        "level", *kept, "customer_id", "n", "total").groupBy(
-        "level", *dimensions, "customer_id").agg(
-        F.sum("n").alias("n"), sum_totals(F.col("total")).alias("total"))
-    return per_customer.groupBy("level", *dimensions).agg(
-        F.count("customer_id").alias("unique_users"),
+    return at_levels.select("level", *kept, "users", "n", "total").groupBy(
+        "level", *dimensions).agg(
+        F.coalesce(F.sum("users"), F.lit(0)).alias("unique_users"),
         F.sum("n").alias("transaction_count"),
         total_value(sum_totals(F.col("total"))).alias("total_amount_eur"))
 

@@ -1,8 +1,8 @@
 """Lots, alerts, known versions and rate paths against plain Python, on made-up feeds."""
 
 import datetime as dt
-import re
 import math
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import permutations, product
@@ -156,6 +156,17 @@ def test_summary_at_every_level(spark, feed):
         assert got[key] == (len(users), len(members), exact if amounts else None)
 
 
+def test_customers_are_told_apart_without_their_totals(spark, feed):
+    raw, people, clean_rates = feed
+    converted = convert.convert_amounts(dated_transactions(cleanse.clean_transactions(raw)),
+                                        rates.conversion_rates(clean_rates, "EUR"))
+    summary = reports.monthly_summary_all_levels(converted, cleanse.clean_customers(people))
+    plan = summary._jdf.queryExecution().optimizedPlan().toString()
+    repeated = [line for line in plan.splitlines()
+                if re.search(r"Aggregate \[(level|subset)#.*customer_id#", line)]
+    assert repeated and not any("sum(" in line for line in repeated)
+
+
 def best_by_trying_all(day_quotes, target):
     hops = defaultdict(float)
     for a, b, rate in day_quotes:
