@@ -14,7 +14,7 @@ from fxledger.operators.quality import reconcile
 from fxledger.plans.inputs import LedgerInputs, number_sql, with_clean_tables
 from fxledger.sources import new_run_dir, streamed_path
 from fxledger.streaming import FeedStreams
-from fxledger.streaming.feed import CONVERTED_FEED
+from fxledger.streaming.feed import CONVERTED_FEED, LATE_FEED
 
 FEED = "transactions_raw"
 QUOTES = "exchange_rates_raw"
@@ -65,7 +65,7 @@ def stream_customer_balances(spark: SparkSession, folder: str) -> DataFrame:
 def stream_late_arrival_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Feed rows delivered more than three days after booking, with their delay."""
     late, _ = feed_streams(spark, folder).late_arrival_split(3)
-    return spark.read.parquet(late)
+    return spark.read.schema(LATE_FEED).parquet(late)
 
 
 def stream_rate_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,6 +80,9 @@ CONVERTED_FEED = StructType([
 #: What is stored of the converted feed: country is NULL where no customers were given.
 STORED_FEED = StructType([*CONVERTED_FEED.fields, StructField("country", StringType(), True)])
 
+#: Late rows of the raw feed, with the whole hours of their delay.
+LATE_FEED = StructType([*TRANSACTIONS_RAW.fields, StructField("delay_hours", LongType(), True)])
+
 #: Keys and columns of the result tables.
 RESULTS = {
     "first_arrival": (["transaction_id"], TRANSACTIONS_RAW),

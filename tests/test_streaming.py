@@ -243,3 +243,13 @@ def test_converted_feed_in_parts(spark, in_parts, job):
     got = job(spark, in_parts)
     assert got.count() == ids.count()
     assert got.filter("amount_in_eur IS NOT NULL").count() > 0
+
+
+@pytest.mark.parametrize("job", [jobs.stream_late_arrival_quarantine])
+def test_a_feed_without_files_gives_an_empty_table(spark, in_parts, tmp_path, job):
+    for name in ("customers_raw", "exchange_rates_raw"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{in_parts}/{name}.parquet")
+    (tmp_path / "transactions_raw.parquet").mkdir()
+    got = job(spark, str(tmp_path))
+    assert got.columns == job(spark, in_parts).columns
+    assert got.isEmpty()
