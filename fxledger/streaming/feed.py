@@ -218,7 +218,7 @@ class FeedStreams:
         """Append each transaction id once, converted to EUR, to ``converted_feed``."""
         if self.rates is None:
             raise ValueError("conversion rates are needed for the converted feed")
-        table = self.path("converted_feed")
+        table = self._converted_table()
         rates = broadcast_if_small(self.rates, MAX_BROADCAST_RATE_ROWS, cache=True)
 
         def change(rows: DataFrame) -> DataFrame:
@@ -251,14 +251,18 @@ class FeedStreams:
             return self.spark.createDataFrame([], schema)
         return read_latest(self.spark, self.path(name), schema, keys)
 
-    def _converted_stream(self, with_country: bool = True) -> DataFrame:
-        """The converted feed table as a stream; created empty when not there yet."""
-        if with_country and self.customers is None:
-            raise ValueError("the clean customer table is needed here")
+    def _converted_table(self) -> str:
+        """The path of the converted feed table; created empty when not there yet."""
         table = self.path("converted_feed")
         if not path_exists(self.spark, table):
             self.spark.createDataFrame([], STORED_FEED).write.parquet(table)
-        return self.spark.readStream.schema(STORED_FEED).parquet(table)
+        return table
+
+    def _converted_stream(self, with_country: bool = True) -> DataFrame:
+        """The converted feed table as a stream."""
+        if with_country and self.customers is None:
+            raise ValueError("the clean customer table is needed here")
+        return self.spark.readStream.schema(STORED_FEED).parquet(self._converted_table())
 
     def _keep_latest(self, aggregated: DataFrame, name: str,
                      after: Callable[[int], None] = lambda batch_id: None) -> DataFrame:

@@ -245,7 +245,8 @@ def test_converted_feed_in_parts(spark, in_parts, job):
     assert got.filter("amount_in_eur IS NOT NULL").count() > 0
 
 
-@pytest.mark.parametrize("job", [jobs.stream_late_arrival_quarantine])
+@pytest.mark.parametrize("job", [jobs.stream_late_arrival_quarantine,
+                                 jobs.stream_transaction_ledger])
 def test_a_feed_without_files_gives_an_empty_table(spark, in_parts, tmp_path, job):
     for name in ("customers_raw", "exchange_rates_raw"):
         (tmp_path / f"{name}.parquet").symlink_to(f"{in_parts}/{name}.parquet")
