@@ -5,6 +5,8 @@ moves only their old and new amounts in the stored summary.  Beside the summary
 many transactions each customer has in a month, so that a customer who no longer has any is
 taken out of the count of unique users.
 
+Of the stored rows, only those that the batch may touch are shuffled.
+
 All tables grow by versions, one for each delivery, and the summary's comes last.  A delivery
 that broke off can be taken again, and one that was taken before changes nothing.
 """
@@ -59,8 +61,9 @@ def read_summary(spark: SparkSession, store: str) -> DataFrame:
 
 def _update(spark: SparkSession, store: str, raw_batch: DataFrame, customers: DataFrame,
             rates: DataFrame, number: int) -> None:
-    def held(table: str, schema: StructType, keys: list[str]) -> DataFrame:
-        rows = read_latest(spark, f"{store}/{table}", schema, keys, before=number)
+    def held(table: str, schema: StructType, keys: list[str],
+             among: DataFrame | None = None) -> DataFrame:
+        rows = read_latest(spark, f"{store}/{table}", schema, keys, number, among)
         return rows.select(F.struct(*keys).alias("__keys"), F.struct(*rows.columns).alias("old"))
 
     def beside_old(new: DataFrame, old: DataFrame, keys: list[str]) -> DataFrame:
@@ -70,22 +73,25 @@ def _update(spark: SparkSession, store: str, raw_batch: DataFrame, customers: Da
     arrived = clean_transactions(raw_batch)
     values = F.struct(*TRANSACTION_ORDER)
     old_values = F.struct(*[F.col(f"old.{c}") for c in TRANSACTION_ORDER])
-    changed = beside_old(arrived, held("transactions", TRANSACTIONS_CLEAN, ["transaction_id"]),
-                         ["transaction_id"]).filter(
+    sent_before = held("transactions", TRANSACTIONS_CLEAN, ["transaction_id"],
+                       among=raw_batch.select("transaction_id"))
+    changed = beside_old(arrived, sent_before, ["transaction_id"]).filter(
         F.col("old").isNull() | (values < old_values)).checkpoint()
     append_version(changed.drop("old"), f"{store}/transactions", number)
 
     added = changed.select(F.lit(1).alias("sign"), *arrived.columns)
     removed = changed.filter("old IS NOT NULL").select(F.lit(-1).alias("sign"), "old.*")
-    moved = convert_amounts(dated_transactions(added.unionByName(removed), ["sign"]), rates)
+    dated = dated_transactions(added.unionByName(removed), ["sign"])
+    moved = convert_amounts(dated, rates)
     sign, amount = F.col("sign"), F.col("amount_in_eur")
-    per_customer = moved.groupBy(month_label(F.col("transaction_date")).alias("month"),
-                                 "customer_id").agg(
+    month = month_label(F.col("transaction_date")).alias("month")
+    per_customer = moved.groupBy(month, "customer_id").agg(
         F.sum(sign).alias("n"), F.sum(F.when(amount.isNotNull(), sign)).alias("converted"),
         money_total(sign * amount).alias("total"))
     keys = [*GROUP, "customer_id"]
     per_customer = beside_old(lookup(per_customer, customers, "customer_id", ["country"]),
-                              held("customer_months", CUSTOMER_MONTHS, keys), keys)
+                              held("customer_months", CUSTOMER_MONTHS, keys,
+                                   among=dated.select(month, "customer_id")), keys)
     before = F.coalesce("old.n", F.lit(0))
     per_customer = per_customer.withColumns(
         {"before": before, "after": before + F.col("n")}).drop("old").checkpoint()

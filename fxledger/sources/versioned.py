@@ -18,6 +18,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from fxledger.sources.writers import list_data_files, path_exists, publish, write_parquet
 
 VERSION = "version"
+#: Bits of the bitmap that tells which stored rows may be looked up (32 MB).
+BITMAP_BITS = 1 << 28
 
 
 def versions(spark: SparkSession, path: str) -> list[int]:
@@ -60,12 +62,16 @@ def read_version(spark: SparkSession, path: str, schema: StructType,
 
 
 def read_latest(spark: SparkSession, path: str, schema: StructType,
-                keys: Sequence[str], before: int | None = None) -> DataFrame:
+                keys: Sequence[str], before: int | None = None,
+                among: DataFrame | None = None) -> DataFrame:
     """Per key, the row of the newest version that has one.
 
     With ``before``, only versions older than that count; there may be none.  A version
     holds at most one row of a key.  The choice is a group limit, made in each task before
     the shuffle; a table of one version needs none.
+
+    ``among`` holds values of some or all keys.  Rows with other values are then left out,
+    but for a few, before anything is shuffled.
     """
     counting = [v for v in versions(spark, path) if before is None or v < before]
     if before is not None and not counting:
@@ -73,12 +79,34 @@ def read_latest(spark: SparkSession, path: str, schema: StructType,
     rows = read_versions(spark, path, schema)
     if before is not None:
         rows = rows.filter(F.col(VERSION) < before)
+    if among is not None:
+        rows = _maybe_among(rows, among)
     if len(counting) > 1:
         newest = Window.partitionBy(*keys).orderBy(F.col(VERSION).desc())
         rows = rows.withColumn("__rank", F.row_number().over(newest)).filter("__rank = 1")
     return rows.select(*schema.fieldNames())
 
 
+def _maybe_among(rows: DataFrame, among: DataFrame) -> DataFrame:
+    """The ``rows`` whose values are in ``among``, and few others.
+
+    Hashes of the values are marked in a bitmap, which is broadcast.  Its size is bounded, so
+    a larger ``among`` lets more of the other rows through.  NULLs count as equal.
+    """
+    def marked(df: DataFrame) -> DataFrame:
+        place = F.pmod(F.xxhash64(*among.columns), F.lit(BITMAP_BITS)) + 1
+        return df.withColumns({"__bucket": F.bitmap_bucket_number(place),
+                               "__bit": F.bitmap_bit_position(place)})
+
+    bitmap = marked(among).groupBy("__bucket").agg(
+        F.bitmap_construct_agg("__bit").alias("__bits"))
+    byte = F.substring("__bits", (F.col("__bit") / 8).cast("int") + 1, 1)
+    is_set = F.conv(F.hex(byte), 16, 10).cast("long").bitwiseAND(
+        F.expr("shiftleft(1L, cast(__bit % 8 AS int))")) != 0
+    return marked(rows).join(F.broadcast(bitmap), "__bucket").filter(is_set).select(
+        *rows.columns)
+
+
 def compact(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str],
             target: str) -> None:
     """Write the rows that count as the only version of a new table at ``target``."""

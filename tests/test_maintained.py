@@ -7,6 +7,7 @@ from fxledger.operators import cleanse, rates, reports
 from fxledger.operators.convert import convert_amounts
 from fxledger.operators.ledger import dated_transactions
 from fxledger.plans import maintained
+from fxledger.sources.versioned import append_version, read_latest
 from tests import feeds
 from tests.compare import diff, spark_rows
 
@@ -43,3 +44,17 @@ def test_equals_a_rebuild_after_every_delivery(spark, scratch, monkeypatch):
     assert maintained.take_delivery(spark, scratch, raw.drop("part"), people, conversion,
                                     number=0).count() > 0
     assert not diff(spark_rows(maintained.read_summary(spark, scratch)), want)
+
+
+def test_looks_up_only_the_stored_rows_of_wanted_keys(spark, scratch):
+    rows = spark.range(20_000).select(
+        F.when(F.col("id") > 0, F.col("id")).alias("key"), F.lit("old").alias("value"))
+    append_version(rows, scratch)
+    append_version(rows.filter("key % 2 = 0 OR key IS NULL").withColumn("value", F.lit("new")),
+                   scratch)
+    wanted = rows.select("key").filter("key % 1000 = 1 OR key % 1000 = 2 OR key IS NULL")
+    found = read_latest(spark, scratch, rows.schema, ["key"], among=wanted)
+    got = {r.key: r.value for r in found.collect()}
+    assert {r.key: "old" if r.key and r.key % 2 else "new" for r in wanted.collect()
+            }.items() <= got.items()
+    assert len(got) < 50
