@@ -19,9 +19,9 @@ import zlib
 import numpy as np
 
 #: Ids in a block.
-BLOCK_IDS = 1 << 21
+BLOCK_IDS = 1 << 22
 #: Ids in a lane, at most.
-LANE_IDS = 1024
+LANE_IDS = 512
 
 _HEAD = struct.Struct("<III")  # ids, bytes, checksum
 _IDS = 1 << 16  # ids that can be coded
@@ -187,12 +187,9 @@ class _Encoder(_Range):
     def finish(self) -> bytes:
         """The number of words of each lane, then the words.
 
-        The last two words of a lane are the lower end of its interval.
+        The last word of a lane is the first one in its interval that zeros may follow.
         """
-        every = np.arange(len(self.low))
-        for _ in range(2):
-            self.shift(every, self.low)
-            self.low <<= np.uint64(32)
+        self.shift(np.arange(len(self.low)), self.low + np.uint64(0xFFFFFFFF))
         filled = np.arange(self.words.shape[1]) < self.used[:, None]
         return self.used.astype("<u2").tobytes() + self.words[filled].tobytes()
 
@@ -201,10 +198,11 @@ class _Decoder(_Range):
     def __init__(self, lanes: int, data: bytes):
         super().__init__(lanes)
         used = np.frombuffer(data, "<u2", lanes).astype(np.int64)
-        # Two more words, for lanes of damaged data that ask for too many.
+        # Zeros follow the words of a lane; there is one after the words of all lanes.
         self.words = np.concatenate([np.frombuffer(data, "<u4", offset=2 * lanes),
-                                     np.zeros(2, "<u4")]).astype(np.uint64)
-        self.next = np.cumsum(used) - used
+                                     np.zeros(1, "<u4")]).astype(np.uint64)
+        self.end = np.cumsum(used)
+        self.next = self.end - used
         self.value = np.zeros(lanes, np.uint64)
         for _ in range(2):
             self.shift(np.arange(lanes), None)
@@ -232,6 +230,7 @@ class _Decoder(_Range):
 
     def shift(self, lanes, _):
         place = self.next[lanes]
+        found = np.where(place < self.end[lanes], place, len(self.words) - 1)
         self.value[lanes] = (self.value[lanes] << np.uint64(32)
-                             | self.words.take(place, mode="clip"))
+                             | self.words.take(found, mode="clip"))
         self.next[lanes] = place + 1

@@ -8,7 +8,7 @@ documents and their numbers of tokens follow as 64-bit integers, and then the bl
 from __future__ import annotations
 
 import functools
-import re
+import string
 import struct
 import uuid
 import zlib
@@ -17,9 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from fxledger.llm.batches import NO_ID, id_and_text, ids_array, ids_of, pieces
 from fxledger.llm.id_coder import decode_ids, encode_ids
@@ -32,11 +35,17 @@ FILE_IDS = 4_000_000
 #: Words whose ids a worker remembers before it forgets those not met for as long.
 CACHE_SIZE = 400_000
 
+#: Text in which each different word is encoded once.
+BATCH_BYTES = 32 << 20
+
+#: Lists of ids: all ids, one list after another, and where each list ends.
+_Lists = tuple[np.ndarray, np.ndarray]
+
 _HEAD = struct.Struct("<4sQI")
-#: Most words: Western letters, then perhaps other signs than apostrophes, which may belong
-#: to the letters around them.  No token holds both letters and signs.
-_LETTERS_THEN_SIGNS = re.compile(
-    r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
+#: Most words are Western letters, then perhaps signs.  No token holds both.  Apostrophes are
+#: left out, as they may belong to the letters around them.
+_WESTERN = "".join(c for c in map(chr, range(256)) if c.isalpha() and c not in "ªµº")
+_SIGNS = string.punctuation.replace("'", "")
 
 
 def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer: str | None = None,
@@ -81,10 +90,12 @@ class _WordIds(dict):
         super().__init__()
         self.older: dict[str, bytes] = {}
         self.library = library_tokenizer(tokenizer)
-        self.merge = self.library.model.tokenize
         # How the tokenizer writes each letter before it merges them.
-        self.letters = {ord(c): self._before_merging(c) for c in map(chr, range(256))
-                        if _LETTERS_THEN_SIGNS(c)}
+        self.letters = {ord(c): self._before_merging(c) for c in _WESTERN + ","}
+        self.merge = Tokenizer(self.library.model)
+        self.merge.pre_tokenizer = WhitespaceSplit()
+        # Ends each run of letters, whose own ids never include it.
+        [self.comma] = self.library.encode(",", add_special_tokens=False).ids
 
     def _before_merging(self, letter: str) -> str:
         normal = self.library.normalizer.normalize_str(letter)
@@ -99,17 +110,46 @@ class _WordIds(dict):
         if len(self) > CACHE_SIZE:
             self.older = dict(self)
             self.clear()
-        if word in self.older:
-            ids = self.older[word]
-        elif (parts := _LETTERS_THEN_SIGNS(word)) is None:
-            ids = self.encode(word)
-        elif parts[2]:
-            ids = self[parts[1]] + self[parts[2]]
-        else:
-            ids = array("I", [t.id for t in self.merge(word.translate(self.letters))]).tobytes()
-        self[word] = ids
+        ids = self[word] = self.older.get(word) or self.encode(word)
         return ids
 
+    def encode_runs(self, runs: pa.Array) -> _Lists:
+        """Ids of runs of Western letters, which may be empty, in one go."""
+        text = "".join(run + " , " for run in runs.to_pylist()).translate(self.letters)
+        found = self.merge.encode_batch_fast([text], add_special_tokens=False)[0]
+        ids = np.frombuffer(array("I", found.ids), np.uint32)
+        is_comma = ids == self.comma
+        return ids[~is_comma], np.flatnonzero(is_comma) - np.arange(len(runs))
+
+    def encode_plain(self, texts: pa.Array) -> _Lists:
+        """Ids of plain texts; each different word is encoded once."""
+        # No token reaches across white space.
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        after = pc.utf8_ltrim(words.dictionary, characters=_WESTERN)
+        western = pc.equal(pc.ascii_ltrim(after, characters=_SIGNS), "")
+        runs = pc.if_else(western, pc.ascii_rtrim(words.dictionary, characters=_SIGNS),
+                          "").dictionary_encode()
+        others = pc.if_else(western, after, words.dictionary).dictionary_encode()
+        ids, ends = self.encode_runs(runs.dictionary)
+        rest = [self[word] if word else b"" for word in others.dictionary.to_pylist()]
+        parts = (np.concatenate([ids, np.frombuffer(b"".join(rest), np.uint32)]),
+                 np.concatenate([ends, len(ids) + np.cumsum([len(r) // 4 for r in rest],
+                                                            dtype=np.int64)]))
+        pairs = np.column_stack([runs.indices, np.add(others.indices, len(ends))])
+        ids, ends = _take(parts, pairs.ravel())
+        ids, ends = _take((ids, ends[1::2]), words.indices.to_numpy())
+        # Every text has a word, though it may be empty.
+        return ids, ends[np.cumsum(pc.list_value_length(split)) - 1]
+
+
+def _take(lists: _Lists, rows: np.ndarray) -> _Lists:
+    """The lists in ``rows``, one after another."""
+    ids, ends = lists
+    sizes = np.diff(ends, prepend=0)[rows]
+    new_ends = np.cumsum(sizes)
+    return ids[np.arange(sizes.sum()) + np.repeat(ends[rows] - new_ends, sizes)], new_ends
+
 
 @functools.lru_cache(maxsize=1)
 def _word_ids(tokenizer: str) -> _WordIds:
@@ -122,14 +162,18 @@ def _writer(folder: str, end_id: int, tokenizer: str):
         part, words = TaskContext.get().partitionId(), _word_ids(tokenizer)
         end = np.array([end_id], np.uint32).tobytes()
         ids, texts, n_ids, nth = [], [], 0, 0
-        for batch in pieces(batches, "text", 1 << 20):
+        for batch in pieces(batches, "text", BATCH_BYTES):
             ids.append(ids_of(batch.column("doc_id")))
-            for text in batch.column("text").to_pylist():
-                # No token reaches across white space.
-                found = (b"".join(map(words.__getitem__, text.split())) if PLAIN_TEXT(text)
-                         else words.encode(text))
-                texts.append(found + end)
+            odd = {row: text for row, text in enumerate(batch.column("text").to_pylist())
+                   if not PLAIN_TEXT(text)}
+            plain = np.array([row not in odd for row in range(batch.num_rows)])
+            found, ends = words.encode_plain(pc.if_else(plain, batch.column("text"), ""))
+            start = 0
+            for row, stop in enumerate(ends.tolist()):
+                text = words.encode(odd[row]) if row in odd else found[start:stop].tobytes()
+                texts.append(text + end)
                 n_ids += len(texts[-1]) // 4
+                start = stop
             if n_ids >= FILE_IDS:
                 yield _write(folder, part, nth, np.concatenate(ids), texts)
                 ids, texts, n_ids, nth = [], [], 0, nth + 1

@@ -40,7 +40,7 @@ def test_a_changed_block_is_noticed():
 
 
 def test_frequent_ids_take_less_room_whatever_their_order(monkeypatch_block):
-    monkeypatch_block(1 << 21)  # as in files
+    monkeypatch_block(1 << 22)  # as in files
     rng = np.random.default_rng(5)
     few = rng.choice(rng.integers(0, 1 << 16, 16), 100_000)
     assert len(encode_ids(few)) < 100_000 * 4.3 / 8  # 4 bits tell 16 ids apart

@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fxledger.llm import token_files
@@ -38,3 +39,13 @@ def test_words_have_the_librarys_ids_however_full_the_cache(monkeypatch):
                  "İ! ſ's 'S ÷a× µm ªº <|endoftext|> a<|endoftext|>. " + "y" * 300 + " été so).").split():
         want = encode(word, add_special_tokens=False).ids
         assert np.frombuffer(words[word], np.uint32).tolist() == want, word
+
+
+def test_texts_have_the_librarys_ids_whatever_their_words():
+    file = tokenizer_file("word_bpe_49k.json")
+    words, encode = token_files._WordIds(file), library_tokenizer(file).encode
+    texts = ["", " ", " a  b ", "ÉTÉ, été,, (so). ,a, , ÿ; don't! it's, o'clock", "a1 12,5 _a a_ x.y",
+             "Привет, мир 東京 ªµº", "<|endoftext|> a<|endoftext|>.", "y" * 3000 + ",", babble(1)]
+    ids, ends = words.encode_plain(pa.array(texts))
+    got = [part.tolist() for part in np.split(ids, ends[:-1])]
+    assert got == [encode(text, add_special_tokens=False).ids for text in texts]
