@@ -35,12 +35,16 @@ FILE_IDS = 4_000_000
 #: Words whose ids a worker remembers before it forgets those not met for as long.
 CACHE_SIZE = 400_000
 
+#: Ids of runs of letters that a worker remembers before it begins anew.
+KNOWN_IDS = 4_000_000
 #: Text in which each different word is encoded once.
 BATCH_BYTES = 32 << 20
 
 #: Lists of ids: all ids, one list after another, and where each list ends.
 _Lists = tuple[np.ndarray, np.ndarray]
 
+_NO_LISTS: _Lists = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
 _HEAD = struct.Struct("<4sQI")
 #: Most words are Western letters, then perhaps signs.  No token holds both.  Apostrophes are
 #: left out, as they may belong to the letters around them.
@@ -94,6 +98,7 @@ class _WordIds(dict):
         self.letters = {ord(c): self._before_merging(c) for c in _WESTERN + ","}
         self.merge = Tokenizer(self.library.model)
         self.merge.pre_tokenizer = WhitespaceSplit()
+        self.runs, self.run_ids = pa.array([], pa.large_string()), _NO_LISTS
         # Ends each run of letters, whose own ids never include it.
         [self.comma] = self.library.encode(",", add_special_tokens=False).ids
 
@@ -121,21 +126,32 @@ class _WordIds(dict):
         is_comma = ids == self.comma
         return ids[~is_comma], np.flatnonzero(is_comma) - np.arange(len(runs))
 
+    def find_runs(self, runs: pa.Array) -> _Lists:
+        """As ``encode_runs``, for different runs, which are remembered for later batches."""
+        if len(self.run_ids[0]) > KNOWN_IDS:
+            self.runs, self.run_ids = runs[:0], _NO_LISTS
+        rows = pc.index_in(runs, self.runs).fill_null(-1).to_numpy()
+        is_new = rows < 0
+        rows = np.where(is_new, len(self.runs) + np.cumsum(is_new) - 1, rows)
+        new = runs.filter(pa.array(is_new))
+        self.runs = pa.concat_arrays([self.runs, new])
+        self.run_ids = _join(self.run_ids, self.encode_runs(new))
+        return _take(self.run_ids, rows)
+
     def encode_plain(self, texts: pa.Array) -> _Lists:
         """Ids of plain texts; each different word is encoded once."""
         # No token reaches across white space.
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
         words = split.flatten().dictionary_encode()
         after = pc.utf8_ltrim(words.dictionary, characters=_WESTERN)
         western = pc.equal(pc.ascii_ltrim(after, characters=_SIGNS), "")
         runs = pc.if_else(western, pc.ascii_rtrim(words.dictionary, characters=_SIGNS),
                           "").dictionary_encode()
         others = pc.if_else(western, after, words.dictionary).dictionary_encode()
-        ids, ends = self.encode_runs(runs.dictionary)
+        ids, ends = self.find_runs(runs.dictionary)
         rest = [self[word] if word else b"" for word in others.dictionary.to_pylist()]
-        parts = (np.concatenate([ids, np.frombuffer(b"".join(rest), np.uint32)]),
-                 np.concatenate([ends, len(ids) + np.cumsum([len(r) // 4 for r in rest],
-                                                            dtype=np.int64)]))
+        parts = _join((ids, ends), (np.frombuffer(b"".join(rest), np.uint32),
+                                    np.cumsum([len(r) // 4 for r in rest], dtype=np.int64)))
         pairs = np.column_stack([runs.indices, np.add(others.indices, len(ends))])
         ids, ends = _take(parts, pairs.ravel())
         ids, ends = _take((ids, ends[1::2]), words.indices.to_numpy())
@@ -143,6 +159,11 @@ class _WordIds(dict):
         return ids, ends[np.cumsum(pc.list_value_length(split)) - 1]
 
 
+def _join(first: _Lists, second: _Lists) -> _Lists:
+    return (np.concatenate([first[0], second[0]]),
+            np.concatenate([first[1], len(first[0]) + second[1]]))
+
+
 def _take(lists: _Lists, rows: np.ndarray) -> _Lists:
     """The lists in ``rows``, one after another."""
     ids, ends = lists

@@ -41,11 +41,14 @@ def test_words_have_the_librarys_ids_however_full_the_cache(monkeypatch):
         assert np.frombuffer(words[word], np.uint32).tolist() == want, word
 
 
-def test_texts_have_the_librarys_ids_whatever_their_words():
+@pytest.mark.parametrize("known", [token_files.KNOWN_IDS, 3])
+def test_texts_have_the_librarys_ids_whatever_their_words(monkeypatch, known):
+    monkeypatch.setattr(token_files, "KNOWN_IDS", known)
     file = tokenizer_file("word_bpe_49k.json")
     words, encode = token_files._WordIds(file), library_tokenizer(file).encode
     texts = ["", " ", " a  b ", "ÉTÉ, été,, (so). ,a, , ÿ; don't! it's, o'clock", "a1 12,5 _a a_ x.y",
              "Привет, мир 東京 ªµº", "<|endoftext|> a<|endoftext|>.", "y" * 3000 + ",", babble(1)]
-    ids, ends = words.encode_plain(pa.array(texts))
-    got = [part.tolist() for part in np.split(ids, ends[:-1])]
-    assert got == [encode(text, add_special_tokens=False).ids for text in texts]
+    for batch in (texts[:4], texts, texts[::-1]):
+        ids, ends = words.encode_plain(pa.array(batch))
+        got = [part.tolist() for part in np.split(ids, ends[:-1])]
+        assert got == [encode(text, add_special_tokens=False).ids for text in batch]
