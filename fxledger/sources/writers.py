@@ -8,6 +8,8 @@ publishes each table with a file-system rename.
 
 from __future__ import annotations
 
+import os
+import shutil
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +20,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 #: Rows of one part file of delimited text, which a single task may have to read.
 ROWS_PER_TEXT_FILE = 200_000
 
+#: How delimited text shows dates, times and quotes, for writing and for reading.
+_TEXT_FORMAT = {"escape": '"', "dateFormat": "yyyy-MM-dd",
+                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: list[str] | None = None) -> None:
@@ -88,26 +94,117 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|", header: bool = Tru
 
     Values holding the delimiter, quotes or line breaks are quoted, NULL is an
     empty field and an empty text is written as ``""`` so the two stay apart.
-    With ``single_file`` the rows are gathered into one partition first (one
-    task writes the file); otherwise every partition writes its own parts, of at most
-    ``ROWS_PER_TEXT_FILE`` rows.
+    Every partition writes its own parts, of at most ``ROWS_PER_TEXT_FILE`` rows.  With
+    ``single_file`` they are then joined into one file, which appears when it is complete.
+    Only where the store cannot do that, as with object stores, one task writes all rows.
     """
-    out = df.repartition(1) if single_file else df
-    (out.write.mode("errorifexists")
-        .option("maxRecordsPerFile", 0 if single_file else ROWS_PER_TEXT_FILE)
+    if not single_file:
+        _write_text(df, path, sep, header, ROWS_PER_TEXT_FILE)
+        return
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        raise FileExistsError(path)
+    fs, target = _hadoop_fs(spark, path)
+    parent = fs.makeQualified(target).getParent()
+    fs.mkdirs(parent)
+    if not _joins_files(spark, parent):
+        _write_text(df.repartition(1), path, sep, header)
+        return
+    staged = _child(spark, parent, f"_staging-{uuid.uuid4().hex}")
+    folder, first = str(staged), []
+    try:
+        if header:
+            _write_text(spark.createDataFrame([], df.schema).coalesce(1), folder, sep, True)
+            first = list_data_files(spark, folder)
+        _write_text(df, folder, sep, False, mode="append")
+        _join_files(spark, folder, first)
+        publish(spark, folder, path)
+    except Exception:
+        fs.delete(staged, True)
+        raise
+
+
+def _write_text(df: DataFrame, path: str, sep: str, header: bool, rows_per_file: int = 0,
+                mode: str = "errorifexists") -> None:
+    (df.write.mode(mode)
+        .options(**_TEXT_FORMAT)
+        .option("maxRecordsPerFile", rows_per_file)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("sep", sep)
         .option("header", header)
         .option("quoteAll", False)
-        .option("escape", '"')
         .option("emptyValue", '""')
         .option("nullValue", "")
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .csv(path))
 
 
+def _store_of(spark: SparkSession, folder: str):
+    """The file system that really holds ``folder``, and its path there."""
+    fs, jpath = _hadoop_fs(spark, folder)
+    return _hadoop_fs(spark, str(fs.resolvePath(jpath)))
+
+
+def _joins_files(spark: SparkSession, folder) -> bool:
+    """Whether files in ``folder`` can be joined without one process copying them all."""
+    fs, jpath = _store_of(spark, str(folder))
+    if fs.getUri().getScheme() == "file":
+        return True
+    status = fs.getFileStatus(jpath)
+    return (fs.hasPathCapability(jpath, "fs.capability.paths.concat")
+            and not status.isEncrypted() and not status.isErasureCoded())
+
+
+def _join_files(spark: SparkSession, folder: str, first: list[str]) -> None:
+    """Join the data files in ``folder`` into one, those named in ``first`` at its beginning.
+
+    A store that can join files does so itself.  In a mounted folder each part is copied
+    to its place in the whole by a task of its own.
+    """
+    fs, jpath = _store_of(spark, folder)
+    names = first + [n for n in list_data_files(spark, folder) if n not in first]
+    parts = [fs.getFileStatus(_child(spark, jpath, name)) for name in names]
+    if fs.getUri().getScheme() == "file":
+        _copy_together(spark, f"{jpath.toUri().getPath()}/part-{uuid.uuid4().hex}.csv",
+                       [(part.getPath().toUri().getPath(), part.getLen()) for part in parts])
+        spare = parts
+    else:
+        # Empty files cannot be joined.
+        whole, *rest = [part for part in parts if part.getLen()] or parts[:1]
+        if rest:
+            gateway = spark.sparkContext._gateway
+            sources = gateway.new_array(gateway.jvm.org.apache.hadoop.fs.Path, len(rest))
+            for i, part in enumerate(rest):
+                sources[i] = part.getPath()
+            fs.concat(whole.getPath(), sources)
+        spare = [part for part in parts if not part.getLen() and part is not whole]
+    for part in spare:
+        fs.delete(part.getPath(), False)
+
+
+def _copy_together(spark: SparkSession, whole: str, parts: list[tuple[str, int]]) -> None:
+    """Make the file ``whole`` of ``parts``, given with their sizes, in a mounted folder."""
+    places, end = [], 0
+    for part, size in parts:
+        places.append((part, end))
+        end += size
+    with open(whole, "xb") as out:
+        out.truncate(end)
+
+    def copy(place: tuple[str, int]) -> None:
+        # Opened for writing only: a network mount may else write back what it read around
+        # this part, over what other tasks have written there.
+        with open(place[0], "rb") as part, os.fdopen(os.open(whole, os.O_WRONLY), "wb") as out:
+            out.seek(place[1])
+            shutil.copyfileobj(part, out, 1 << 20)
+
+    spark.sparkContext.parallelize(places, len(places)).foreach(copy)
+
+
+def _child(spark: SparkSession, folder, name: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, name)
+
+
 def read_delimited(spark: SparkSession, path: str, schema, sep: str = "|",
                    header: bool = True, line_breaks: bool = True) -> DataFrame:
     """Read delimited text written by ``write_delimited`` with a declared schema.
@@ -119,23 +216,21 @@ def read_delimited(spark: SparkSession, path: str, schema, sep: str = "|",
     Where none does, say so with ``line_breaks=False``: a large file is then read in
     parts by many tasks.  A value with a line break is an error in that case.
     """
-    # The reader reports an unquoted empty field as this text, and takes that for NULL.
-    # It is new for each call, so that no value can be equal to it.
-    empty_field = uuid.uuid4().hex
     return (spark.read.schema(schema)
-            .option("sep", sep)
+            .options(**_reading(sep))
             .option("header", header)
-            .option("escape", '"')
             .option("multiLine", line_breaks)
-            .option("emptyValue", "")
-            .option("nullValue", empty_field)
             .option("enforceSchema", not header)
-            .option("mode", "FAILFAST")
-            .option("dateFormat", "yyyy-MM-dd")
-            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
             .csv(path))
 
 
+def _reading(sep: str) -> dict[str, str]:
+    # The reader reports an unquoted empty field as the text of nullValue, and takes that for
+    # NULL.  It is new for each call, so that no value can be equal to it.
+    return _TEXT_FORMAT | {"sep": sep, "emptyValue": "", "nullValue": uuid.uuid4().hex,
+                           "mode": "FAILFAST"}
+
+
 def read_by_header(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
                    line_breaks: bool = True) -> DataFrame:
     """The columns of ``schema`` from delimited text, found by the names in its header.

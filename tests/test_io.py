@@ -94,6 +94,55 @@ def test_ledger_export_writes_one_pipe_file(spark, scratch):
         batch_job.export_ledger(spark, _ledger_rows(spark), target)
 
 
+class JoiningStore:
+    """Stands for a store that joins files itself, and like HDFS refuses empty ones."""
+
+    def __init__(self, fs):
+        self.fs = fs
+
+    def __getattr__(self, name):
+        return getattr(self.fs, name)
+
+    def getUri(self):
+        return self
+
+    def getScheme(self):
+        return "joining"
+
+    def concat(self, whole, parts):
+        texts = []
+        for part in (whole, *parts):
+            with open(part.toUri().getPath(), "rb") as file:
+                texts.append(file.read())
+            self.fs.delete(part, False)
+        assert all(texts)
+        with open(whole.toUri().getPath(), "wb") as file:
+            file.write(b"".join(texts))
+
+
+@pytest.mark.parametrize("rows", [0, 3, 35])
+@pytest.mark.parametrize("joining", [True, False])
+def test_parts_are_joined_into_one_file(spark, scratch, monkeypatch, rows, joining):
+    store_of = writers._store_of
+    if joining:
+        monkeypatch.setattr(writers, "_joins_files", lambda *_: True)
+        monkeypatch.setattr(writers, "_store_of", lambda *a: (
+            JoiningStore(store_of(*a)[0]), store_of(*a)[1]))
+    written = []
+    write_text = writers._write_text
+    monkeypatch.setattr(writers, "_write_text", lambda df, *a, **k: (
+        written.append(df.rdd.getNumPartitions()), write_text(df, *a, **k)))
+    target = f"{scratch}/new/folder"
+    numbers = spark.range(0, rows, numPartitions=8)
+    write_delimited(numbers, target)
+    assert written[-1] == numbers.rdd.getNumPartitions()  # no task gathers all rows
+    names = [n for n in os.listdir(target) if not n.startswith(("_", "."))]
+    assert len(names) == 1 and os.listdir(f"{scratch}/new") == ["folder"]
+    with open(f"{target}/{names[0]}", encoding="utf-8") as file:
+        assert file.read().split() == ["id", *map(str, range(rows))]
+    assert read_delimited(spark, target, "id long").count() == rows
+
+
 def test_month_partitioned_write_replaces_and_prunes(spark, scratch):
     target = os.path.join(scratch, "by_month")
     batch_job.write_month_partitioned(_ledger_rows(spark), target)
