@@ -28,6 +28,7 @@ from fxledger.sources.writers import (
     list_data_files,
     publish,
     read_delimited,
+    read_large_file,
     write_counted,
     write_delimited,
     write_parquet,
@@ -171,7 +172,7 @@ def export_ledger(spark: SparkSession, ledger: DataFrame, target: str) -> DataFr
     files = list_data_files(spark, target)
     if len(files) != 1:
         raise RuntimeError(f"expected one data file in {target}, found {files}")
-    return read_delimited(spark, target, LEDGER, sep="|")
+    return read_large_file(spark, target, LEDGER, sep="|")
 
 
 def ledger_delimited_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -215,6 +215,7 @@ def read_delimited(spark: SparkSession, path: str, schema, sep: str = "|",
     Values may hold line breaks, so each file is read from its beginning by one task.
     Where none does, say so with ``line_breaks=False``: a large file is then read in
     parts by many tasks.  A value with a line break is an error in that case.
+    ``read_large_file`` reads a single file in parts either way.
     """
     return (spark.read.schema(schema)
             .options(**_reading(sep))
@@ -231,6 +232,86 @@ def _reading(sep: str) -> dict[str, str]:
                            "mode": "FAILFAST"}
 
 
+def read_large_file(spark: SparkSession, path: str, schema: StructType,
+                    sep: str = "|") -> DataFrame:
+    """Read one delimited file with a header in parts, though values may hold line breaks.
+
+    ``path`` is the file, or a folder with no other data file.  A line break belongs to a
+    value where an odd number of quotes stands before it, so quotes are counted first: that
+    tells for the beginning of each part whether it lies inside a value.  A value that goes
+    on in the next part is read whole with the part in which its row begins.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_block_start").alias("start"),
+        (F.col("_metadata.file_block_start") + F.col("_metadata.file_block_length")).alias("end"),
+        F.monotonically_increasing_id().alias("line"))
+    odd = F.length(F.translate("value", '"', "")) % 2 != F.length("value") % 2
+    parts = lines.groupBy("start", "end").agg(
+        F.count_if(odd).alias("odd"), F.min(F.when(odd, F.col("line"))).alias("closes"),
+        F.bool_or(F.contains("value", F.lit("\r"))).alias("returns")).orderBy("start").collect()
+    if not any(part["odd"] or part["returns"] for part in parts):
+        return read_delimited(spark, path, schema, sep, line_breaks=False)
+
+    read_delimited(spark, path, schema, sep).head(1)  # an error if the header differs
+    inside, began = {}, {}  # of parts that begin inside a value; where the part of its row ends
+    open_since = None
+    for part in parts:
+        inside[part["start"]] = open_since is not None
+        if open_since is not None:
+            began[part["start"]] = (open_since, part["closes"])
+        if part["odd"] % 2:
+            open_since = part["end"] if open_since is None else None
+        elif part["odd"] and open_since is not None:
+            open_since = part["end"]
+    rest: dict[int, list[str]] = {}
+    if began:
+        ends = spark.createDataFrame([(s, e, c) for s, (e, c) in began.items()],
+                                     "start long, row_part long, closes long")
+        heads = lines.join(F.broadcast(ends), "start").filter(
+            F.col("closes").isNull() | (F.col("line") <= F.col("closes")))
+        for row in heads.orderBy("start", "line").select("row_part", "value").collect():
+            rest.setdefault(row["row_part"], []).append(row["value"])
+    rows = lines.select("value", "start", "end").mapInArrow(
+        _whole_rows(inside, rest), "value string")
+    return rows.select(F.from_csv("value", schema.toDDL(), _reading(sep) | {
+        "lineSep": "\n", "multiLine": "true"}).alias("row")).select("row.*")
+
+
+def _whole_rows(inside: dict[int, bool], rest: dict[int, list[str]]):
+    """Join the lines of each row of a delimited file, leaving out its header.
+
+    ``inside`` tells by the place where a part begins whether that is inside a value, and
+    ``rest`` has, by the place where a part ends, the lines that its last row still lacks.
+    """
+    def join(batches):
+        import pyarrow as pa
+
+        at = end = None
+        row: list[str] = []
+        skip = header = False
+        for batch in batches:
+            rows = []
+            for value, start, stop in zip(*(column.to_pylist() for column in batch.columns)):
+                if start != at:
+                    if row and not header:
+                        rows.append("\n".join(row + rest[end]))
+                    at, end, row, skip, header = start, stop, [], inside[start], start == 0
+                odd = value.count('"') % 2 == 1
+                if skip:
+                    skip = not odd
+                    continue
+                row.append(value)
+                if odd == (len(row) > 1):  # the row ends with this line
+                    if not header and row != [""]:
+                        rows.append("\n".join(row))
+                    row, header = [], False
+            yield pa.record_batch([pa.array(rows, pa.string())], ["value"])
+        if row and not header:
+            yield pa.record_batch([pa.array(["\n".join(row + rest[end])])], ["value"])
+
+    return join
+
+
 def read_by_header(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
                    line_breaks: bool = True) -> DataFrame:
     """The columns of ``schema`` from delimited text, found by the names in its header.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fxledger.plans import batch_job
 from fxledger.plans.inputs import DelimitedInputs, LedgerInputs
 from fxledger.sources import LEDGER, TRANSACTIONS_RAW, read_transactions, writers
-from fxledger.sources.writers import read_delimited, write_delimited
+from fxledger.sources.writers import read_delimited, read_large_file, write_delimited
 from tests.compare import diff, spark_rows
 
 TS = dt.datetime(2024, 1, 2, 3, 4, 5, 123456)
@@ -94,6 +94,26 @@ def test_ledger_export_writes_one_pipe_file(spark, scratch):
         batch_job.export_ledger(spark, _ledger_rows(spark), target)
 
 
+@pytest.mark.parametrize("part_bytes", ["61b", "400b", "64k"])
+def test_values_with_line_breaks_are_read_in_parts(spark, scratch, part_bytes):
+    """Made-up names; parts end inside values, and some values are longer than a part."""
+    names = ["plain", "two\nlines", 'a "quoted"\n\nname', "\n", '"\n"', "", None, "a|b",
+             "carriage\rreturn", "x" * 300, "long\n" * 40, '"', "  blanks  ", '\n"|"\n']
+    day = dt.date(2024, 1, 1)
+    rows = spark.createDataFrame(
+        [(i, day, i % 7, names[i * i % 31 % len(names)], i / 4, None, day, i % 2 == 0)
+         for i in range(200)], LEDGER).repartition(5)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    target = f"{scratch}/export"
+    write_delimited(rows, target)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", part_bytes)
+    try:
+        back = read_large_file(spark, target, LEDGER)
+        assert not diff(spark_rows(back), spark_rows(rows))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 class JoiningStore:
     """Stands for a store that joins files itself, and like HDFS refuses empty ones."""
 
@@ -143,6 +163,23 @@ def test_parts_are_joined_into_one_file(spark, scratch, monkeypatch, rows, joini
     assert read_delimited(spark, target, "id long").count() == rows
 
 
+def test_a_single_file_is_read_by_many_tasks(spark, data_dir, scratch):
+    ledger = LedgerInputs(spark, f"{data_dir}/sf0.01").ledger.repartition(6).cache()
+
+    def rows_of_largest_task(df):
+        return max(r[0] for r in df.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"))
+                   .select("n").collect())
+
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        back = batch_job.export_ledger(spark, ledger, f"{scratch}/export")
+        assert rows_of_largest_task(back) < ledger.count() / 3
+        assert not diff(spark_rows(back), spark_rows(ledger))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_month_partitioned_write_replaces_and_prunes(spark, scratch):
     target = os.path.join(scratch, "by_month")
     batch_job.write_month_partitioned(_ledger_rows(spark), target)
